@@ -2,8 +2,8 @@
 
 Per-key results are computed as aggregates (partial aggregation on the map side, so a key
 held by a third of all rows costs no more than any other) and then attached to the rows.
-Keys that hold a large share of rows are attached with a broadcast join, so their rows are
-never shuffled into one task; only the remaining keys go through a shuffle join.
+Keys that hold a large share of rows are salted, so their rows are spread over many tasks
+of the one shuffle join instead of landing in a single task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # A key is "hot" when it holds at least this share of all rows; there are at most
 # 1 / HOT_SHARE such keys, which bounds the broadcast side.
 HOT_SHARE = 0.001
+# Hot keys are split so that each salt carries about this many rows, up to MAX_SALTS salts.
+ROWS_PER_SALT = 1_000_000
+MAX_SALTS = 1024
 # Offsets tables of up to this many buckets are broadcast.
 MAX_BROADCAST_BUCKETS = 1_000_000
 
@@ -55,34 +58,51 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], renamed:
 
 
 def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_col: str,
-                     null_safe: bool = False, hot_share: float = HOT_SHARE) -> DataFrame:
+                     null_safe: bool = False, hot_share: float = HOT_SHARE,
+                     rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS) -> DataFrame:
     """Left-join per-key statistics onto every row of ``df``, safely under skew.
 
     ``stats`` holds one row per key with ``rows_col`` = the number of rows of ``df`` with
-    that key. Keys holding at least ``hot_share`` of all rows (at most ``1 / hot_share``
-    keys) are broadcast and joined on the map side; the other keys use a shuffle join.
-    With ``null_safe`` a NULL key matches the NULL key's statistics.
+    that key. Keys holding at least ``hot_share`` of all rows (so at most ``1 / hot_share``
+    of them) are found from ``stats`` and broadcast. Rows of such a hot key get a random
+    salt in ``[0, s)``, with ``s`` growing with the key's row count, and the key's statistics
+    row is repeated once per salt; the shuffle join on (key, salt) then spreads a hot key
+    over ``s`` tasks. With ``null_safe`` a NULL key matches the NULL key's statistics.
     """
     keys = list(keys)
     renamed = [f"_key{i}" for i in range(len(keys))]
+    hot_keys = [f"_hot{i}" for i in range(len(keys))]
     stat_cols = [c for c in stats.columns if c not in keys]
     st = stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *stat_cols)
     total = st.agg(F.sum(rows_col).alias("_total"))
-    hot = (st.crossJoin(F.broadcast(total))
-           .where(F.col(rows_col) >= F.col("_total") * F.lit(hot_share))
-           .drop("_total").withColumn("_hot", F.lit(True)))
-    tagged = df.join(F.broadcast(hot), _key_match(df, hot, keys, renamed, null_safe), "left")
-    hot_rows = tagged.where(F.col("_hot")).drop("_hot", *renamed)
-    cold = tagged.where(F.col("_hot").isNull()).select(*df.columns)
-    cold_rows = cold.join(st, _key_match(cold, st, keys, renamed, null_safe), "left") \
-        .drop(*renamed)
-    return hot_rows.unionByName(cold_rows)
-
-
-def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    """``out`` is true on every row whose key is shared with another row (NULL included)."""
+    salts = F.least(F.lit(max_salts),
+                    F.greatest(F.lit(1), F.ceil(F.col(rows_col) / F.lit(rows_per_salt))))
+    hot = F.broadcast(
+        st.crossJoin(F.broadcast(total))
+        .where(F.col(rows_col) >= F.col("_total") * F.lit(hot_share))
+        .select(*[F.col(r).alias(h) for r, h in zip(renamed, hot_keys)],
+                salts.cast("int").alias("_salts")))
+    tagged = df.join(hot, _key_match(df, hot, keys, hot_keys, null_safe), "left")
+    tagged = tagged.withColumn(
+        "_salt", F.when(F.col("_salts") > 1, F.floor(F.rand(17) * F.col("_salts")))
+        .otherwise(F.lit(0)).cast("int")).drop("_salts", *hot_keys)
+    replicated = st.join(hot, _key_match(st, hot, renamed, hot_keys, True), "left") \
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))) \
+        .withColumnRenamed("_salt", "_stat_salt").drop("_salts", *hot_keys)
+    cond = _key_match(tagged, replicated, keys, renamed, null_safe) & \
+        (tagged["_salt"] == replicated["_stat_salt"])
+    return tagged.join(replicated, cond, "left").drop(*renamed, "_salt", "_stat_salt")
+
+
+def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], out: str,
+                        source: DataFrame | None = None) -> DataFrame:
+    """``out`` is true on every row whose key is shared with another row (NULL included).
+
+    ``source`` is a table with the same keys per row to count from (by default ``df``);
+    passing a materialized one keeps the count from recomputing ``df``'s plan.
+    """
     require_columns(df, keys)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    stats = (df if source is None else source).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     joined = attach_key_stats(df, stats, keys, "_rows", null_safe=True)
     return joined.withColumn(out, F.coalesce(F.col("_rows") > 1, F.lit(False))).drop("_rows")
 
@@ -97,7 +117,8 @@ def customer_stats(df: DataFrame, key: str, name: str, counted: str) -> DataFram
 
 
 def attach_customer_stats(df: DataFrame, key: str, name: str, counted: str,
-                          identity_out: str | None, count_out: str | None) -> DataFrame:
+                          identity_out: str | None, count_out: str | None,
+                          source: DataFrame | None = None) -> DataFrame:
     """Identity-conflict flag and per-key row count of ``counted``, in one join.
 
     The flag is true when the key carries two or more distinct non-null names (the least
@@ -105,7 +126,7 @@ def attach_customer_stats(df: DataFrame, key: str, name: str, counted: str,
     flag is false and its count NULL.
     """
     require_columns(df, [key, name, counted])
-    stats = customer_stats(df, key, name, counted)
+    stats = customer_stats(df if source is None else source, key, name, counted)
     joined = attach_key_stats(df, stats, [key], "_rows", null_safe=False)
     exprs = {}
     if identity_out:

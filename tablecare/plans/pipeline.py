@@ -84,7 +84,7 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     """Remove copies, clean rows, materialize them and compute the shared statistics."""
     check_input(raw, spec)
     kept = drop_exact_duplicates(raw, spec.business, spec.position)
-    base = materialize(row_cleaned(kept, spec))
+    base = materialize(row_cleaned(kept, spec), "cleaned-rows")
     q = exact_quantiles(base, [spec.age, spec.total_sales], [0.25, 0.5, 0.75])
     median_age = q[spec.age][1]
     q1, qm, q3 = q[spec.total_sales]
@@ -101,9 +101,11 @@ def assemble(p: Prepared, enrich: bool = True, keep_helpers: bool = False) -> Da
     """Attach keys, flags and (with ``enrich``) features to the prepared rows."""
     s, st, o = p.spec, p.stats, p.spec.out
     t = add_surrogate_key(p.base, s.position, o["row_uid"], s.uid_prefix, s.uid_width)
-    t = flag_duplicate_keys(t, [s.order_id], o["duplicate_key_flag"])
+    # Statistics are counted from the materialized rows, not from the joined plan.
+    t = flag_duplicate_keys(t, [s.order_id], o["duplicate_key_flag"], source=p.base)
     t = attach_customer_stats(t, s.customer_id, s.customer_name, s.order_id,
-                              o["identity_flag"], o["order_count"] if enrich else None)
+                              o["identity_flag"], o["order_count"] if enrich else None,
+                              source=p.base)
     total = present(s.total_sales)
     age = F.coalesce(F.col(s.age), F.lit(st.median_age).cast("double")).cast("long")
     t = t.withColumns({

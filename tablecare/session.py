@@ -38,15 +38,19 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once and cut its lineage for the several passes that follow.
 
-    With a checkpoint folder the rows are written there (reliable: a lost executor does
-    not force recomputation of upstream shuffles). Without one, they are persisted to
-    memory and disk, which Spark recomputes from lineage if blocks are lost.
+    With a checkpoint folder the rows are written there as Parquet into a new folder and
+    read back: a lost executor then costs no recomputation of upstream shuffles, and later
+    scans prune columns. Without one, they are persisted to memory and disk, which Spark
+    recomputes from lineage if blocks are lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        path = new_run_folder(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
