@@ -54,3 +54,27 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Only Python-side tasks (workbook decoding) need it. A cluster that installs the
+    package on its workers is unaffected: the shipped copy is the same code.
+    """
+    import importlib.util
+    import shutil
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    spec = importlib.util.find_spec(__package__)
+    root = os.path.dirname(spec.origin)
+    folder = tempfile.mkdtemp(prefix="tablecare-py-")
+    archive = shutil.make_archive(os.path.join(folder, "tablecare"), "zip",
+                                  os.path.dirname(root), os.path.basename(root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
