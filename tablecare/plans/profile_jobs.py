@@ -53,7 +53,7 @@ NULL_RATES_SQL = "WITH m AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_miss_sql(c)}) AS missing, "
     f"count(*) AS n FROM order_rows" for c in S.business) + """)
 SELECT column_name, missing, 100.0 * missing / n AS missing_pct FROM m
-UNION ALL SELECT '*', sum(missing), 100.0 * sum(missing) / (12 * max(n)) FROM m"""
+UNION ALL SELECT '*', CAST(sum(missing) AS BIGINT), 100.0 * sum(missing) / (12 * max(n)) FROM m"""
 
 
 def duplicate_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,7 @@ def duplicate_order_id_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DUPLICATE_ORDER_ID_GROUPS_SQL = f"""
-SELECT order_id, sum(n) AS rows, count(*) AS distinct_rows FROM (
+SELECT order_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows FROM (
   SELECT {Q.BUSINESS}, count(*) AS n FROM order_rows GROUP BY {Q.BUSINESS})
 GROUP BY order_id HAVING sum(n) > 1"""
 
