@@ -59,7 +59,8 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], renamed:
 
 def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_col: str,
                      null_safe: bool = False, hot_share: float = HOT_SHARE,
-                     rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS) -> DataFrame:
+                     rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS,
+                     total_rows: int | None = None) -> DataFrame:
     """Left-join per-key statistics onto every row of ``df``, safely under skew.
 
     ``stats`` holds one row per key with ``rows_col`` = the number of rows of ``df`` with
@@ -68,12 +69,17 @@ def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_
     salt in ``[0, s)``, with ``s`` growing with the key's row count, and the key's statistics
     row is repeated once per salt; the shuffle join on (key, salt) then spreads a hot key
     over ``s`` tasks. With ``null_safe`` a NULL key matches the NULL key's statistics.
+
+    When ``total_rows`` (the row count of ``df``) is known and no larger than
+    ``rows_per_salt``, no key can need a second salt and a plain shuffle join is used.
     """
     keys = list(keys)
     renamed = [f"_key{i}" for i in range(len(keys))]
     hot_keys = [f"_hot{i}" for i in range(len(keys))]
     stat_cols = [c for c in stats.columns if c not in keys]
     st = stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *stat_cols)
+    if total_rows is not None and total_rows <= rows_per_salt:
+        return df.join(st, _key_match(df, st, keys, renamed, null_safe), "left").drop(*renamed)
     total = st.agg(F.sum(rows_col).alias("_total"))
     salts = F.least(F.lit(max_salts),
                     F.greatest(F.lit(1), F.ceil(F.col(rows_col) / F.lit(rows_per_salt))))
@@ -95,7 +101,8 @@ def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_
 
 
 def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], out: str,
-                        source: DataFrame | None = None) -> DataFrame:
+                        source: DataFrame | None = None,
+                        total_rows: int | None = None) -> DataFrame:
     """``out`` is true on every row whose key is shared with another row (NULL included).
 
     ``source`` is a table with the same keys per row to count from (by default ``df``);
@@ -103,7 +110,7 @@ def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], out: str,
     """
     require_columns(df, keys)
     stats = (df if source is None else source).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    joined = attach_key_stats(df, stats, keys, "_rows", null_safe=True)
+    joined = attach_key_stats(df, stats, keys, "_rows", null_safe=True, total_rows=total_rows)
     return joined.withColumn(out, F.coalesce(F.col("_rows") > 1, F.lit(False))).drop("_rows")
 
 
@@ -118,7 +125,8 @@ def customer_stats(df: DataFrame, key: str, name: str, counted: str) -> DataFram
 
 def attach_customer_stats(df: DataFrame, key: str, name: str, counted: str,
                           identity_out: str | None, count_out: str | None,
-                          source: DataFrame | None = None) -> DataFrame:
+                          source: DataFrame | None = None,
+                          total_rows: int | None = None) -> DataFrame:
     """Identity-conflict flag and per-key row count of ``counted``, in one join.
 
     The flag is true when the key carries two or more distinct non-null names (the least
@@ -127,7 +135,7 @@ def attach_customer_stats(df: DataFrame, key: str, name: str, counted: str,
     """
     require_columns(df, [key, name, counted])
     stats = customer_stats(df if source is None else source, key, name, counted)
-    joined = attach_key_stats(df, stats, [key], "_rows", null_safe=False)
+    joined = attach_key_stats(df, stats, [key], "_rows", null_safe=False, total_rows=total_rows)
     exprs = {}
     if identity_out:
         exprs[identity_out] = F.coalesce(F.col("_name_min") != F.col("_name_max"), F.lit(False))
@@ -137,7 +145,8 @@ def attach_customer_stats(df: DataFrame, key: str, name: str, counted: str,
 
 
 def add_surrogate_key(df: DataFrame, order_by: str, out: str, prefix: str = "ROW",
-                      width: int = 5, bucket_rows: int = 65536) -> DataFrame:
+                      width: int = 5, bucket_rows: int = 65536,
+                      span: tuple | None = None) -> DataFrame:
     """Gapless key ``prefix`` + rank of ``order_by`` (from 1), zero-padded to ``width``.
 
     ``order_by`` must be a unique integer. Rows are numbered inside buckets of
@@ -154,9 +163,11 @@ def add_surrogate_key(df: DataFrame, order_by: str, out: str, prefix: str = "ROW
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"))
-    span = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi")).first()
-    n_buckets = 0 if span["lo"] is None else (span["hi"] // bucket_rows
-                                               - span["lo"] // bucket_rows + 1)
+    if span is None:
+        row = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi")).first()
+        span = (row["lo"], row["hi"])
+    lo, hi = span
+    n_buckets = 0 if lo is None else hi // bucket_rows - lo // bucket_rows + 1
     if n_buckets <= MAX_BROADCAST_BUCKETS:
         offsets = F.broadcast(offsets)
     rank = F.col("_offset") + F.col("_rn")

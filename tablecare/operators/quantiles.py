@@ -153,17 +153,23 @@ def _read_ranks(df: DataFrame, targets: list[_Target]) -> list[tuple[float, floa
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY,
-                    max_bracket_rows: int = MAX_BRACKET_ROWS) -> dict[str, list[float | None]]:
+                    max_bracket_rows: int = MAX_BRACKET_ROWS,
+                    present_counts: dict[str, int] | None = None) -> dict[str, list[float | None]]:
     """Exact quantiles of each column at each probability, skipping NULL and NaN.
 
     They are interpolated linearly at zero-based rank ``p * (n - 1)``, as NumPy and pandas
     do: for 1, 2, 3, 10 the quartiles are 1.75, 2.5 and 4.75. A column without any present
-    value gives None. Returns ``{column: [value per probability]}``.
+    value gives None. Returns ``{column: [value per probability]}``. ``present_counts``
+    gives the number of present values per column when already known, saving a pass.
     """
     cols = list(cols)
     if not cols:
         return {}
-    counts = df.agg(*[F.count(_value(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    if present_counts is not None and all(c in present_counts for c in cols):
+        counts = {f"n{i}": present_counts[c] for i, c in enumerate(cols)}
+    else:
+        counts = df.agg(*[F.count(_value(df, c)).alias(f"n{i}")
+                          for i, c in enumerate(cols)]).first()
     targets = []
     for i, c in enumerate(cols):
         n = counts[f"n{i}"]

@@ -47,6 +47,9 @@ class Prepared:
     base: DataFrame
     stats: CleaningStats
     spec: SalesSpec
+    kept_rows: int | None = None
+    span: tuple | None = None
+    raw_rows: int | None = None
 
 
 def check_input(raw: DataFrame, spec: SalesSpec = SALES) -> None:
@@ -83,9 +86,18 @@ def row_cleaned(kept: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
 def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     """Remove copies, clean rows, materialize them and compute the shared statistics."""
     check_input(raw, spec)
-    kept = drop_exact_duplicates(raw, spec.business, spec.position)
-    base = materialize(row_cleaned(kept, spec), "cleaned-rows")
-    q = exact_quantiles(base, [spec.age, spec.total_sales], [0.25, 0.5, 0.75])
+    from pyspark.sql import Observation
+    raw_obs = Observation("raw-rows")
+    kept = drop_exact_duplicates(raw.observe(raw_obs, F.count(F.lit(1)).alias("n")),
+                                 spec.business, spec.position)
+    # Counts and the position span are observed while the rows are written.
+    base, m = materialize(row_cleaned(kept, spec), "cleaned-rows", observe=[
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.col(spec.age)).alias("ages"),
+        F.count(present(spec.total_sales)).alias("totals"),
+        F.min(spec.position).alias("lo"), F.max(spec.position).alias("hi")])
+    q = exact_quantiles(base, [spec.age, spec.total_sales], [0.25, 0.5, 0.75],
+                        present_counts={spec.age: m["ages"], spec.total_sales: m["totals"]})
     median_age = q[spec.age][1]
     q1, qm, q3 = q[spec.total_sales]
     lo, hi = iqr_fences(q1, q3, spec.iqr_k)
@@ -94,18 +106,20 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     if spec.high_value_quantile not in (0.25, 0.5, 0.75):
         stats.total_q3 = exact_quantiles(base, [spec.total_sales],
                                          [spec.high_value_quantile])[spec.total_sales][0]
-    return Prepared(raw, base, stats, spec)
+    return Prepared(raw, base, stats, spec, m["rows"], (m["lo"], m["hi"]), raw_obs.get["n"])
 
 
 def assemble(p: Prepared, enrich: bool = True, keep_helpers: bool = False) -> DataFrame:
     """Attach keys, flags and (with ``enrich``) features to the prepared rows."""
     s, st, o = p.spec, p.stats, p.spec.out
-    t = add_surrogate_key(p.base, s.position, o["row_uid"], s.uid_prefix, s.uid_width)
+    t = add_surrogate_key(p.base, s.position, o["row_uid"], s.uid_prefix, s.uid_width,
+                          span=p.span)
     # Statistics are counted from the materialized rows, not from the joined plan.
-    t = flag_duplicate_keys(t, [s.order_id], o["duplicate_key_flag"], source=p.base)
+    t = flag_duplicate_keys(t, [s.order_id], o["duplicate_key_flag"], source=p.base,
+                            total_rows=p.kept_rows)
     t = attach_customer_stats(t, s.customer_id, s.customer_name, s.order_id,
                               o["identity_flag"], o["order_count"] if enrich else None,
-                              source=p.base)
+                              source=p.base, total_rows=p.kept_rows)
     total = present(s.total_sales)
     age = F.coalesce(F.col(s.age), F.lit(st.median_age).cast("double")).cast("long")
     t = t.withColumns({
@@ -169,6 +183,5 @@ def cleaning_audit(raw: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
     p = prepare(raw, spec)
     table = assemble(p, enrich=False, keep_helpers=True)
     row = table.agg(*audit_exprs(spec)).first().asDict()
-    raw_rows = raw.count()
-    row["dropped"] = raw_rows - row["kept"]
+    row["dropped"] = p.raw_rows - row["kept"]
     return audit_frame(raw.sparkSession, row, p.stats, spec)

@@ -38,22 +38,30 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", observe: list | None = None):
     """Compute ``df`` once and cut its lineage for the several passes that follow.
 
     With a checkpoint folder the rows are written there as Parquet into a new folder and
     read back: a lost executor then costs no recomputation of upstream shuffles, and later
     scans prune columns. Without one, they are persisted to memory and disk, which Spark
     recomputes from lineage if blocks are lost.
+
+    With ``observe`` (aggregate expressions), returns ``(frame, metrics)``: the metrics are
+    gathered while the rows are written, without another pass.
     """
+    from pyspark.sql import Observation
+
     spark = df.sparkSession
+    obs = Observation(f"{name}-metrics") if observe else None
+    src = df.observe(obs, *observe) if obs else df
     if checkpoint_dir(spark):
         path = new_run_folder(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+        src.write.parquet(path)
+        out = spark.read.parquet(path)
+    else:
+        out = src.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+    return (out, dict(obs.get)) if obs else out
 
 
 _SHIPPED: set[int] = set()
