@@ -16,6 +16,7 @@ from tablecare.operators import profile as P
 from tablecare.operators.keys import tuple_counts
 from tablecare.plans import pipeline
 from tablecare.plans import sql_text as Q
+from tablecare.session import materialize
 from tablecare.sources.tables import order_rows
 from tablecare.spec import SALES
 
@@ -278,7 +279,8 @@ def profile_order_rows(spark: SparkSession, folder: str) -> DataFrame:
 def compare_quality_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The raw profile beside the profile of the analysis-ready table (27 columns)."""
     raw = order_rows(spark, folder)
-    enriched = pipeline.enrich_order_rows(raw)
+    # The profile reads the analysis table several times: compute it once.
+    enriched = materialize(pipeline.enrich_order_rows(raw), "enriched-rows")
     cleaned = P.profile(enriched, S, data_cols=S.enriched_columns,
                         unique_cols=(S.out["row_uid"],))
     return P.compare_profiles(P.profile(raw, S), cleaned)
@@ -303,3 +305,52 @@ UNION ALL SELECT 'lower_fence', column_name, lower FROM f
 UNION ALL SELECT 'upper_fence', column_name, upper FROM f
 UNION ALL SELECT 'total_sales_mismatches', '', CAST(total_sales_mismatches AS DOUBLE)
   FROM ({TOTAL_MISMATCH_COUNT_SQL})"""
+
+
+def _profile_sql(rel: str, cols: list[str], floats: set[str], text_dates: bool,
+                 unique: bool) -> str:
+    """The quality profile of relation ``rel`` over ``cols`` as (metric, column_name, value)."""
+    def miss(c):
+        return f"({c} IS NULL OR isnan({c}))" if c in floats else f"({c} IS NULL)"
+
+    def val(c):
+        return Q.present(c) if c in floats else f"CAST({c} AS DOUBLE)"
+    numeric = [c for c in S.numeric_columns if c in cols]
+    fences = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, quantile_cont({val(c)}, 0.25) AS q1, "
+        f"quantile_cont({val(c)}, 0.75) AS q3 FROM {rel}" for c in numeric)
+    parts = [f"SELECT 'rows' AS metric, '' AS column_name, CAST(count(*) AS DOUBLE) AS value FROM {rel}",
+             f"SELECT 'columns', '', {float(len(cols))}"]
+    parts += [f"SELECT 'missing', '{c}', CAST(count(*) FILTER (WHERE {miss(c)}) AS DOUBLE) FROM {rel} "
+              f"HAVING count(*) FILTER (WHERE {miss(c)}) > 0" for c in cols]
+    dup = "0.0" if unique else \
+        f"(SELECT count(*) FROM {rel}) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {rel}))"
+    parts.append(f"SELECT 'exact_duplicate_rows', '', CAST({dup} AS DOUBLE)")
+    parts.append(f"SELECT 'duplicate_order_ids', '', CAST((SELECT count(*) FROM {rel}) - "
+                 f"(SELECT count(*) FROM (SELECT DISTINCT order_id FROM {rel})) AS DOUBLE)")
+    text = (f"CASE WHEN count(*) FILTER (WHERE order_date IS NULL) = 0 THEN 1.0 ELSE 0.0 END "
+            f"FROM {rel}" if text_dates else "0.0")
+    parts.append(f"SELECT 'order_date_is_text', '', {text}")
+    parts.append(f"SELECT 'customer_ids_with_multiple_names', '', CAST(count(*) AS DOUBLE) FROM ("
+                 f"SELECT customer_id FROM {rel} WHERE customer_id IS NOT NULL GROUP BY customer_id "
+                 f"HAVING count(DISTINCT customer_name) > 1)")
+    parts.append(f"SELECT 'distinct_customer_ids', '', CAST(count(DISTINCT customer_id) AS DOUBLE) FROM {rel}")
+    parts.append(f"SELECT 'distinct_customer_names', '', CAST(count(DISTINCT customer_name) AS DOUBLE) FROM {rel}")
+    for c in numeric:
+        lo, hi = "f.q1 - 1.5 * (f.q3 - f.q1)", "f.q3 + 1.5 * (f.q3 - f.q1)"
+        parts.append(f"SELECT 'outliers', '{c}', CAST(count(*) FILTER (WHERE {val(c)} < {lo} OR "
+                     f"{val(c)} > {hi}) AS DOUBLE) FROM {rel}, ({fences}) f WHERE f.column_name = '{c}'")
+        parts.append(f"SELECT 'lower_fence', '{c}', {lo} FROM ({fences}) f WHERE f.column_name = '{c}'")
+        parts.append(f"SELECT 'upper_fence', '{c}', {hi} FROM ({fences}) f WHERE f.column_name = '{c}'")
+    parts.append(f"SELECT 'total_sales_mismatches', '', CAST(count(*) FILTER (WHERE {Q.mismatch()}) "
+                 f"AS DOUBLE) FROM {rel}")
+    return " UNION ALL ".join(f"({p})" for p in parts)
+
+
+COMPARE_QUALITY_PROFILES_SQL = Q.ENRICHED_CTE + f""",
+raw_p AS ({_profile_sql('order_rows', BUSINESS, set(_FLOATS), True, False)}),
+clean_p AS ({_profile_sql('enriched', list(S.enriched_columns), {'unit_price', 'total_sales'}, False, True)})
+SELECT coalesce(r.metric, c.metric) AS metric, coalesce(r.column_name, c.column_name) AS column_name,
+  CASE WHEN coalesce(r.metric, c.metric) = 'missing' THEN coalesce(r.value, 0) ELSE r.value END AS raw,
+  CASE WHEN coalesce(r.metric, c.metric) = 'missing' THEN coalesce(c.value, 0) ELSE c.value END AS cleaned
+FROM raw_p r FULL OUTER JOIN clean_p c ON r.metric = c.metric AND r.column_name = c.column_name"""
