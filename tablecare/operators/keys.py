@@ -65,8 +65,8 @@ def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_
 
     ``stats`` holds one row per key with ``rows_col`` = the number of rows of ``df`` with
     that key. Keys holding at least ``hot_share`` of all rows (so at most ``1 / hot_share``
-    of them) are found from ``stats`` and broadcast. Rows of such a hot key get a random
-    salt in ``[0, s)``, with ``s`` growing with the key's row count, and the key's statistics
+    of them) are found from ``stats`` and broadcast. Rows of such a hot key get a salt in
+    ``[0, s)`` from a hash of the row, with ``s`` growing with the key's row count, and the key's statistics
     row is repeated once per salt; the shuffle join on (key, salt) then spreads a hot key
     over ``s`` tasks. With ``null_safe`` a NULL key matches the NULL key's statistics.
 
@@ -89,8 +89,11 @@ def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_
         .select(*[F.col(r).alias(h) for r, h in zip(renamed, hot_keys)],
                 salts.cast("int").alias("_salts")))
     tagged = df.join(hot, _key_match(df, hot, keys, hot_keys, null_safe), "left")
+    # The salt is a hash of the row, so a task re-run after a lost executor sends every
+    # row to the same place again (a random salt would not be reproducible).
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     tagged = tagged.withColumn(
-        "_salt", F.when(F.col("_salts") > 1, F.floor(F.rand(17) * F.col("_salts")))
+        "_salt", F.when(F.col("_salts") > 1, F.pmod(row_hash, F.col("_salts")))
         .otherwise(F.lit(0)).cast("int")).drop("_salts", *hot_keys)
     replicated = st.join(hot, _key_match(st, hot, renamed, hot_keys, True), "left") \
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))) \
@@ -155,7 +158,8 @@ def add_surrogate_key(df: DataFrame, order_by: str, out: str, prefix: str = "ROW
     buckets before it. Wider numbers are written in full, never cut.
     """
     require_columns(df, [order_by])
-    bucket = F.floor(F.col(order_by) / F.lit(bucket_rows)).cast("long")
+    # Integer division: monotone in the key and exact for every long.
+    bucket = F.expr(f"CAST(`{order_by}` AS BIGINT) div {int(bucket_rows)}")
     numbered = df.withColumn("_bucket", bucket).withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_by)))
     sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_size"))

@@ -83,6 +83,13 @@ def row_cleaned(kept: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
     })
 
 
+def cleaned_rows(raw: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
+    """Kept rows after the row-local cleaning steps (lazy; no flags, keys or fills that need
+    a statistic). Enough for checks that only look at cleaned values."""
+    check_input(raw, spec)
+    return row_cleaned(drop_exact_duplicates(raw, spec.business, spec.position), spec)
+
+
 def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     """Remove copies, clean rows, materialize them and compute the shared statistics."""
     check_input(raw, spec)

@@ -45,7 +45,12 @@ GROUP BY customer_id"""
 
 
 def register_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    cleaned = pipeline.clean_order_rows(order_rows(spark, folder)) \
+    """Kept rows whose cleaned name differs from the registered name of their customer.
+
+    The register is reduced to the customers present, with their row counts, and attached
+    with the salted per-key join, so the walk-in account's rows spread over many tasks.
+    """
+    cleaned = pipeline.cleaned_rows(order_rows(spark, folder)) \
         .select(S.position, S.customer_id, S.customer_name)
     reg = customer_register(spark, folder).select(
         S.customer_id, F.col(S.customer_name).alias("registered_name"))
@@ -69,12 +74,12 @@ def identity_conflict_details(spark: SparkSession, folder: str) -> DataFrame:
     Names are reduced to distinct (customer, name) pairs before they are gathered, so a
     customer's list grows with its distinct names, not with its rows.
     """
-    cleaned = pipeline.clean_order_rows(order_rows(spark, folder)) \
-        .where(F.col(O["identity_flag"])).select(S.customer_id, S.customer_name)
+    cleaned = pipeline.cleaned_rows(order_rows(spark, folder)) \
+        .where(F.col(S.customer_id).isNotNull()).select(S.customer_id, S.customer_name)
     pairs = cleaned.groupBy(S.customer_id, S.customer_name).agg(F.count(F.lit(1)).alias("n"))
     per = pairs.groupBy(S.customer_id).agg(
         F.array_sort(F.collect_list(S.customer_name)).alias("names"),
-        F.sum("n").alias("order_rows"))
+        F.sum("n").alias("order_rows")).where(F.size("names") > 1)
     reg = customer_register(spark, folder).select(
         S.customer_id, F.col(S.customer_name).alias("registered_name"))
     j = per.join(reg, S.customer_id, "left")
@@ -100,7 +105,7 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
-    cleaned = pipeline.clean_order_rows(order_rows(spark, folder))
+    cleaned = pipeline.cleaned_rows(order_rows(spark, folder))
     per = cleaned.where(F.col(S.product).isNotNull()).groupBy(S.product) \
         .agg(F.count(F.lit(1)).alias("order_rows"))
     cat = _catalog(spark, folder)
@@ -114,7 +119,7 @@ GROUP BY product"""
 
 
 def category_mismatches_vs_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    cleaned = pipeline.clean_order_rows(order_rows(spark, folder))
+    cleaned = pipeline.cleaned_rows(order_rows(spark, folder))
     per = cleaned.where(F.col(S.product).isNotNull() & F.col(S.category).isNotNull()) \
         .groupBy(S.product, S.category).agg(F.count(F.lit(1)).alias("n"))
     cat = _catalog(spark, folder)
