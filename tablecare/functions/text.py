@@ -15,6 +15,7 @@ OUTER_SPACE_PATTERN = r"\A[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\
 
 # Maximal runs of cased letters, or of anything else; a title-cased word is one letter run.
 CASED_RUN_PATTERN = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
+LETTERS_AND_SPACES = r"^[\p{Lu}\p{Ll}\p{Lt} ]*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -43,8 +44,12 @@ def title_case(c: str | Column) -> Column:
     splits on spaces, so the text is split into letter and non-letter runs, each run is
     capitalised and the runs are joined again.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(CASED_RUN_PATTERN), 0)
-    return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    col = _col(c)
+    runs = F.regexp_extract_all(col, F.lit(CASED_RUN_PATTERN), 0)
+    split = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    # Fast path: with only cased letters and spaces, the words are exactly the letter
+    # runs, and initcap alone gives the same result.
+    return F.when(col.rlike(LETTERS_AND_SPACES), F.initcap(col)).otherwise(split)
 
 
 def clean_text(c: str | Column, tokens: Iterable[str], recase: bool) -> Column:

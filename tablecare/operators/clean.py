@@ -51,6 +51,21 @@ def parse_dates(df: DataFrame, col: str, fmt: str = "yyyy-M-d") -> DataFrame:
     return df.withColumn(col, parse_date(col, fmt))
 
 
+def flag_missing(df: DataFrame, cols: Sequence[str], suffix: str = "_was_missing") -> DataFrame:
+    """A non-null flag per column, true where the value is missing (NULL, or NaN for
+    floating columns). Set it before the column is filled."""
+    from tablecare.functions.numeric import float_columns, is_missing
+    require_columns(df, cols)
+    floats = float_columns(df)
+    return df.withColumns({f"{c}{suffix}": is_missing(c, c in floats) for c in cols})
+
+
+def truncate_to_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Whole numbers, truncated toward zero (41.9 gives 41, -1.5 gives -1); NaN is NULL."""
+    require_columns(df, cols)
+    return df.withColumns({c: present(F.col(c).cast("double")).cast("long") for c in cols})
+
+
 def impute_median(df: DataFrame, col: str, flag: str) -> tuple[DataFrame, int | None]:
     """Flag missing values (NULL or NaN), fill them with the median of the present values,
     then truncate every value toward zero to a whole number.

@@ -83,3 +83,12 @@ def test_plain_decimal_round_trips(spark):
             assert text is None
         else:
             assert "E" not in text and float(text) == v
+
+
+def test_flag_missing_and_truncate(spark):
+    from tablecare.operators.clean import flag_missing, truncate_to_int
+    df = spark.createDataFrame([(41.9, "a"), (float("nan"), None), (-1.5, "b"), (None, "c")],
+                               "age double, city string")
+    out = truncate_to_int(flag_missing(df, ["age", "city"]), ["age"]).collect()
+    assert [(r["age"], r["age_was_missing"], r["city_was_missing"]) for r in out] == \
+        [(41, False, False), (None, True, True), (-1, False, False), (None, True, False)]
