@@ -70,22 +70,23 @@ def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_
     row is repeated once per salt; the shuffle join on (key, salt) then spreads a hot key
     over ``s`` tasks. With ``null_safe`` a NULL key matches the NULL key's statistics.
 
-    When ``total_rows`` (the row count of ``df``) is known and no larger than
-    ``rows_per_salt``, no key can need a second salt and a plain shuffle join is used.
+    ``total_rows`` is the row count of ``df`` (counted from ``stats`` when not given).
+    When it is no larger than ``rows_per_salt``, no key can need a second salt and a
+    plain shuffle join is used.
     """
     keys = list(keys)
     renamed = [f"_key{i}" for i in range(len(keys))]
     hot_keys = [f"_hot{i}" for i in range(len(keys))]
     stat_cols = [c for c in stats.columns if c not in keys]
     st = stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *stat_cols)
-    if total_rows is not None and total_rows <= rows_per_salt:
+    if total_rows is None:
+        total_rows = st.agg(F.sum(rows_col)).first()[0] or 0
+    if total_rows <= rows_per_salt:
         return df.join(st, _key_match(df, st, keys, renamed, null_safe), "left").drop(*renamed)
-    total = st.agg(F.sum(rows_col).alias("_total"))
     salts = F.least(F.lit(max_salts),
                     F.greatest(F.lit(1), F.ceil(F.col(rows_col) / F.lit(rows_per_salt))))
     hot = F.broadcast(
-        st.crossJoin(F.broadcast(total))
-        .where(F.col(rows_col) >= F.col("_total") * F.lit(hot_share))
+        st.where(F.col(rows_col) >= F.lit(total_rows * hot_share))
         .select(*[F.col(r).alias(h) for r, h in zip(renamed, hot_keys)],
                 salts.cast("int").alias("_salts")))
     tagged = df.join(hot, _key_match(df, hot, keys, hot_keys, null_safe), "left")

@@ -64,21 +64,24 @@ def distinct_tuple_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return tuple_counts(df, cols).agg(F.count(F.lit(1)).alias("distinct"))
 
 
+def repeats(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
+    """One row: rows beyond the first of each distinct tuple of ``cols`` (NULL and NaN
+    grouped as values), as the sum of (rows - 1) over the tuples."""
+    return tuple_counts(df.select(*cols), cols).agg(
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("long").alias(out))
+
+
 def duplicate_row_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows equal in every column of ``cols`` to another, earlier row."""
     require_columns(df, cols)
-    n = df.agg(F.count(F.lit(1)).alias("n"))
-    return n.crossJoin(distinct_tuple_count(df, cols)) \
-        .select((F.col("n") - F.col("distinct")).alias("duplicate_rows"))
+    return repeats(df, cols, "duplicate_rows")
 
 
 def duplicate_key_count(df: DataFrame, keys: Sequence[str],
                         out: str = "duplicate_order_ids") -> DataFrame:
     """Rows beyond the first of each key value; NULL counts as one value."""
     require_columns(df, keys)
-    n = df.agg(F.count(F.lit(1)).alias("n"))
-    return n.crossJoin(distinct_tuple_count(df.select(*keys), keys)) \
-        .select((F.col("n") - F.col("distinct")).alias(out))
+    return repeats(df, keys, out)
 
 
 def dependency_violation_count(df: DataFrame, key: str, dependent: str,
@@ -176,25 +179,25 @@ def profile(df: DataFrame, spec: SalesSpec = SALES, data_cols: Sequence[str] | N
         metrics.append(("total_sales_mismatches", "",
                         F.count_if(total_mismatch(s.quantity, s.unit_price, s.total_sales,
                                                   s.money_scale, s.mismatch_tolerance))))
-    one = df.agg(*[e.cast("double").alias(f"m{i}") for i, (_, _, e) in enumerate(metrics)])
-    names = [(m, c, F.col(f"m{i}")) for i, (m, c, _) in enumerate(metrics)]
     if any(u in has for u in unique_cols):
-        names.append(("exact_duplicate_rows", "", F.lit(0.0)))
-    else:
-        one = one.crossJoin(distinct_tuple_count(df, cols).select(
-            F.col("distinct").alias("_tuples")))
-        names.append(("exact_duplicate_rows", "", F.col("m0") - F.col("_tuples")))
+        metrics.append(("exact_duplicate_rows", "", F.lit(0)))
+    rows = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(c).alias("column_name"),
+                                        e.cast("double").alias("value"))
+                               for m, c, e in metrics]))
+    out = df.agg(rows.alias("_r")).select("_r.*")
+    # Metrics that need their own grouping, each a one-row aggregate in long form.
+    extra = []
+    if not any(u in has for u in unique_cols):
+        extra.append(("exact_duplicate_rows", repeats(df, cols, "v")))
     if s.order_id in has:
-        one = one.crossJoin(distinct_tuple_count(df.select(s.order_id), [s.order_id])
-                            .select(F.col("distinct").alias("_keys")))
-        names.append(("duplicate_order_ids", "", F.col("m0") - F.col("_keys")))
+        extra.append(("duplicate_order_ids", repeats(df, [s.order_id], "v")))
     if {s.customer_id, s.customer_name} <= has:
-        one = one.crossJoin(dependency_violation_count(df, s.customer_id, s.customer_name, "_dv"))
-        names.append(("customer_ids_with_multiple_names", "", F.col("_dv")))
-    rows = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(c).alias("column_name"),
-                                        v.cast("double").alias("value"))
-                               for m, c, v in names]))
-    out = one.select(rows.alias("_r")).select("_r.*")
+        extra.append(("customer_ids_with_multiple_names",
+                      dependency_violation_count(df, s.customer_id, s.customer_name, "v")))
+    for metric, one in extra:
+        out = out.unionByName(one.select(F.lit(metric).alias("metric"),
+                                         F.lit("").alias("column_name"),
+                                         F.col("v").cast("double").alias("value")))
     return out.where((F.col("metric") != "missing") | (F.col("value") > 0))
 
 
@@ -274,10 +277,14 @@ def mapping_cardinality(df: DataFrame, a: str, b: str,
     the two map one to one. Rows with a NULL in either column are ignored."""
     require_columns(df, [a, b])
     pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(a, b).distinct()
-    ab = pairs.groupBy(a).count().agg(F.count_if(F.col("count") > 1).cast("long").alias("x"))
-    ba = pairs.groupBy(b).count().agg(F.count_if(F.col("count") > 1).cast("long").alias("y"))
-    return ab.crossJoin(ba).select(F.col("x").alias(names[0]), F.col("y").alias(names[1]),
-                                   ((F.col("x") == 0) & (F.col("y") == 0)).alias("one_to_one"))
+    ab = pairs.groupBy(a).count().agg(F.count_if(F.col("count") > 1).alias("n")) \
+        .select(F.lit(0).alias("side"), "n")
+    ba = pairs.groupBy(b).count().agg(F.count_if(F.col("count") > 1).alias("n")) \
+        .select(F.lit(1).alias("side"), "n")
+    both = ab.unionByName(ba).agg(
+        F.sum(F.when(F.col("side") == 0, F.col("n"))).cast("long").alias(names[0]),
+        F.sum(F.when(F.col("side") == 1, F.col("n"))).cast("long").alias(names[1]))
+    return both.withColumn("one_to_one", (F.col(names[0]) == 0) & (F.col(names[1]) == 0))
 
 
 def date_types(df: DataFrame) -> set[str]:

@@ -166,8 +166,7 @@ def frequent_order_ids(spark: SparkSession, folder: str, share: float = 0.001) -
     so it is within any error bound; IDs below three quarters of the threshold never show.
     """
     df = order_rows(spark, folder)
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
+    n = df.count()
     per = df.where(F.col(S.order_id).isNotNull()).groupBy(S.order_id) \
         .agg(F.count(F.lit(1)).alias("rows"))
-    return per.crossJoin(F.broadcast(n)).where(F.col("rows") >= F.col("_n") * F.lit(share)) \
-        .select(S.order_id, "rows")
+    return per.where(F.col("rows") >= F.lit(n * share)).select(S.order_id, "rows")
