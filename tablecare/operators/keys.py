@@ -58,8 +58,8 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], renamed:
 
 
 def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_col: str,
-                     null_safe: bool = False, hot_share: float = HOT_SHARE,
-                     rows_per_salt: int = ROWS_PER_SALT, max_salts: int = MAX_SALTS,
+                     null_safe: bool = False, hot_share: float | None = None,
+                     rows_per_salt: int | None = None, max_salts: int | None = None,
                      total_rows: int | None = None) -> DataFrame:
     """Left-join per-key statistics onto every row of ``df``, safely under skew.
 
@@ -74,6 +74,9 @@ def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_
     When it is no larger than ``rows_per_salt``, no key can need a second salt and a
     plain shuffle join is used.
     """
+    hot_share = HOT_SHARE if hot_share is None else hot_share
+    rows_per_salt = ROWS_PER_SALT if rows_per_salt is None else rows_per_salt
+    max_salts = MAX_SALTS if max_salts is None else max_salts
     keys = list(keys)
     renamed = [f"_key{i}" for i in range(len(keys))]
     hot_keys = [f"_hot{i}" for i in range(len(keys))]

@@ -140,13 +140,18 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 def decode_workbooks(files: DataFrame, sheet: str = SHEET) -> DataFrame:
     """Decoded rows and per-file status rows (materialized: decoding runs once).
 
-    Files are hash-partitioned by path so that decoding spreads over all task slots.
+    When the input has fewer partitions than files and task slots (a few large row
+    groups holding many files), files are hash-partitioned by path so decoding spreads
+    over all slots; a folder or table already split finer is decoded where it lies,
+    without shuffling the bytes.
     """
     spark = files.sparkSession
     ship_package(spark)
+    spread = files.select("path", "content")
     n_files = files.select("path").count()
     parts = max(1, min(n_files, spark.sparkContext.defaultParallelism * 4))
-    spread = files.select("path", "content").repartition(parts, "path")
+    if spread.rdd.getNumPartitions() < parts:
+        spread = spread.repartition(parts, "path")
     decoded = spread.mapInArrow(lambda it: _decode_batches(it, sheet), DECODED_SCHEMA)
     return materialize(decoded, "decoded-workbooks")
 

@@ -75,3 +75,20 @@ def test_drop_exact_duplicates_keeps_least_position(spark):
     got = sorted(r["row_pos"] for r in drop_exact_duplicates(df, ["s", "t", "v"], "row_pos")
                  .collect())
     assert got == [1, 2, 4]
+
+
+def test_pipeline_same_with_salted_hot_keys(spark, data_dir, monkeypatch):
+    """Forcing the salted join path (tiny salts) leaves the analysis table unchanged."""
+    import os
+    from tablecare.operators import keys
+    from tablecare.plans import pipeline
+    from tablecare.sources.tables import order_rows
+    raw = order_rows(spark, os.path.join(data_dir, "sf0.001"))
+    plain = pipeline.enrich_order_rows(raw)
+    monkeypatch.setattr(keys, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(keys, "MAX_SALTS", 7)
+    monkeypatch.setattr(keys, "HOT_SHARE", 0.005)
+    salted = pipeline.enrich_order_rows(raw)
+    assert "Generate" in salted._jdf.queryExecution().executedPlan().toString()
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0
