@@ -112,8 +112,9 @@ def quartile_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         rows, "column_name string, q1 double, median double, q3 double")
 
 
-def fence_values(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> dict:
-    q = exact_quantiles(df, cols, [0.25, 0.75])
+def fence_values(df: DataFrame, cols: Sequence[str], k: float = 1.5,
+                 present_counts: dict | None = None) -> dict:
+    q = exact_quantiles(df, cols, [0.25, 0.75], present_counts=present_counts)
     return {c: iqr_fences(q[c][0], q[c][1], k) for c in cols}
 
 
@@ -145,20 +146,27 @@ def mismatch_count(df: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
                   .cast("long").alias("total_sales_mismatches"))
 
 
+def present_count_exprs(cols: Sequence[str]) -> list[Column]:
+    """Counts of present (non-null, non-NaN) values, named ``present_<column>``; observe
+    them while a table is written to spare the quantile pass that counts them."""
+    return [F.count(present(F.col(c).cast("double"))).alias(f"present_{c}") for c in cols]
+
+
 def profile(df: DataFrame, spec: SalesSpec = SALES, data_cols: Sequence[str] | None = None,
-            unique_cols: Sequence[str] = ()) -> DataFrame:
+            unique_cols: Sequence[str] = (), present_counts: dict | None = None) -> DataFrame:
     """The full quality profile as rows ``(metric, column_name, value)``.
 
     ``data_cols`` are the columns profiled (default: the business columns). Checks whose
     columns are absent are skipped. When one of ``unique_cols`` is among them, no two rows
-    can be equal, so the duplicate-row count is 0 without a shuffle.
+    can be equal, so the duplicate-row count is 0 without a shuffle. ``present_counts``
+    (column -> number of present values) spares one pass when already known.
     """
     s = spec
     cols = list(data_cols or s.business)
     require_columns(df, cols)
     has = set(cols)
     numeric = [c for c in s.numeric_columns if c in has]
-    fences = fence_values(df, numeric, s.iqr_k) if numeric else {}
+    fences = fence_values(df, numeric, s.iqr_k, present_counts) if numeric else {}
     metrics: list[tuple[str, str, Column]] = [("rows", "", F.count(F.lit(1)))]
     metrics.append(("columns", "", F.lit(len(cols))))
     metrics += [("missing", c, e) for c, e in missing_exprs(df, cols)]

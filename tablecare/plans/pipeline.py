@@ -50,6 +50,7 @@ class Prepared:
     kept_rows: int | None = None
     span: tuple | None = None
     raw_rows: int | None = None
+    raw_present: dict | None = None
 
 
 def check_input(raw: DataFrame, spec: SalesSpec = SALES) -> None:
@@ -95,7 +96,9 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     check_input(raw, spec)
     from pyspark.sql import Observation
     raw_obs = Observation("raw-rows")
-    kept = drop_exact_duplicates(raw.observe(raw_obs, F.count(F.lit(1)).alias("n")),
+    present_raw = [F.count(present(F.col(c).cast("double"))).alias(c)
+                   for c in spec.numeric_columns]
+    kept = drop_exact_duplicates(raw.observe(raw_obs, F.count(F.lit(1)).alias("n"), *present_raw),
                                  spec.business, spec.position)
     # Counts and the position span are observed while the rows are written.
     base, m = materialize(row_cleaned(kept, spec), "cleaned-rows", observe=[
@@ -113,7 +116,9 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     if spec.high_value_quantile not in (0.25, 0.5, 0.75):
         stats.total_q3 = exact_quantiles(base, [spec.total_sales],
                                          [spec.high_value_quantile])[spec.total_sales][0]
-    return Prepared(raw, base, stats, spec, m["rows"], (m["lo"], m["hi"]), raw_obs.get["n"])
+    seen = raw_obs.get
+    return Prepared(raw, base, stats, spec, m["rows"], (m["lo"], m["hi"]), seen["n"],
+                    {c: seen[c] for c in spec.numeric_columns})
 
 
 def assemble(p: Prepared, enrich: bool = True, keep_helpers: bool = False) -> DataFrame:
