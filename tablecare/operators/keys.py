@@ -140,7 +140,8 @@ def attach_customer_stats(df: DataFrame, key: str, name: str, counted: str,
     and greatest name differ, so no set of names is built). A NULL key forms no group: its
     flag is false and its count NULL.
     """
-    require_columns(df, [key, name, counted])
+    require_columns(df, [key])
+    require_columns(df if source is None else source, [key, name, counted])
     stats = customer_stats(df if source is None else source, key, name, counted)
     joined = attach_key_stats(df, stats, [key], "_rows", null_safe=False, total_rows=total_rows)
     exprs = {}

@@ -124,14 +124,18 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
 def assemble(p: Prepared, enrich: bool = True, keep_helpers: bool = False) -> DataFrame:
     """Attach keys, flags and (with ``enrich``) features to the prepared rows."""
     s, st, o = p.spec, p.stats, p.spec.out
-    t = add_surrogate_key(p.base, s.position, o["row_uid"], s.uid_prefix, s.uid_width,
-                          span=p.span)
+    # Keys, per-key flags and counts are computed on a narrow projection (position and the
+    # two keys), so the wide rows are shuffled once, for the final join on position.
     # Statistics are counted from the materialized rows, not from the joined plan.
-    t = flag_duplicate_keys(t, [s.order_id], o["duplicate_key_flag"], source=p.base,
+    k = p.base.select(s.position, s.order_id, s.customer_id)
+    k = add_surrogate_key(k, s.position, o["row_uid"], s.uid_prefix, s.uid_width, span=p.span)
+    k = flag_duplicate_keys(k, [s.order_id], o["duplicate_key_flag"], source=p.base,
                             total_rows=p.kept_rows)
-    t = attach_customer_stats(t, s.customer_id, s.customer_name, s.order_id,
+    k = attach_customer_stats(k, s.customer_id, s.customer_name, s.order_id,
                               o["identity_flag"], o["order_count"] if enrich else None,
                               source=p.base, total_rows=p.kept_rows)
+    k = k.drop(s.order_id, s.customer_id)
+    t = p.base.join(k, s.position)
     total = present(s.total_sales)
     age = F.coalesce(F.col(s.age), F.lit(st.median_age).cast("double")).cast("long")
     t = t.withColumns({
