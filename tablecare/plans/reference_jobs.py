@@ -170,3 +170,29 @@ def frequent_order_ids(spark: SparkSession, folder: str, share: float = 0.001) -
     per = df.where(F.col(S.order_id).isNotNull()).groupBy(S.order_id) \
         .agg(F.count(F.lit(1)).alias("rows"))
     return per.where(F.col("rows") >= F.lit(n * share)).select(S.order_id, "rows")
+
+
+def price_deviation_vs_catalog(spark: SparkSession, folder: str,
+                               max_deviation: float = 0.10) -> DataFrame:
+    """Kept rows whose unit price lies more than ``max_deviation`` from the catalog list
+    price of their product (products matched ignoring case, after text cleaning).
+
+    The catalog is broadcast after its size is checked; the order rows stream past it.
+    """
+    cleaned = pipeline.cleaned_rows(order_rows(spark, folder))
+    cat = product_catalog(spark, folder).select(F.lower(S.product).alias("_pkey"), "list_price")
+    cat = bounded_broadcast(cat)
+    price = present(S.unit_price)
+    j = cleaned.join(cat, F.lower(cleaned[S.product]) == cat["_pkey"])
+    dev = price / F.col("list_price") - 1
+    return j.where(price.isNotNull() & (F.col("list_price") > 0) & (F.abs(dev) > max_deviation)) \
+        .select(S.position, S.product, price.alias(S.unit_price), "list_price",
+                dev.alias("deviation"))
+
+
+PRICE_DEVIATION_VS_CATALOG_SQL = Q.CLEANED_CTE + f"""
+SELECT row_pos, cl.product, {Q.present('unit_price')} AS unit_price, p.list_price,
+  {Q.present('unit_price')} / p.list_price - 1 AS deviation
+FROM cl JOIN product_catalog p ON lower(cl.product) = lower(p.product)
+WHERE {Q.present('unit_price')} IS NOT NULL AND p.list_price > 0
+  AND abs({Q.present('unit_price')} / p.list_price - 1) > 0.10"""

@@ -76,3 +76,13 @@ def test_workbook_job_reports_bad_files(spark, folder, tmp_path):
     res = job.workbooks_to_clean(workbook_files(spark, folder), str(tmp_path / "books"))
     reasons = {r["reason"] for r in res.quarantine.collect()}
     assert reasons <= {"unreadable", "no_sales_sheet"} and res.table.count() > 0
+
+
+def test_workbook_profile_is_the_profile_of_ingested_rows(spark, folder):
+    from tablecare.operators import profile as P
+    from tablecare.sources import workbooks
+    from tablecare.spec import SALES
+    keys, vals = ["metric", "column_name"], ["value"]
+    raw = workbooks.ingest(workbook_files(spark, folder))[0]
+    assert close(as_map(job.workbook_profile(spark, folder), keys, vals),
+                 as_map(P.profile(raw, SALES), keys, vals))
