@@ -63,7 +63,7 @@ def flag_missing(df: DataFrame, cols: Sequence[str], suffix: str = "_was_missing
 def truncate_to_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Whole numbers, truncated toward zero (41.9 gives 41, -1.5 gives -1); NaN is NULL."""
     require_columns(df, cols)
-    return df.withColumns({c: present(F.col(c).cast("double")).cast("long") for c in cols})
+    return df.withColumns({c: present(F.col(c).cast("double")).try_cast("long") for c in cols})
 
 
 def impute_median(df: DataFrame, col: str, flag: str) -> tuple[DataFrame, int | None]:
@@ -77,7 +77,7 @@ def impute_median(df: DataFrame, col: str, flag: str) -> tuple[DataFrame, int |
     median = exact_quantile(df, col, 0.5)
     fill = None if median is None else int(median)
     v = present(col)
-    filled = F.coalesce(v, F.lit(median).cast("double")).cast("long")
+    filled = F.coalesce(v, F.lit(median).cast("double")).try_cast("long")
     return df.withColumns({flag: v.isNull(), col: filled}), fill
 
 

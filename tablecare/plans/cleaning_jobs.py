@@ -100,7 +100,7 @@ def impute_median_age(spark: SparkSession, folder: str) -> DataFrame:
 IMPUTE_MEDIAN_AGE_SQL = f"""
 WITH a AS (SELECT row_pos, {Q.present('age')} AS age FROM order_rows),
 m AS (SELECT median(age) AS med FROM a)
-SELECT row_pos, CAST(trunc(coalesce(age, med)) AS BIGINT) AS age, age IS NULL AS age_was_missing
+SELECT row_pos, TRY_CAST(trunc(coalesce(age, med)) AS BIGINT) AS age, age IS NULL AS age_was_missing
 FROM a CROSS JOIN m"""
 
 
@@ -178,7 +178,7 @@ def age_group_bands(spark: SparkSession, folder: str) -> DataFrame:
 AGE_GROUP_BANDS_SQL = f"""
 WITH a AS (SELECT row_pos, {Q.present('age')} AS age FROM order_rows),
 m AS (SELECT median(age) AS med FROM a),
-f AS (SELECT row_pos, CAST(trunc(coalesce(age, med)) AS BIGINT) AS age FROM a CROSS JOIN m)
+f AS (SELECT row_pos, TRY_CAST(trunc(coalesce(age, med)) AS BIGINT) AS age FROM a CROSS JOIN m)
 SELECT row_pos, {Q.AGE_GROUP} AS age_group FROM f"""
 
 

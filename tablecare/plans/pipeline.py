@@ -137,7 +137,8 @@ def assemble(p: Prepared, enrich: bool = True, keep_helpers: bool = False) -> Da
     k = k.drop(s.order_id, s.customer_id)
     t = p.base.join(k, s.position)
     total = present(s.total_sales)
-    age = F.coalesce(F.col(s.age), F.lit(st.median_age).cast("double")).cast("long")
+    # try_cast: an age beyond the range of a long becomes NULL instead of failing the job.
+    age = F.coalesce(F.col(s.age), F.lit(st.median_age).cast("double")).try_cast("long")
     t = t.withColumns({
         s.age: age,
         o["age_missing"]: F.col("_age_missing"),

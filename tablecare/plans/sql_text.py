@@ -73,7 +73,7 @@ kept AS (
   FROM rc
 ), cl AS (
   SELECT rc.row_pos, order_id, order_date, customer_id, customer_name,
-         CAST(trunc(coalesce(age_raw, st.med)) AS BIGINT) AS age, gender,
+         TRY_CAST(trunc(coalesce(age_raw, st.med)) AS BIGINT) AS age, gender,
          coalesce(city_c, 'Unknown') AS city, product, category, quantity, unit_price,
          total_sales,
          count(*) OVER (PARTITION BY order_id) > 1 AS duplicate_order_id_flag,

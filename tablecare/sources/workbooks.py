@@ -76,7 +76,8 @@ def _as_number(kind: str, value, integer: bool):
     if not isinstance(value, float):
         return None
     if integer:
-        return int(value) if math.isfinite(value) and value.is_integer() else None
+        ok = math.isfinite(value) and value.is_integer() and abs(value) < 2 ** 63
+        return int(value) if ok else None
     return value
 
 

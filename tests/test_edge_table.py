@@ -135,3 +135,11 @@ def test_extra_column_passes_profile(raw):
     got = P.profile(raw.drop("category"), SALES,
                     data_cols=[c for c in SALES.business if c != "category"]).collect()
     assert {r["metric"] for r in got} >= {"rows", "outliers"}
+
+
+def test_absurd_age_does_not_fail_the_job(spark):
+    rows = [(1, "O1", "2025-01-01", "C1", "A", 1e20, "F", "X", "P", "C", 1, 1.0, 1.0),
+            (2, "O2", "2025-01-02", "C2", "B", 30.0, "F", "X", "P", "C", 1, 1.0, 1.0)]
+    out = {r["row_pos"]: r["age"] for r in
+           pipeline.clean_order_rows(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out == {1: None, 2: 30}
