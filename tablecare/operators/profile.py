@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StringType, TimestampType
 
 from tablecare.functions.dates import is_valid_date_text
 from tablecare.functions.numeric import float_columns, is_missing, present, total_mismatch
-from tablecare.functions.text import nullify, title_case, trim_outer
+from tablecare.functions.text import title_case, trim_outer
 from tablecare.operators.keys import customer_stats, require_columns, tuple_counts
 from tablecare.operators.quantiles import exact_quantiles, iqr_fences, outside
 from tablecare.spec import SALES, SENTINEL_TEXTS, SalesSpec

@@ -13,7 +13,6 @@ from tablecare.functions.dates import is_valid_date_text, parse_date
 from tablecare.functions.numeric import float_columns, is_missing, total_mismatch
 from tablecare.functions.text import clean_text
 from tablecare.operators import profile as P
-from tablecare.operators.keys import tuple_counts
 from tablecare.plans import pipeline
 from tablecare.plans import sql_text as Q
 from tablecare.session import materialize
