@@ -163,6 +163,9 @@ def add_surrogate_key(df: DataFrame, order_by: str, out: str, prefix: str = "ROW
     buckets before it. Wider numbers are written in full, never cut.
     """
     require_columns(df, [order_by])
+    if df.schema[order_by].dataType.typeName() not in ("long", "integer", "short", "byte"):
+        raise ValueError(f"numbering needs a unique integer order key; {order_by} is "
+                         f"{df.schema[order_by].dataType.simpleString()}")
     # Integer division: monotone in the key and exact for every long.
     bucket = F.expr(f"CAST(`{order_by}` AS BIGINT) div {int(bucket_rows)}")
     numbered = df.withColumn("_bucket", bucket).withColumn(

@@ -25,7 +25,7 @@ from tablecare.operators.keys import (add_surrogate_key, attach_customer_stats,
                                       drop_exact_duplicates, flag_duplicate_keys,
                                       require_columns)
 from tablecare.operators.quantiles import exact_quantiles, iqr_fences, outside
-from tablecare.session import materialize
+from tablecare.session import materialize, observed
 from tablecare.spec import SALES, SalesSpec
 
 
@@ -96,10 +96,9 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     check_input(raw, spec)
     from pyspark.sql import Observation
     raw_obs = Observation("raw-rows")
-    present_raw = [F.count(present(F.col(c).cast("double"))).alias(c)
-                   for c in spec.numeric_columns]
-    kept = drop_exact_duplicates(raw.observe(raw_obs, F.count(F.lit(1)).alias("n"), *present_raw),
-                                 spec.business, spec.position)
+    raw_exprs = [F.count(F.lit(1)).alias("n")] + \
+        [F.count(present(F.col(c).cast("double"))).alias(c) for c in spec.numeric_columns]
+    kept = drop_exact_duplicates(raw.observe(raw_obs, *raw_exprs), spec.business, spec.position)
     # Counts and the position span are observed while the rows are written.
     base, m = materialize(row_cleaned(kept, spec), "cleaned-rows", observe=[
         F.count(F.lit(1)).alias("rows"),
@@ -116,7 +115,7 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     if spec.high_value_quantile not in (0.25, 0.5, 0.75):
         stats.total_q3 = exact_quantiles(base, [spec.total_sales],
                                          [spec.high_value_quantile])[spec.total_sales][0]
-    seen = raw_obs.get
+    seen = observed(raw_obs, raw, raw_exprs)
     return Prepared(raw, base, stats, spec, m["rows"], (m["lo"], m["hi"]), seen["n"],
                     {c: seen[c] for c in spec.numeric_columns})
 

@@ -38,6 +38,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def observed(obs, df: DataFrame, exprs: list) -> dict:
+    """Metrics of an observation; when the optimizer removed the observed node (an empty
+    input, for example), the same aggregates are computed directly."""
+    try:
+        got = dict(obs.get)
+    except Exception:
+        got = {}
+    return got if got else df.agg(*exprs).first().asDict()
+
+
 def materialize(df: DataFrame, name: str = "stage", observe: list | None = None):
     """Compute ``df`` once and cut its lineage for the several passes that follow.
 
@@ -61,7 +71,7 @@ def materialize(df: DataFrame, name: str = "stage", observe: list | None = None)
     else:
         out = src.persist(StorageLevel.MEMORY_AND_DISK)
         out.count()
-    return (out, dict(obs.get)) if obs else out
+    return (out, observed(obs, out, observe)) if obs else out
 
 
 _SHIPPED: set[int] = set()

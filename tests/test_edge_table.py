@@ -143,3 +143,29 @@ def test_absurd_age_does_not_fail_the_job(spark):
     out = {r["row_pos"]: r["age"] for r in
            pipeline.clean_order_rows(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert out == {1: None, 2: 30}
+
+
+def test_empty_table(spark):
+    out = pipeline.enrich_order_rows(spark.createDataFrame([], SCHEMA))
+    assert out.count() == 0 and len(out.columns) == 28
+    assert {r["step"]: r["rows_affected"] for r in
+            pipeline.cleaning_audit(spark.createDataFrame([], SCHEMA)).collect()} == {
+        "duplicate_rows_dropped": 0, "duplicate_order_id_rows": 0, "ages_filled": 0,
+        "cities_filled": 0, "identity_conflict_rows": 0, "totals_repaired": 0,
+        "total_sales_outliers": 0}
+
+
+def test_one_row_and_all_ages_missing(spark):
+    rows = [(1, "O1", "2025-01-01", "C1", "A", None, "f", "x", "p", "c", 2, 1.5, 3.0)]
+    out = pipeline.enrich_order_rows(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["age"], r["age_was_missing"], r["age_group"], r["row_uid"],
+            r["total_sales_outlier_flag"], r["high_value_order"], r["customer_order_count"]) == \
+        (None, True, None, "ROW00001", False, False, 1)
+
+
+def test_numbering_needs_an_integer_key(spark):
+    from tablecare.operators.keys import add_surrogate_key
+    with pytest.raises(ValueError, match="integer order key"):
+        add_surrogate_key(spark.createDataFrame([("a",)], "k string"), "k", "uid")

@@ -86,3 +86,10 @@ def test_workbook_profile_is_the_profile_of_ingested_rows(spark, folder):
     raw = workbooks.ingest(workbook_files(spark, folder))[0]
     assert close(as_map(job.workbook_profile(spark, folder), keys, vals),
                  as_map(P.profile(raw, SALES), keys, vals))
+
+
+def test_job_on_an_empty_table(spark, folder, tmp_path):
+    empty = order_rows(spark, folder).where("false")
+    res = job.run_cleaning(empty, str(tmp_path / "empty"))
+    assert res.table.count() == 0
+    assert {r["rows_affected"] for r in res.audit.collect()} == {0}
