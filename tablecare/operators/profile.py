@@ -193,15 +193,26 @@ def profile(df: DataFrame, spec: SalesSpec = SALES, data_cols: Sequence[str] | N
                                         e.cast("double").alias("value"))
                                for m, c, e in metrics]))
     out = df.agg(rows.alias("_r")).select("_r.*")
-    # Metrics that need their own grouping, each a one-row aggregate in long form.
+    # Metrics that need their own grouping, each a one-row aggregate in long form. Without
+    # a unique column they all derive from one table of per-tuple row counts (each tuple
+    # holds the order ID, customer ID and name), so the rows are shuffled once for all.
     extra = []
-    if not any(u in has for u in unique_cols):
-        extra.append(("exact_duplicate_rows", repeats(df, cols, "v")))
+    unique = any(u in has for u in unique_cols)
+    tc = None if unique else tuple_counts(df, cols)
+    if tc is not None:
+        extra.append(("exact_duplicate_rows",
+                      tc.agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("v"))))
     if s.order_id in has:
-        extra.append(("duplicate_order_ids", repeats(df, [s.order_id], "v")))
+        if tc is not None:
+            per_id = tc.groupBy(s.order_id).agg(F.sum("_rows").alias("_n"))
+            extra.append(("duplicate_order_ids",
+                          per_id.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("v"))))
+        else:
+            extra.append(("duplicate_order_ids", repeats(df, [s.order_id], "v")))
     if {s.customer_id, s.customer_name} <= has:
+        source = tc if tc is not None else df
         extra.append(("customer_ids_with_multiple_names",
-                      dependency_violation_count(df, s.customer_id, s.customer_name, "v")))
+                      dependency_violation_count(source, s.customer_id, s.customer_name, "v")))
     for metric, one in extra:
         out = out.unionByName(one.select(F.lit(metric).alias("metric"),
                                          F.lit("").alias("column_name"),
