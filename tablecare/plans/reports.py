@@ -31,7 +31,11 @@ def revenue(col: str = S.total_sales):
 
 
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder)
+    return revenue_by_city_of(enriched(spark, folder))
+
+
+def revenue_by_city_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
     return df.groupBy(S.city).agg(
         F.count(F.lit(1)).alias("order_rows"), revenue().alias("revenue"),
         F.try_divide(F.sum(present(S.total_sales)), F.count(present(S.total_sales)))
@@ -44,7 +48,12 @@ SELECT city, count(*) AS order_rows, coalesce(sum(total_sales), 0) AS revenue,
 
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder).where(F.col(S.order_date).isNotNull())
+    return monthly_revenue_by_category_of(enriched(spark, folder))
+
+
+def monthly_revenue_by_category_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
+    df = df.where(F.col(S.order_date).isNotNull())
     return df.groupBy(O["year"], O["month"], S.category).agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.coalesce(F.sum(S.quantity), F.lit(0)).cast("long").alias("units"),
@@ -58,7 +67,12 @@ FROM enriched WHERE order_date IS NOT NULL GROUP BY order_year, order_month, cat
 
 
 def quarterly_revenue_review(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder).where(F.col(S.order_date).isNotNull())
+    return quarterly_revenue_review_of(enriched(spark, folder))
+
+
+def quarterly_revenue_review_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
+    df = df.where(F.col(S.order_date).isNotNull())
     return df.groupBy(O["year"], O["quarter"]).agg(
         F.count(F.lit(1)).alias("order_rows"), revenue().alias("revenue"),
         F.count_distinct(S.customer_id).alias("customers"),
@@ -75,7 +89,12 @@ FROM enriched WHERE order_date IS NOT NULL GROUP BY order_year, order_quarter"""
 
 
 def weekday_weekend_demand(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder).where(F.col(S.order_date).isNotNull())
+    return weekday_weekend_demand_of(enriched(spark, folder))
+
+
+def weekday_weekend_demand_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
+    df = df.where(F.col(S.order_date).isNotNull())
     return df.groupBy(O["weekday"], O["weekend"]).agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.coalesce(F.sum(S.quantity), F.lit(0)).cast("long").alias("units"),
@@ -91,7 +110,11 @@ FROM enriched WHERE order_date IS NOT NULL GROUP BY order_weekday, is_weekend"""
 
 
 def age_gender_segments(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder)
+    return age_gender_segments_of(enriched(spark, folder))
+
+
+def age_gender_segments_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
     return df.groupBy(O["age_group"], S.gender).agg(
         F.count_distinct(S.customer_id).alias("customers"),
         F.count(F.lit(1)).alias("order_rows"), revenue().alias("revenue"),
@@ -105,7 +128,12 @@ FROM enriched GROUP BY age_group, gender"""
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder).where(F.col(S.customer_id).isNotNull())
+    return customer_summary_of(enriched(spark, folder))
+
+
+def customer_summary_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
+    df = df.where(F.col(S.customer_id).isNotNull())
     return df.groupBy(S.customer_id).agg(
         F.count(F.lit(1)).alias("order_rows"),
         F.count(S.order_id).alias("order_count"),
@@ -124,7 +152,11 @@ FROM enriched WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
 def high_value_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder)
+    return high_value_share_by_category_of(enriched(spark, folder))
+
+
+def high_value_share_by_category_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
     out = F.col(O["outlier_flag"])
     return df.groupBy(S.category).agg(
         F.count(F.lit(1)).alias("order_rows"),
@@ -153,7 +185,12 @@ def _top(df: DataFrame, order, n: int) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    df = enriched(spark, folder).where(F.col(S.customer_id).isNotNull())
+    return top_customers_by_revenue_of(enriched(spark, folder), n=n)
+
+
+def top_customers_by_revenue_of(df: DataFrame, n: int = 10) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
+    df = df.where(F.col(S.customer_id).isNotNull())
     per = df.groupBy(S.customer_id).agg(revenue().alias("revenue"),
                                         F.count(F.lit(1)).alias("order_rows"))
     return _top(per, [F.desc("revenue"), F.asc(S.customer_id)], n) \
@@ -169,7 +206,12 @@ ORDER BY revenue DESC, customer_id LIMIT 10"""
 
 
 def top_products_by_units(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    df = enriched(spark, folder).where(F.col(S.product).isNotNull())
+    return top_products_by_units_of(enriched(spark, folder), n=n)
+
+
+def top_products_by_units_of(df: DataFrame, n: int = 10) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
+    df = df.where(F.col(S.product).isNotNull())
     per = df.groupBy(S.product).agg(F.coalesce(F.sum(S.quantity), F.lit(0)).cast("long")
                                     .alias("units"), revenue().alias("revenue"))
     return _top(per, [F.desc("units"), F.asc(S.product)], n) \
@@ -186,7 +228,12 @@ ORDER BY units DESC, product LIMIT 10"""
 
 
 def year_over_year_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder).where(F.col(S.order_date).isNotNull())
+    return year_over_year_revenue_of(enriched(spark, folder))
+
+
+def year_over_year_revenue_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
+    df = df.where(F.col(S.order_date).isNotNull())
     per = df.groupBy(O["year"]).agg(revenue().alias("revenue"))
     prev = per.select((F.col(O["year"]) + 1).alias(O["year"]),
                       F.col("revenue").alias("prev_revenue"))
@@ -204,7 +251,11 @@ FROM y a LEFT JOIN y b ON b.order_year = a.order_year - 1"""
 
 
 def revenue_excluding_flagged(spark: SparkSession, folder: str) -> DataFrame:
-    df = enriched(spark, folder)
+    return revenue_excluding_flagged_of(enriched(spark, folder))
+
+
+def revenue_excluding_flagged_of(df: DataFrame) -> DataFrame:
+    """The report over an analysis-ready table (for example a published one)."""
     t = present(S.total_sales)
 
     def rev(cond):

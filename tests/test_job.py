@@ -93,3 +93,11 @@ def test_job_on_an_empty_table(spark, folder, tmp_path):
     res = job.run_cleaning(empty, str(tmp_path / "empty"))
     assert res.table.count() == 0
     assert {r["rows_affected"] for r in res.audit.collect()} == {0}
+
+
+def test_reports_run_on_the_published_table(spark, folder, result):
+    from tablecare.plans import reports
+    got = reports.revenue_by_city_of(result.table)
+    want = reports.revenue_by_city(spark, folder)
+    assert close(as_map(got, ["city"], ["order_rows", "revenue"]),
+                 as_map(want, ["city"], ["order_rows", "revenue"]))
