@@ -142,8 +142,10 @@ def incremental_clean(stream: DataFrame, sink: str, checkpoint: str, once: bool
     """Append each new file's rows, row-cleaned, to ``sink``; earlier rows are not read again.
 
     Copies of rows already appended (equal in every business column) are dropped with
-    streaming state, which survives a restart. Statistics over the whole table (median
-    fill, quartile flags, per-key flags) belong to the batch job over the appended table.
+    streaming state, which survives a restart. When copies arrive in the same micro-batch,
+    the one kept is the first the deduplication meets, not necessarily the least position
+    (the batch job keeps the least). Statistics over the whole table (median fill,
+    quartile flags, per-key flags) belong to the batch job over the appended table.
     """
     deduped = stream.dropDuplicates(list(spec.business))
     cleaned = row_cleaned_stream(deduped, spec).drop(*[c for c in spec.lineage
