@@ -131,3 +131,16 @@ def test_schema(files):
     raw = W.ingest(files)[0]
     assert [f"{f.name} {f.dataType.simpleString()}" for f in raw.schema.fields] == \
         [s.strip().replace("long", "bigint") for s in W.RAW_SCHEMA.split(",")]
+
+
+def test_read_a_folder_of_workbooks(spark, tmp_path):
+    folder = tmp_path / "drops" / "2025"
+    folder.mkdir(parents=True)
+    (folder / "a.xlsx").write_bytes(make_book({"Sales_Dataset": SALES_ROWS}, SHARED))
+    (folder / "b.xlsx").write_bytes(b"not a workbook")
+    (folder / "notes.txt").write_text("ignored: not a workbook file name")
+    files = W.read_workbook_folder(spark, str(tmp_path / "drops"))
+    assert sorted(files.columns) == ["content", "length", "modified", "path"]
+    raw, quarantine, _ = W.ingest(files)
+    assert raw.count() == 4
+    assert [r["reason"] for r in quarantine.collect()] == ["unreadable"]
