@@ -78,16 +78,16 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per session).
+    """Make this package importable in local-mode Python workers (once per session).
 
-    Only Python-side tasks (workbook decoding) need it. A cluster that installs the
-    package on its workers is unaffected: the shipped copy is the same code.
+    Only Python-side tasks (workbook decoding) need it. On a cluster the package is
+    installed on the workers or passed with ``--py-files``, so nothing is shipped there.
     """
     import importlib.util
     import shutil
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
         return
     spec = importlib.util.find_spec(__package__)
     root = os.path.dirname(spec.origin)
