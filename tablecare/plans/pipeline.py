@@ -4,11 +4,13 @@ Order matters and is kept: copies are removed on raw values first, then text is
 dates parsed; keys, fills, identity flags, total repairs and outlier flags all see only the
 surviving, already cleaned rows. Every step flags instead of deleting.
 
-Plan shape: one aggregate removes copies; the kept, row-cleaned rows are materialized once
-(checkpoint) because several statistics passes read them. Statistics (median age, quartiles
-of the repaired totals) are exact and reach the plan as literals. Per-order-ID and
-per-customer results are aggregates attached with skew-safe joins, and the surrogate key is
-numbered in bounded buckets, so no step gathers a large group into one task.
+Plan shape: one aggregate removes copies; the kept, row-cleaned rows are written once as
+Parquet under the checkpoint folder because several passes read them. Statistics (median
+age, quartiles of the repaired totals) are exact and reach the plan as literals. The
+surrogate key is numbered in bounded buckets, and per-order-ID and per-customer results
+are aggregates attached with skew-safe joins, both on a narrow (position, keys)
+projection that is joined back to the wide rows once, so no step gathers a large group
+into one task.
 """
 
 from __future__ import annotations
