@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecare.functions.numeric import present
-from tablecare.plans import pipeline, reference_jobs, reports
+from tablecare.plans import pipeline, master_data, reports
 from tablecare.sources.tables import order_rows
 
 
@@ -26,7 +26,7 @@ def rank_ok(values: list[float], answer: float, p: float, tol: float = 0.01) ->
 
 
 def test_approx_distinct_within_five_percent(spark, folder):
-    got = reference_jobs.approx_distinct_customers(spark, folder).first()
+    got = master_data.approx_distinct_customers(spark, folder).first()
     exact = order_rows(spark, folder).agg(F.count_distinct("customer_id"),
                                           F.count_distinct("customer_name")).first()
     assert abs(got[0] - exact[0]) <= 0.05 * exact[0]
@@ -34,7 +34,7 @@ def test_approx_distinct_within_five_percent(spark, folder):
 
 
 def test_approx_quartiles_rank_error(spark, folder):
-    got = reference_jobs.approx_total_quartiles(spark, folder).first()
+    got = master_data.approx_total_quartiles(spark, folder).first()
     values = [r[0] for r in order_rows(spark, folder).select(present("total_sales"))
               .where(F.col("total_sales").isNotNull() & ~F.isnan("total_sales")).collect()]
     for p, v in zip((0.25, 0.5, 0.75), got):
@@ -42,7 +42,7 @@ def test_approx_quartiles_rank_error(spark, folder):
 
 
 def test_approx_median_age_rank_error(spark, folder):
-    got = reference_jobs.approx_median_age(spark, folder).first()[0]
+    got = master_data.approx_median_age(spark, folder).first()[0]
     values = [r[0] for r in order_rows(spark, folder).select("age")
               .where(F.col("age").isNotNull() & ~F.isnan("age")).collect()]
     assert rank_ok(values, got, 0.5)
@@ -53,7 +53,7 @@ def test_frequent_order_ids_bounds(spark, folder):
     n = df.count()
     exact = {r[0]: r[1] for r in df.where(F.col("order_id").isNotNull())
              .groupBy("order_id").count().collect()}
-    got = {r[0]: r[1] for r in reference_jobs.frequent_order_ids(spark, folder).collect()}
+    got = {r[0]: r[1] for r in master_data.frequent_order_ids(spark, folder).collect()}
     assert {k for k, v in exact.items() if v >= 0.001 * n} <= set(got)
     assert all(exact[k] >= 0.0005 * n for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.0005 * n for k in got)

@@ -24,7 +24,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_master_data_join_pushes_filter(spark, data_dir):
-    from tablecare.plans import reference_jobs
-    df = reference_jobs.unknown_customer_ids(spark, os.path.join(data_dir, "sf0.001"))
+    from tablecare.plans import master_data
+    df = master_data.unknown_customer_ids(spark, os.path.join(data_dir, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id)]" in text
