@@ -291,3 +291,18 @@ def review_sample_flagged_rows(spark: SparkSession, folder: str, n: int = 100) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def daily_revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_revenue_by_city_of(enriched(spark, folder))
+
+
+def daily_revenue_by_city_of(df: DataFrame) -> DataFrame:
+    """Rows and revenue per order date and cleaned city; rows without a date are left out."""
+    return df.where(F.col(S.order_date).isNotNull()).groupBy(S.order_date, S.city).agg(
+        F.count(F.lit(1)).alias("order_rows"), revenue().alias("revenue"))
+
+
+DAILY_REVENUE_BY_CITY_SQL = Q.ENRICHED_CTE + """
+SELECT order_date, city, count(*) AS order_rows, coalesce(sum(total_sales), 0) AS revenue
+FROM enriched WHERE order_date IS NOT NULL GROUP BY order_date, city"""
