@@ -68,6 +68,7 @@ def materialize(df: DataFrame, name: str = "stage", observe: list | None = None)
         path = new_run_folder(spark, name)
         src.write.parquet(path)
         out = spark.read.parquet(path)
+        _STAGES[id(out)] = path
     else:
         out = src.persist(StorageLevel.MEMORY_AND_DISK)
         out.count()
@@ -75,6 +76,26 @@ def materialize(df: DataFrame, name: str = "stage", observe: list | None = None)
 
 
 _SHIPPED: set[int] = set()
+# Folders written by materialize in this process, by the id of the frame reading them.
+_STAGES: dict[int, str] = {}
+
+
+def release(df: DataFrame) -> None:
+    """Free what :func:`materialize` stored for ``df`` once nothing reads it any more.
+
+    Persisted frames are unpersisted. A Parquet folder this process wrote is removed when
+    it lies on a local file system; on shared storage it is left to the checkpoint
+    folder's retention. Only folders made by :func:`materialize` are ever removed.
+    """
+    import shutil
+
+    path = _STAGES.pop(id(df), None)
+    if path is None:
+        df.unpersist()
+        return
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isdir(local):
+        shutil.rmtree(local)
 
 
 def ship_package(spark: SparkSession) -> None:

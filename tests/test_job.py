@@ -101,3 +101,16 @@ def test_reports_run_on_the_published_table(spark, folder, result):
     want = reports.revenue_by_city(spark, folder)
     assert close(as_map(got, ["city"], ["order_rows", "revenue"]),
                  as_map(want, ["city"], ["order_rows", "revenue"]))
+
+
+def test_job_removes_its_local_intermediate_rows(spark, folder, tmp_path):
+    from tablecare import session
+    root = session.scratch_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+
+    def stages():
+        return {n for n in os.listdir(local) if n.startswith("cleaned-rows-")}
+    before = stages()
+    res = job.run_cleaning(order_rows(spark, folder), str(tmp_path / "pub"))
+    assert stages() == before
+    assert res.table.count() > 0 and res.comparison.count() > 0 and res.audit.count() == 7
