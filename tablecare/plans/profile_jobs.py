@@ -214,10 +214,10 @@ SELECT x AS products_with_several_categories, y AS categories_with_several_produ
 def per_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts per delivered file.
 
-    A row is repeated when it copies a row with a smaller position anywhere in the table.
-    Rows are first counted per (tuple, file) with the least position; a window over each
-    tuple's few file entries then finds the tuple's first row, so no task holds all rows
-    of a tuple repeated many times.
+    A row is repeated when it copies a row with a smaller position anywhere in the table,
+    so a file's repeated rows are its rows minus the tuples whose first row it holds. One
+    aggregate per tuple finds each tuple's first file (partial aggregation before the
+    shuffle, so a tuple repeated on a third of all rows costs no more than another).
     """
     df = order_rows(spark, folder)
     floats = float_columns(df)
@@ -229,17 +229,13 @@ def per_file_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(bad_date).alias("invalid_dates"),
         F.count_if(total_mismatch(S.quantity, S.unit_price, S.total_sales)).alias("total_mismatches"),
         F.min("loaded_at").alias("loaded_at"))
-    from pyspark.sql import Window
-    tf = df.groupBy(*BUSINESS, "src_file").agg(F.count(F.lit(1)).alias("n"),
-                                               F.min(S.position).alias("first"))
-    w = Window.partitionBy(*BUSINESS)
-    tf = tf.withColumn("is_first_file", F.col("first") == F.min("first").over(w))
-    rep = tf.groupBy("src_file").agg(
-        F.sum(F.col("n") - F.col("is_first_file").cast("long")).alias("repeated_rows"))
-    return per_file.join(rep, "src_file", "left").select(
+    firsts = df.groupBy(*BUSINESS).agg(F.min_by("src_file", S.position).alias("src_file")) \
+        .groupBy("src_file").agg(F.count(F.lit(1)).alias("_firsts"))
+    return per_file.join(firsts, "src_file", "left").select(
         "src_file", "rows", F.col("missing_cells").cast("long"),
         F.col("invalid_dates").cast("long"), F.col("total_mismatches").cast("long"),
-        F.coalesce("repeated_rows", F.lit(0)).cast("long").alias("repeated_rows"), "loaded_at")
+        (F.col("rows") - F.coalesce("_firsts", F.lit(0))).cast("long").alias("repeated_rows"),
+        "loaded_at")
 
 
 PER_FILE_QUALITY_SQL = f"""
