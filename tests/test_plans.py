@@ -28,3 +28,15 @@ def test_master_data_join_pushes_filter(spark, data_dir):
     df = master_data.unknown_customer_ids(spark, os.path.join(data_dir, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(customer_id)]" in text
+
+
+def test_no_single_partition_window_over_rows(spark, data_dir):
+    """Every exchange to one partition in the pipeline gathers an aggregate (the table of
+    bucket sizes), never the order rows themselves."""
+    df = cleaning_jobs.enrich_order_rows(spark, os.path.join(data_dir, "sf0.001"))
+    lines = df._jdf.queryExecution().executedPlan().treeString().splitlines()
+    gathered = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert gathered
+    for i in gathered:
+        child = lines[i + 1]
+        assert "Aggregate" in child, child
