@@ -259,7 +259,7 @@ def clean_until_stable(spark: SparkSession, folder: str, max_passes: int = 10) -
         stepped = df.select(S.position, *[nxt[c].alias(c) for c in TEXT],
                             (F.col("passes") + changed.cast("int")).alias("passes"),
                             changed.alias("_changed"))
-        if not stepped.where("_changed").limit(1).count():
+        if not stepped.agg(F.bool_or("_changed")).first()[0]:
             return df
         df = stepped.drop("_changed")
     raise RuntimeError(f"text cleaning did not settle within {max_passes} passes")
