@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from tablecare.sources import workbooks as W
@@ -144,3 +145,36 @@ def test_read_a_folder_of_workbooks(spark, tmp_path):
     raw, quarantine, _ = W.ingest(files)
     assert raw.count() == 4
     assert [r["reason"] for r in quarantine.collect()] == ["unreadable"]
+
+
+def _cell(ref: str, value) -> str:
+    from xml.sax.saxutils import escape
+    if value is None:
+        return ""
+    if isinstance(value, str):
+        return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+    return f'<c r="{ref}"><v>{value!r}</v></c>'
+
+
+
+TEXT = st.text(st.characters(blacklist_categories=("Cs", "Cc", "Cn")), min_size=1, max_size=12) \
+    .filter(lambda t: t not in W._MISSING)
+ROW = st.tuples(TEXT, st.one_of(st.none(), TEXT),
+                st.one_of(st.none(), st.floats(-1e9, 1e9, allow_nan=False)),
+                st.one_of(st.none(), st.integers(-10**6, 10**6)))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=15))
+def test_round_trip_of_written_rows(spark, rows):
+    # Made-up rows for this test: order ID, city, age and quantity cells.
+    body = header_row()
+    for i, (oid, city, age, qty) in enumerate(rows, start=2):
+        body += f'<row r="{i}">' + _cell(f"A{i}", oid) + _cell(f"E{i}", age) \
+            + _cell(f"G{i}", city) + _cell(f"J{i}", None if qty is None else float(qty)) + "</row>"
+    book = make_book({"Sales_Dataset": body})
+    files = spark.createDataFrame([("r.xlsx", bytearray(book))], "path string, content binary")
+    got = sorted((r["src_row"], r["order_id"], r["city"], r["age"], r["quantity"])
+                 for r in W.ingest(files)[0].collect())
+    want = [(i, oid, city, age, qty) for i, (oid, city, age, qty) in enumerate(rows, start=2)]
+    assert got == want
