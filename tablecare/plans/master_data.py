@@ -196,3 +196,28 @@ SELECT row_pos, cl.product, {Q.present('unit_price')} AS unit_price, p.list_pric
 FROM cl JOIN product_catalog p ON lower(cl.product) = lower(p.product)
 WHERE {Q.present('unit_price')} IS NOT NULL AND p.list_price > 0
   AND abs({Q.present('unit_price')} / p.list_price - 1) > 0.10"""
+
+
+def register_gender_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept rows whose cleaned gender differs from the registered gender of their customer
+    (both present; compared after title casing, so 'FEMALE' matches 'Female').
+
+    Attached like the name check: the register reduced to the customers present, joined
+    with the salted per-key join.
+    """
+    cleaned = pipeline.cleaned_rows(order_rows(spark, folder)) \
+        .select(S.position, S.customer_id, S.gender)
+    reg = customer_register(spark, folder).select(
+        S.customer_id, F.col(S.gender).alias("registered_gender"))
+    per_key = cleaned.where(F.col(S.customer_id).isNotNull()).groupBy(S.customer_id) \
+        .agg(F.count(F.lit(1)).alias("_rows")).join(reg, S.customer_id)
+    joined = attach_key_stats(cleaned, per_key, [S.customer_id], "_rows")
+    return joined.where(F.col("registered_gender").isNotNull() & F.col(S.gender).isNotNull()
+                        & (F.col(S.gender) != F.col("registered_gender"))) \
+        .select(S.position, S.customer_id, S.gender, "registered_gender")
+
+
+REGISTER_GENDER_MISMATCHES_SQL = Q.CLEANED_CTE + """
+SELECT cl.row_pos, cl.customer_id, cl.gender, r.gender AS registered_gender
+FROM cl JOIN customer_register r ON r.customer_id = cl.customer_id
+WHERE cl.gender IS NOT NULL AND r.gender IS NOT NULL AND cl.gender <> r.gender"""
