@@ -23,6 +23,7 @@ HASHES, BAND_ROWS, LOW_BITS = 128, 4, 4
 # standard deviations of an estimate from 128 four-bit values.
 MARGIN = 0.17
 BLOCK_ROWS = 4096
+NEAREST = 3
 
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -122,12 +123,18 @@ def _differing(left: str, right: str):
     return total
 
 
+def _set_table(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Shingle sets (id, items) of the documents in ``ids``. A bitmap of the ids keeps the
+    texts of other documents from being parsed or moved."""
+    wanted = tasks.members(ids, ids.count())
+    return tasks.stored(tasks.map_batches(docs, _sets_of(wanted, size), "id bigint, items array<bigint>")
+                        .join(ids, "id"), "shingle-sets")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = tasks.members(ids, ids.count())
-    sets = tasks.stored(tasks.map_batches(docs, _sets_of(wanted, size), "id bigint, items array<bigint>")
-                        .join(ids, "id"), "shingle-sets")
+    sets = _set_table(ids, docs, size)
     left = sets.select(F.col("id").alias("a"), F.col("items").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("items").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -136,65 +143,91 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             .select("a", "b"))
 
 
-def _nearest_in_bucket(rows: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """For each document the most similar of its buckets' smallest ids."""
-    first = rows.groupBy("key").agg(F.min("id").alias("a"))
-    proposed = (rows.join(first, "key").where("a < id")
-                .select("a", F.col("id").alias("b")).distinct())
-    scored = (proposed.join(signed.select(F.col("id").alias("a"), F.struct(*PLANES).alias("x")), "a")
-              .join(signed.select(F.col("id").alias("b"), F.struct(*PLANES).alias("y")), "b")
+def _nearest_leaders(rows: DataFrame, signed: DataFrame, least: float) -> DataFrame:
+    """For each document the most similar of its buckets' leaders.
+
+    Each bucket's leader is drawn by a hash, so a document in many buckets of one large
+    group meets many of its members, at a cost of one row per document and bucket.
+    """
+    first = rows.groupBy("key").agg(F.min_by("id", F.xxhash64("key", "id")).alias("leader"))
+    proposed = (rows.join(first, "key").where("leader != id").select("leader", "id").distinct())
+    scored = (proposed
+              .join(signed.select(F.col("id").alias("leader"), F.struct(*PLANES).alias("x")), "leader")
+              .join(signed.select("id", F.struct(*PLANES).alias("y")), "id")
               .withColumn("likeness", estimate(_differing("x", "y"))))
-    return (scored.where(F.col("likeness") >= least).groupBy("b")
-            .agg(F.max_by("a", "likeness").alias("a")).select("a", "b"))
+    best = (scored.where(F.col("likeness") >= least)
+            .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("likeness", "leader")), asc=False)
+                               .alias("leaders"))  # at most one leader per band
+            .select("id", F.explode(F.slice("leaders", 1, NEAREST)["leader"]).alias("leader")))
+    return best.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
 
+def _block_links(least: float, percent: int):
+    """Links between different components in each run of equal (key, block) rows of a sorted
+    partition: one for every two components that are joined there.
 
-def _block_pairs(least: float):
-    """Pairs of different components in each run of equal (key, block) rows of a sorted
-    partition that may be similar enough, found by counting bits of packed signatures."""
+    Bit counts of the packed signatures leave the pairs worth a look; those are compared on
+    their shingles, cut to 32 bits, unless earlier links have joined them already.
+    """
     most = HASHES * (1 - (least * (1 - 2.0 ** -LOW_BITS) + 2.0 ** -LOW_BITS))
+    parts = HASHES // 64
 
-    def pairs(group: pd.DataFrame):
-        planes = group[PLANES].to_numpy().view(np.uint64)
-        ids, comps = group["id"].to_numpy(), group["component"].to_numpy()
-        side = group["side"].to_numpy()
-        parts = HASHES // 64
+    def links(planes, ids, comps, side, items):
+        found, comps, dense = [], comps.copy(), None
         for i in range(len(ids) - 1):
             unequal = planes[i + 1:] ^ planes[i]
-            count = np.zeros(len(unequal), np.int64)
-            for part in range(parts):
-                count += np.bitwise_count(np.bitwise_or.reduce(unequal[:, part::parts], axis=1))
+            count = sum(np.bitwise_count(np.bitwise_or.reduce(unequal[:, p::parts], axis=1)).astype(int)
+                        for p in range(parts))
             good = (count <= most) & (comps[i + 1:] != comps[i])
-            if side[i] >= 0:  # a block pair: only pairs across its two blocks
+            if side[i] >= 0:  # a pair of blocks: only pairs across them
                 good &= side[i + 1:] != side[i]
-            for j in np.flatnonzero(good) + i + 1:
-                yield min(ids[i], ids[j]), max(ids[i], ids[j])
+            near = np.flatnonzero(good) + i + 1
+            if not len(near):
+                continue
+            if dense is None:
+                sizes = np.array([len(x) for x in items])
+                values, dense = np.unique(np.concatenate(items), return_inverse=True)
+                dense = np.split(dense, np.cumsum(sizes)[:-1])
+                mark = np.zeros(len(values), bool)
+            mark[dense[i]] = True
+            ends = np.cumsum(sizes[near])
+            shared = np.add.reduceat(mark[np.concatenate([dense[j] for j in near])].astype(np.int64),
+                                     ends - sizes[near])
+            mark[dense[i]] = False
+            for j in near[100 * shared >= percent * (sizes[i] + sizes[near] - shared)]:
+                if comps[i] != comps[j]:
+                    found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                    comps[comps == comps[j]] = comps[i]
+        return found
 
     def run(batches):
         rest = None
         for batch in batches:
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             last = (rest["key"] == rest["key"].iloc[-1]) & (rest["block"] == rest["block"].iloc[-1])
-            done, rest = rest[~last], rest[last]
-            yield from found(done)
+            yield from blocks(rest[~last])
+            rest = rest[last]
         if rest is not None:
-            yield from found(rest)
+            yield from blocks(rest)
 
-    def found(rows: pd.DataFrame):
+    def blocks(rows: pd.DataFrame):
         if not len(rows):
             return
         key, block = rows["key"].to_numpy(), rows["block"].to_numpy()
+        columns = (np.ascontiguousarray(rows[PLANES].to_numpy()).view(np.uint64), rows["id"].to_numpy(),
+                   rows["component"].to_numpy(), rows["side"].to_numpy(), rows["items"].to_numpy())
         cuts = np.flatnonzero((key[1:] != key[:-1]) | (block[1:] != block[:-1])) + 1
-        out = {pair for lo, hi in zip([0, *cuts], [*cuts, len(rows)]) if hi - lo > 1
-               for pair in pairs(rows.iloc[lo:hi])}
+        out = {link for lo, hi in zip([0, *cuts], [*cuts, len(rows)]) if hi - lo > 1
+               for link in links(*(c[lo:hi] for c in columns))}
         if out:
             yield pd.DataFrame(list(out), columns=["a", "b"])
 
     return run
 
 
-def _across_components(rows: DataFrame, signed: DataFrame, labels: DataFrame,
-                       least: float, block_rows: int) -> DataFrame:
-    """All pairs of one bucket that lie in different components and may be similar enough.
+def _across_components(rows: DataFrame, signed: DataFrame, labels: DataFrame, docs: DataFrame,
+                       size: int, percent: int, block_rows: int) -> DataFrame:
+    """Links that join the different components of any bucket, all its pairs considered.
 
     A bucket of more than ``block_rows`` documents is cut into blocks, and each pair of
     blocks is compared as a unit of its own, so no task holds more than two blocks.
@@ -204,8 +237,11 @@ def _across_components(rows: DataFrame, signed: DataFrame, labels: DataFrame,
     mixed = (labelled.groupBy("key")
              .agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("key", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
-    members = (labelled.join(mixed, "key")
-               .join(signed.select("id", *PLANES), "id")
+    left = tasks.stored(labelled.join(mixed, "key"), "buckets")
+    sets = _set_table(left.select("id").distinct(), docs, size)
+    short = F.transform("items", lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF)))
+    members = (left.join(signed.select("id", *PLANES), "id")
+               .join(sets.select("id", short.alias("items")), "id")
                .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
     single = members.where("blocks = 1").withColumns({"block": F.lit(0), "side": F.lit(-1)})
     # Block pair (i, j) gets both blocks; within (i, i) every pair counts.
@@ -214,9 +250,9 @@ def _across_components(rows: DataFrame, signed: DataFrame, labels: DataFrame,
            .withColumn("block", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
            .withColumn("side", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")))
            .drop("other"))
-    dealt = (single.unionByName(cut).select("key", "block", "side", "id", "component", *PLANES)
+    dealt = (single.unionByName(cut).select("key", "block", "side", "id", "component", "items", *PLANES)
              .repartition("key", "block").sortWithinPartitions("key", "block"))
-    return dealt.mapInPandas(_block_pairs(least), "a bigint, b bigint").distinct()
+    return dealt.mapInPandas(_block_links(percent / 100 - MARGIN, percent), "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -230,9 +266,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest id, which is the one kept. A shorter text counts as one shingle.
 
     Texts with equal shingle sets are joined first and represented by their smallest id.
-    Each representative is linked to its most similar bucket mate, confirmed on full sets;
-    afterwards all remaining candidate pairs between different components are confirmed
-    too, so large groups of copies cost few comparisons and no link is left out. A pair at
+    Each representative is linked to its most similar bucket leaders, confirmed on full sets;
+    afterwards the buckets that still hold different components are searched for every
+    link between them, so large groups of copies cost few comparisons and no component is left
+    apart. A pair at
     the threshold is missed by every band with a probability below 0.00001.
 
     Missing or wordless texts have no shingles and are linked with nothing. Rows without an
@@ -253,9 +290,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     rows = tasks.stored(banded.join(shared, "key"), "buckets")
     known_links = tasks.stored(_confirmed(tasks.stored(
-        _nearest_in_bucket(rows, distinct, least), "pairs"), known, size, percent), "near-links")
+        _nearest_leaders(rows, distinct, least), "pairs"), known, size, percent), "near-links")
     labels = components.connected_components(known_links)
-    more = tasks.stored(_across_components(rows, distinct, labels, least, block_rows), "pairs")
+    more = tasks.stored(_across_components(rows, distinct, labels, known, size, percent,
+                                           block_rows), "pairs")
     if not more.isEmpty():
         labels = components.connected_components(
             known_links.union(_confirmed(more, known, size, percent)))
