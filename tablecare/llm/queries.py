@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecare import session
-from tablecare.llm import near_duplicates, phrase_fingerprints, token_files
+from tablecare.llm import near_duplicates, phrase_fingerprints, repeated_passages, token_files
 from tablecare.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(documents(spark, folder), path, tokenizer)
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every repeated 200-byte passage leaves of each document."""
+    return repeated_passages.remove_repeated_passages(documents(spark, folder), with_text=False)
