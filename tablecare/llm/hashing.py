@@ -16,6 +16,9 @@ INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
 # Lower-cases A-Z and turns the white-space bytes 09-0D into a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
+# 0: white space, 1: letters, digits and everything beyond ASCII, 2: marks.
+PIECE_KINDS = np.array([0 if b == 32 or 9 <= b <= 13 else 1 if b > 127 or chr(b).isalnum() else 2
+                        for b in range(256)], np.uint8)
 CHUNK_BYTES = 1 << 20
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -87,6 +90,19 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(prefix_sums(data), starts, ends), counts
 
 
+def piece_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`word_hashes`, but case counts and runs of marks are pieces of their own."""
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    kind = PIECE_KINDS[data]
+    cuts = np.flatnonzero(np.append(True, kind[1:] != kind[:-1]))
+    ends = np.append(cuts[1:], len(data))
+    piece = kind[cuts] > 0
+    starts, ends = cuts[piece], ends[piece]
+    lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
+    firsts = np.searchsorted(starts, np.cumsum(lengths) - lengths)
+    return span_hashes(prefix_sums(data), starts, ends), np.diff(np.append(firsts, len(starts)))
+
+
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` consecutive words; empty when there are fewer."""
     n = len(words) - size + 1

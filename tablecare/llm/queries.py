@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecare import session
-from tablecare.llm import near_duplicates, phrase_fingerprints, repeated_passages, token_files
+from tablecare.llm import (decontamination, importance_resampling, near_duplicates,
+                           phrase_fingerprints, repeated_passages, token_files)
 from tablecare.sources.tables import read_table
 
 
@@ -36,3 +37,13 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every repeated 200-byte passage leaves of each document."""
     return repeated_passages.remove_repeated_passages(documents(spark, folder), with_text=False)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in the documents, re-parameterised ones included."""
+    return decontamination.benchmark_matches(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance weight and whether the resampling selects it."""
+    return importance_resampling.select_documents(documents(spark, folder), read_table(spark, folder, "labels"))

@@ -27,6 +27,13 @@ def map_batches(df: DataFrame, work: Callable[[pd.DataFrame], Iterator[pd.DataFr
     return df.mapInPandas(run, schema)
 
 
+def map_stream(df: DataFrame, work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+               schema: str) -> DataFrame:
+    """Apply ``work`` to the whole stream of batches of each partition."""
+    session.ship_package(df.sparkSession)
+    return df.mapInPandas(work, schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and kept as a table in the shared checkpoint folder."""
     return session.materialize(df, name)
