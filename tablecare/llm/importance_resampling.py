@@ -117,17 +117,8 @@ def kth_largest(values: DataFrame, k: int, total: int) -> float:
     return inside.limit(k - above).agg(F.min(name)).first()[0]
 
 
-def select_documents(docs: DataFrame, labels: DataFrame, keep_share: float | None = None,
-                     id_col: str = "doc_id", text_col: str = "text", seed: int = SEED) -> DataFrame:
-    """One row per document: doc_id, log_weight, draw (log weight with noise) and selected.
-
-    The target text are documents labelled of good quality and not toxic. The k documents
-    with the largest draws are selected, where k is ``keep_share`` of all rows, or by default
-    the share of target documents among the labelled ones. A missing or empty text has weight
-    one; ties at the last place are all selected; labels with missing values are left out.
-    Without any label everything is selected. Other columns are ignored.
-    """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+def _fit_and_score(docs: DataFrame, labels: DataFrame, keep_share: float | None, seed: int):
+    """The feature ratios, all scores (id, log_weight, draw) and the smallest selected draw."""
     known = labels.select(F.col("doc_id").cast("long").alias("id"), "quality", "toxic").dropna()
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     if keep_share is None:
@@ -138,5 +129,35 @@ def select_documents(docs: DataFrame, labels: DataFrame, keep_share: float | Non
                           "log-weights")
     total = scored.count()
     least = kth_largest(scored.select("draw"), max(1, round(keep_share * total)), total) if total else 0.0
+    return ratio, scored, least
+
+
+def select_documents(docs: DataFrame, labels: DataFrame, keep_share: float | None = None,
+                     id_col: str = "doc_id", text_col: str = "text", seed: int = SEED) -> DataFrame:
+    """One row per document: doc_id, log_weight, draw (log weight with noise) and selected.
+
+    The target text are documents labelled of good quality and not toxic. The k documents
+    with the largest draws are selected, where k is ``keep_share`` of all rows, or by default
+    the share of target documents among the labelled ones. A missing or empty text has a weight
+    of about one; ties at the last place are all selected; labels with missing values are left
+    out. Without any label everything is selected. Other columns are ignored.
+    """
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    _, scored, least = _fit_and_score(docs, labels, keep_share, seed)
     return scored.select(F.col("id").alias("doc_id"), "log_weight", "draw",
                          (F.col("draw") >= least).alias("selected"))
+
+
+def selected_documents(docs: DataFrame, labels: DataFrame, keep_share: float | None = None,
+                       id_col: str = "doc_id", text_col: str = "text", seed: int = SEED) -> DataFrame:
+    """The rows of ``docs`` that :func:`select_documents` selects, with all their columns. Each
+    task scores its rows again, so texts are not moved."""
+    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    ratio, _, least = _fit_and_score(plain, labels, keep_share, seed)
+
+    def work(batch: pd.DataFrame):
+        draw = (log_weights([hashing.utf8(t) for t in batch[text_col]], ratio)
+                + gumbel(batch[id_col].fillna(0).to_numpy(), seed))
+        yield batch[draw >= least]
+
+    return tasks.map_batches(docs, work, docs.schema)

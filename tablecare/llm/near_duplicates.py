@@ -307,3 +307,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.lit(None).cast("long").alias("component_id"))
     return found.union(unknown).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            **options) -> DataFrame:
+    """``docs`` with one document of each group of near copies, with all their columns.
+
+    Of rows that repeat an id, the one with the smallest text hash stays; rows without an id
+    all stay.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, **options)
+    dropped = tasks.stored(groups.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
+    kept = docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    repeated = tasks.stored(docs.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("repeated_id"))
+                            .agg(F.count("*").alias("n")).where("n > 1").select("repeated_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    same = kept[id_col] == repeated["repeated_id"]
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    single = (kept.join(repeated, same, "left_semi").groupBy(id_col)
+              .agg(F.min_by(row, F.xxhash64(text_col)).alias("row")).select("row.*"))
+    return kept.join(repeated, same, "left_anti").union(single)

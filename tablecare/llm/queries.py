@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecare import session
-from tablecare.llm import (decontamination, importance_resampling, near_duplicates,
-                           phrase_fingerprints, repeated_passages, token_files)
+from tablecare.llm import (decontamination, importance_resampling, licence_digests, maxent_lm,
+                           near_duplicates, phrase_fingerprints, piece_transducer,
+                           repeated_passages, token_files)
+from tablecare.llm import personal_data as personal_data_spans
 from tablecare.sources.tables import read_table
 
 
@@ -47,3 +50,32 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight and whether the resampling selects it."""
     return importance_resampling.select_documents(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document: counts per kind, a digest of the plain spans and
+    all spans as text."""
+    found = personal_data_spans.find_personal_data(documents(spark, folder))
+    plain = F.array_join(F.flatten(F.array(*[
+        F.transform(kind, lambda s, k=kind: F.concat_ws(":", F.lit(k), s["start"], s["end"]))
+        for kind in personal_data_spans.KINDS])), ",")
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in personal_data_spans.KINDS],
+        F.sha2(plain, 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        .alias("spans"))
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences and licence notices in the documents."""
+    return licence_digests.find_licences(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under the language model and a unigram baseline."""
+    return maxent_lm.score_documents(documents(spark, folder))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with the outcome of decoding them again."""
+    return piece_transducer.encode_documents(documents(spark, folder), piece_transducer.default_model())
