@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import zlib
 
 import numpy as np
@@ -27,9 +26,8 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_BLOCKS, BLOCK_IDS = 16, 2048
 FILE_BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 1_000_000
-# Places where a word's tokens depend on more than the word and the space before it.
-UNEVEN_SPACE = re.compile(r"\s \s| \Z")
+CACHED_WORDS = 1_500_000
+WORDS_A_CALL = 500
 
 _encoders: dict[str, Encoder] = {}
 
@@ -38,11 +36,12 @@ class Encoder:
     """Encodes texts with a byte-level tokenizer file, remembering the ids of words.
 
     The tokenizer never joins a space to what stands before it, so a text's ids are those of
-    its words, each with the space before it. Texts with runs of white space around a space
-    are encoded as a whole.
+    its words, each with the space before it. Texts with runs of white space are encoded as a
+    whole.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -63,37 +62,37 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Encode new words in one text and cut its ids before every space."""
+        """Encode new words, many in one text, and cut its ids before every space. A word that
+        is empty or starts with white space has no ids of its own: they depend on the word
+        before."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(words - self.known.keys())
-        if not new:
-            return
-        ids = np.frombuffer(self.whole(" " + " ".join(new)), self.kind)
-        cuts = np.flatnonzero(self.starts[ids])
-        if len(cuts) != len(new):  # a vocabulary without marked spaces
-            self.known.update((w, self.whole(" " + w)) for w in new)
-            return
-        data, width = ids.tobytes(), self.kind.itemsize
-        ends = np.append(cuts[1:], len(ids)) * width
-        self.known.update(zip(new, map(data.__getitem__, map(slice, (cuts * width).tolist(), ends.tolist()))))
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, None) for w in new if not w or w[0].isspace())
+        new = [w for w in new if w and not w[0].isspace()]
+        groups = [new[i:i + WORDS_A_CALL] for i in range(0, len(new), WORDS_A_CALL)]
+        encoded = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
+        width = self.kind.itemsize
+        for group, found in zip(groups, encoded):
+            ids = np.array(found.ids, self.kind)
+            cuts = np.flatnonzero(self.starts[ids])
+            if len(cuts) != len(group):  # a vocabulary without marked spaces
+                self.known.update((w, self.whole(" " + w)) for w in group)
+                continue
+            data, ends = ids.tobytes(), np.append(cuts[1:], len(ids)) * width
+            self.known.update(zip(group, map(data.__getitem__, map(slice, (cuts * width).tolist(), ends.tolist()))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text."""
-        out = []
-        for text in texts:
-            if UNEVEN_SPACE.search(text):
-                out.append(self.whole(text))
-                continue
-            first, *words = text.split(" ")
-            known = self.known
+        split = [t.split(" ") for t in texts]
+        self.learn({w for words in split for w in words[1:]})
+        known, out = self.known, []
+        for text, words in zip(texts, split):
+            tail = [known[w] for w in words[1:]]
             try:
-                tail = [known[w] for w in words]
-            except KeyError:
-                self.learn(set(words))
-                known = self.known
-                tail = [known[w] if w in known else self.whole(" " + w) for w in words]
-            out.append((self.whole(first) if first else b"") + b"".join(tail))
+                out.append((self.whole(words[0]) if words[0] else b"") + b"".join(tail))
+            except TypeError:  # runs of white space
+                out.append(self.whole(text))
         return out
 
 
@@ -152,8 +151,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
         compressor = zstandard.ZstdCompressor(level=1, dict_data=_dictionary(shared))
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
-            for lo in range(0, len(batch), 500):
-                part = batch.iloc[lo:lo + 500]
+            for lo in range(0, len(batch), 250):
+                part = batch.iloc[lo:lo + 250]
                 data = [d + end for d in encoder.encode(part["text"].tolist())]
                 yield pd.DataFrame({"id": part["id"], "part": part["part"],
                                     "n": [len(d) // encoder.kind.itemsize for d in data],
