@@ -39,7 +39,9 @@ class Transducer:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.ids = {t: i for i, t in enumerate(self.texts) if not special[i]}
         self.rank = {t: -model.get_score(i) for t, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        self.starts = {t[:n] for t in self.ids for n in range(1, len(t) + 1)}
+        self.written = [bytes([self.byte_of[i]]) if i in self.byte_of else t.replace(SPACE, " ").encode()
+                        for i, t in enumerate(self.texts)]
         self.unknown = model.unk_id()
         self.apart: dict[tuple[str, str], int] = {}
         self.known: dict[str, bytes] = {}
@@ -76,19 +78,20 @@ class Transducer:
 
     def shortest_path(self, unit: str) -> list[str]:
         """Pieces of the cheapest path; among equal ones the longest last piece wins."""
-        best: list[tuple[int, str]] = [(0, "")]
-        for end in range(1, len(unit) + 1):
-            found = None
-            for start in range(max(0, end - self.longest), end):
+        size, ids, starts = len(unit), self.ids, self.starts
+        best: list[tuple[int, str] | None] = [(0, "")] + [None] * size
+        for start in range(size):
+            cost, last = best[start]
+            for end in range(start + 1, size + 1):
                 piece = unit[start:end]
-                if piece in self.ids or end - start == 1:
-                    cost = best[start][0] + self.step_cost(best[start][1], piece)
-                    if found is None or cost < found[0]:
-                        found = (cost, piece)
-                        if cost == 0:
-                            break
-            best.append(found)
-        out, end = [], len(unit)
+                if end > start + 1 and piece not in starts:
+                    break
+                known = best[end]
+                if (known is None or known[0] > cost) and (piece in ids or end == start + 1):
+                    total = cost + self.step_cost(last, piece)
+                    if known is None or total < known[0]:
+                        best[end] = (total, piece)
+        out, end = [], size
         while end:
             out.append(best[end][1])
             end -= len(out[-1])
@@ -118,10 +121,7 @@ class Transducer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; the space put before the text is dropped again."""
-        texts, byte_of = self.texts, self.byte_of
-        out = b"".join(bytes([byte_of[i]]) if i in byte_of else texts[i].encode("utf-8", "surrogatepass")
-                       for i in ids.tolist())
-        return out.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
