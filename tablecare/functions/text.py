@@ -15,6 +15,7 @@ OUTER_SPACE_PATTERN = r"\A[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\
 
 # Maximal runs of cased letters, or of anything else; a title-cased word is one letter run.
 CASED_RUN_PATTERN = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
+STARTS_WITH_LETTER = r"\A[\p{Lu}\p{Ll}\p{Lt}]"
 LETTERS_AND_SPACES = r"^[\p{Lu}\p{Ll}\p{Lt} ]*$"
 
 
@@ -46,7 +47,9 @@ def title_case(c: str | Column) -> Column:
     """
     col = _col(c)
     runs = F.regexp_extract_all(col, F.lit(CASED_RUN_PATTERN), 0)
-    split = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
+    # initcap would also raise cased symbols that are not letters, such as circled ones.
+    split = F.array_join(F.transform(
+        runs, lambda r: F.when(r.rlike(STARTS_WITH_LETTER), F.initcap(r)).otherwise(r)), "")
     # Fast path: with only cased letters and spaces, the words are exactly the letter
     # runs, and initcap alone gives the same result.
     return F.when(col.rlike(LETTERS_AND_SPACES), F.initcap(col)).otherwise(split)

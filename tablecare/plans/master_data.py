@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare.functions.numeric import present
+from tablecare.functions.text import title_case
 from tablecare.operators.keys import attach_key_stats
 from tablecare.plans import pipeline
 from tablecare.plans import sql_text as Q
@@ -208,7 +209,7 @@ def register_gender_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = pipeline.cleaned_rows(order_rows(spark, folder)) \
         .select(S.position, S.customer_id, S.gender)
     reg = customer_register(spark, folder).select(
-        S.customer_id, F.col(S.gender).alias("registered_gender"))
+        S.customer_id, title_case(S.gender).alias("registered_gender"))
     per_key = cleaned.where(F.col(S.customer_id).isNotNull()).groupBy(S.customer_id) \
         .agg(F.count(F.lit(1)).alias("_rows")).join(reg, S.customer_id)
     joined = attach_key_stats(cleaned, per_key, [S.customer_id], "_rows")

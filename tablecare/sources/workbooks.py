@@ -88,12 +88,12 @@ def decode_file(path: str, content: bytes, sheet: str = SHEET):
     try:
         book = xlsx.Workbook(content)
         rows = list(book.rows(sheet))
-    except xlsx.UnreadableWorkbook:
-        yield {"path": path, "status": "unreadable"}
-        return
     except xlsx.SheetMissing:
         yield {"path": path, "status": "no_sales_sheet"}
         return
+    except (xlsx.UnreadableWorkbook, *xlsx.DAMAGE):
+        yield {"path": path, "status": "unreadable"}
+        return
     header = {}
     body = {}
     for n, cells in rows:

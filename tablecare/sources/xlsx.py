@@ -11,8 +11,9 @@ import datetime as dt
 import io
 import posixpath
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
+import zlib
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -71,6 +72,11 @@ def serial_to_date(serial: float, date1904: bool) -> dt.date:
     return dt.date(1899, 12, 30) + dt.timedelta(days=days)
 
 
+# What decoding a damaged file can raise, depending on the part and place of the damage.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, ValueError, LookupError, TypeError,
+          AttributeError, ArithmeticError, OSError, EOFError, RuntimeError)
+
+
 class Workbook:
     def __init__(self, content: bytes):
         try:
@@ -183,5 +189,5 @@ class Workbook:
 
 
 def holds_value(cells: dict) -> bool:
-    """Whether a row counts as holding a cell: a value other than empty text, or an error."""
-    return any(k == ERROR or (k != EMPTY and v != "") for k, v in cells.values())
+    """Whether a row holds any cell with content, an empty text or an error included."""
+    return any(k != EMPTY for k, _ in cells.values())

@@ -92,3 +92,8 @@ def test_flag_missing_and_truncate(spark):
     out = truncate_to_int(flag_missing(df, ["age", "city"]), ["age"]).collect()
     assert [(r["age"], r["age_was_missing"], r["city_was_missing"]) for r in out] == \
         [(41, False, False), (None, True, True), (-1, False, False), (None, True, False)]
+
+
+def test_title_case_leaves_symbols_alone(spark):
+    df = spark.createDataFrame([("5 ⅷ",), ("2Ⅳ",), ("ⓐbc",)], "t string")
+    assert [r[0] for r in df.select(title_case("t")).collect()] == ["5 ⅷ", "2Ⅳ", "ⓐBc"]

@@ -72,7 +72,7 @@ SALES_ROWS = (
     + inline("L4", "#N/A") + "</row>"
     # Row 5: a text age that is a number, a number in a text column.
     + '<row r="5">' + inline("A5", "ORD3") + inline("E5", "41") + '<c r="D5"><v>7</v></c></row>'
-    # Trailing rows holding no value are not data rows.
+    # Row 6 holds no cell with content; row 7 holds an empty text and is the last data row.
     + '<row r="6"><c r="A6"/></row><row r="7">' + inline("B7", "") + "</row>"
 )
 
@@ -100,8 +100,8 @@ def test_ingest_rows_and_order(files):
     raw, quarantine, decoded = W.ingest(files)
     rows = {(r["src_file"], r["src_row"]): r.asDict() for r in raw.collect()}
     assert sorted(rows) == [("in/a.xlsx", 2), ("in/a.xlsx", 3), ("in/a.xlsx", 4),
-                            ("in/a.xlsx", 5), ("in/b.xlsx", 2)]
-    assert [rows[k]["row_pos"] for k in sorted(rows)] == [1, 2, 3, 4, 5]
+                            ("in/a.xlsx", 5), ("in/a.xlsx", 6), ("in/a.xlsx", 7), ("in/b.xlsx", 2)]
+    assert [rows[k]["row_pos"] for k in sorted(rows)] == [1, 2, 3, 4, 5, 6, 7]
     r2 = rows[("in/a.xlsx", 2)]
     assert (r2["order_id"], r2["order_date"], r2["customer_name"], r2["age"], r2["city"],
             r2["quantity"], r2["unit_price"], r2["total_sales"]) == \
@@ -143,7 +143,7 @@ def test_read_a_folder_of_workbooks(spark, tmp_path):
     files = W.read_workbook_folder(spark, str(tmp_path / "drops"))
     assert sorted(files.columns) == ["content", "length", "modified", "path"]
     raw, quarantine, _ = W.ingest(files)
-    assert raw.count() == 4
+    assert raw.count() == 6
     assert [r["reason"] for r in quarantine.collect()] == ["unreadable"]
 
 
@@ -178,3 +178,22 @@ def test_round_trip_of_written_rows(spark, rows):
                  for r in W.ingest(files)[0].collect())
     want = [(i, oid, city, age, qty) for i, (oid, city, age, qty) in enumerate(rows, start=2)]
     assert got == want
+
+
+def test_any_damaged_part_leaves_the_other_files_readable(spark):
+    """Compressed bytes of one part after another are deliberately corrupted for the test."""
+    import io
+    import zipfile
+
+    good = make_book({"Sales_Dataset": header_row() + '<row r="2">' + inline("A2", "ORD1") + "</row>"})
+    data, files = good, [("a.xlsx", good)]
+    with zipfile.ZipFile(io.BytesIO(data)) as book:
+        for part in book.infolist():
+            start = part.header_offset + 30 + len(part.filename)
+            bad = bytearray(data)
+            bad[start:start + part.compress_size] = b"\xff" * part.compress_size
+            files.append((part.filename, bytes(bad)))
+    raw, quarantine, _ = W.ingest(spark.createDataFrame(files, "path string, content binary"))
+    assert "a.xlsx" in {r["src_file"] for r in raw.collect()}
+    bad = {r["path"]: r["reason"] for r in quarantine.collect()}
+    assert "xl/workbook.xml" in bad and set(bad.values()) == {"unreadable"}
