@@ -40,11 +40,6 @@ def title_case_text(df: DataFrame, cols: Sequence[str], recased: Sequence[str],
     return df.withColumns({c: clean_text(c, tokens, c in recased) for c in cols})
 
 
-def recase(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Word-wise title case only (no trimming or nulling)."""
-    return df.withColumns({c: title_case(c) for c in cols})
-
-
 def parse_dates(df: DataFrame, col: str, fmt: str = "yyyy-M-d") -> DataFrame:
     """Replace year-month-day text by a date; anything else becomes NULL, with no flag."""
     require_columns(df, [col])
@@ -122,8 +117,3 @@ def bin_values(df: DataFrame, col: str, out: str, bands) -> DataFrame:
     """Label of the right-closed band holding each value; NULL outside every band."""
     require_columns(df, [col])
     return df.withColumn(out, band(col, bands))
-
-
-def mismatch_flag(df: DataFrame, quantity: str, price: str, total: str, out: str,
-                  scale: int = 2, tol: float = 0.01) -> DataFrame:
-    return df.withColumn(out, total_mismatch(quantity, price, total, scale, tol))

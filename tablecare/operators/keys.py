@@ -13,16 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is "hot" when it holds at least this share of all rows; there are at most
-# 1 / HOT_SHARE such keys, which bounds the broadcast side.
-HOT_SHARE = 0.001
-# Hot keys are split so that each salt carries about this many rows, up to MAX_SALTS salts.
-ROWS_PER_SALT = 1_000_000
-MAX_SALTS = 1024
-# Offsets tables of up to this many buckets are broadcast.
-MAX_BROADCAST_BUCKETS = 1_000_000
-
-
 def require_columns(df: DataFrame, cols: Sequence[str], what: str = "this operator") -> None:
     """Fail before any job starts when a required column is absent, naming it."""
     missing = [c for c in cols if c not in df.columns]
@@ -31,16 +21,19 @@ def require_columns(df: DataFrame, cols: Sequence[str], what: str = "this operat
                          f"(it has {', '.join(df.columns)})")
 
 
-def drop_exact_duplicates(df: DataFrame, cols: Sequence[str], order_by: str) -> DataFrame:
+def drop_exact_duplicates(df: DataFrame, cols: Sequence[str], order_by: str,
+                          copies: str | None = None) -> DataFrame:
     """Keep, of each set of rows equal in every column of ``cols``, the one with the least
     ``order_by``. NULL equals NULL and NaN equals NaN; text compares exactly.
 
     One aggregate: rows of a repeated tuple are combined on the map side before the
-    shuffle. Columns outside ``cols`` and ``order_by`` are dropped.
+    shuffle. Columns outside ``cols`` and ``order_by`` are dropped; ``copies`` names a column
+    that takes the number of rows each kept row stands for.
     """
     require_columns(df, list(cols) + [order_by])
-    kept = df.groupBy(*cols).agg(F.min(order_by).alias(order_by))
-    return kept.select(order_by, *cols)
+    counts = [F.count(F.lit(1)).alias(copies)] if copies else []
+    kept = df.groupBy(*cols).agg(F.min(order_by).alias(order_by), *counts)
+    return kept.select(order_by, *cols, *([copies] if copies else []))
 
 
 def tuple_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -58,50 +51,45 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], renamed:
 
 
 def attach_key_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str], rows_col: str,
-                     null_safe: bool = False, hot_share: float | None = None,
-                     rows_per_salt: int | None = None, max_salts: int | None = None,
-                     total_rows: int | None = None) -> DataFrame:
+                     null_safe: bool = False, total_rows: int | None = None,
+                     tasks: int | None = None) -> DataFrame:
     """Left-join per-key statistics onto every row of ``df``, safely under skew.
 
     ``stats`` holds one row per key with ``rows_col`` = the number of rows of ``df`` with
-    that key. Keys holding at least ``hot_share`` of all rows (so at most ``1 / hot_share``
-    of them) are found from ``stats`` and broadcast. Rows of such a hot key get a salt in
-    ``[0, s)`` from a hash of the row, with ``s`` growing with the key's row count, and the key's statistics
-    row is repeated once per salt; the shuffle join on (key, salt) then spreads a hot key
-    over ``s`` tasks. With ``null_safe`` a NULL key matches the NULL key's statistics.
-
-    ``total_rows`` is the row count of ``df`` (counted from ``stats`` when not given).
-    When it is no larger than ``rows_per_salt``, no key can need a second salt and a
-    plain shuffle join is used.
+    that key. A key is hot when it holds more than the fair share of one of ``tasks`` shuffle
+    tasks (default: ``spark.sql.shuffle.partitions``), so there are fewer hot keys than tasks
+    and their list can be broadcast. Rows of a hot key get a salt from a hash of the row, one
+    salt per fair share, and the key's statistics row is repeated once per salt; the shuffle
+    join on (key, salt) then spreads the key over as many tasks as it fills.
+
+    With ``null_safe`` a NULL key matches the NULL key's statistics. Without it, rows with a
+    NULL key match nothing and are spread over all tasks. ``total_rows`` is the row count of
+    ``df``, counted when not given.
     """
-    hot_share = HOT_SHARE if hot_share is None else hot_share
-    rows_per_salt = ROWS_PER_SALT if rows_per_salt is None else rows_per_salt
-    max_salts = MAX_SALTS if max_salts is None else max_salts
     keys = list(keys)
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total_rows = df.count() if total_rows is None else total_rows
+    share = max(1, -(-total_rows // tasks))
     renamed = [f"_key{i}" for i in range(len(keys))]
     hot_keys = [f"_hot{i}" for i in range(len(keys))]
-    stat_cols = [c for c in stats.columns if c not in keys]
-    st = stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *stat_cols)
-    if total_rows is None:
-        total_rows = st.agg(F.sum(rows_col)).first()[0] or 0
-    if total_rows <= rows_per_salt:
-        return df.join(st, _key_match(df, st, keys, renamed, null_safe), "left").drop(*renamed)
-    salts = F.least(F.lit(max_salts),
-                    F.greatest(F.lit(1), F.ceil(F.col(rows_col) / F.lit(rows_per_salt))))
+    st = stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)],
+                      *[c for c in stats.columns if c not in keys])
     hot = F.broadcast(
-        st.where(F.col(rows_col) >= F.lit(total_rows * hot_share))
+        st.where(F.col(rows_col) > share)
         .select(*[F.col(r).alias(h) for r, h in zip(renamed, hot_keys)],
-                salts.cast("int").alias("_salts")))
-    tagged = df.join(hot, _key_match(df, hot, keys, hot_keys, null_safe), "left")
+                F.ceil(F.col(rows_col) / share).cast("int").alias("_salts")))
     # The salt is a hash of the row, so a task re-run after a lost executor sends every
     # row to the same place again (a random salt would not be reproducible).
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    tagged = tagged.withColumn(
-        "_salt", F.when(F.col("_salts") > 1, F.pmod(row_hash, F.col("_salts")))
-        .otherwise(F.lit(0)).cast("int")).drop("_salts", *hot_keys)
-    replicated = st.join(hot, _key_match(st, hot, renamed, hot_keys, True), "left") \
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))) \
-        .withColumnRenamed("_salt", "_stat_salt").drop("_salts", *hot_keys)
+    salt = F.when(F.col("_salts") > 1, F.pmod(row_hash, F.col("_salts")))
+    if not null_safe:
+        no_key = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 \
+            else F.col(keys[0]).isNull()
+        salt = F.when(no_key, F.pmod(row_hash, F.lit(2**31 - 1))).otherwise(salt)
+    tagged = df.join(hot, _key_match(df, hot, keys, hot_keys, null_safe), "left") \
+        .withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_salts", *hot_keys)
+    replicated = st.withColumn("_stat_salt", F.explode(F.sequence(
+        F.lit(0), F.greatest(F.lit(1), F.ceil(F.col(rows_col) / share)).cast("int") - 1)))
     cond = _key_match(tagged, replicated, keys, renamed, null_safe) & \
         (tagged["_salt"] == replicated["_stat_salt"])
     return tagged.join(replicated, cond, "left").drop(*renamed, "_salt", "_stat_salt")
@@ -153,8 +141,7 @@ def attach_customer_stats(df: DataFrame, key: str, name: str, counted: str,
 
 
 def add_surrogate_key(df: DataFrame, order_by: str, out: str, prefix: str = "ROW",
-                      width: int = 5, bucket_rows: int = 65536,
-                      span: tuple | None = None) -> DataFrame:
+                      width: int = 5, bucket_rows: int = 65536) -> DataFrame:
     """Gapless key ``prefix`` + rank of ``order_by`` (from 1), zero-padded to ``width``.
 
     ``order_by`` must be a unique integer. Rows are numbered inside buckets of
@@ -175,21 +162,7 @@ def add_surrogate_key(df: DataFrame, order_by: str, out: str, prefix: str = "ROW
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"))
-    if span is None:
-        row = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi")).first()
-        span = (row["lo"], row["hi"])
-    lo, hi = span
-    n_buckets = 0 if lo is None else hi // bucket_rows - lo // bucket_rows + 1
-    if n_buckets <= MAX_BROADCAST_BUCKETS:
-        offsets = F.broadcast(offsets)
     rank = F.col("_offset") + F.col("_rn")
     return (numbered.join(offsets, "_bucket", "left")
             .withColumn(out, F.format_string(f"{prefix}%0{width}d", rank))
             .drop("_bucket", "_rn", "_offset"))
-
-
-def gapless_rank(df: DataFrame, order_by: str, out: str, bucket_rows: int = 65536) -> DataFrame:
-    """The rank of ``order_by`` (from 1) as a long, computed like :func:`add_surrogate_key`."""
-    with_key = add_surrogate_key(df, order_by, "_uid", prefix="", width=1,
-                                 bucket_rows=bucket_rows)
-    return with_key.withColumn(out, F.col("_uid").cast("long")).drop("_uid")

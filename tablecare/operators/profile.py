@@ -59,11 +59,6 @@ def null_rates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .select("_kv.column_name", "_kv.missing", "_kv.missing_pct")
 
 
-def distinct_tuple_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: number of distinct tuples of ``cols``, NULL and NaN grouped as values."""
-    return tuple_counts(df, cols).agg(F.count(F.lit(1)).alias("distinct"))
-
-
 def repeats(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
     """One row: rows beyond the first of each distinct tuple of ``cols`` (NULL and NaN
     grouped as values), as the sum of (rows - 1) over the tuples."""
@@ -153,16 +148,16 @@ def present_count_exprs(cols: Sequence[str]) -> list[Column]:
 
 
 def profile(df: DataFrame, spec: SalesSpec = SALES, data_cols: Sequence[str] | None = None,
-            unique_cols: Sequence[str] = (), present_counts: dict | None = None) -> DataFrame:
+            duplicate_rows: int | None = None, present_counts: dict | None = None) -> DataFrame:
     """The full quality profile as rows ``(metric, column_name, value)``.
 
-    ``data_cols`` are the columns profiled (default: the business columns). Checks whose
-    columns are absent are skipped. When one of ``unique_cols`` is among them, no two rows
-    can be equal, so the duplicate-row count is 0 without a shuffle. ``present_counts``
+    ``data_cols`` are the columns profiled (default: the business columns that the table
+    has). Checks whose columns are absent are skipped. ``duplicate_rows``, when already known,
+    spares the shuffle that compares whole rows. ``present_counts``
     (column -> number of present values) spares one pass when already known.
     """
     s = spec
-    cols = list(data_cols or s.business)
+    cols = list(data_cols or [c for c in s.business if c in df.columns])
     require_columns(df, cols)
     has = set(cols)
     numeric = [c for c in s.numeric_columns if c in has]
@@ -187,18 +182,17 @@ def profile(df: DataFrame, spec: SalesSpec = SALES, data_cols: Sequence[str] | N
         metrics.append(("total_sales_mismatches", "",
                         F.count_if(total_mismatch(s.quantity, s.unit_price, s.total_sales,
                                                   s.money_scale, s.mismatch_tolerance))))
-    if any(u in has for u in unique_cols):
-        metrics.append(("exact_duplicate_rows", "", F.lit(0)))
+    if duplicate_rows is not None:
+        metrics.append(("exact_duplicate_rows", "", F.lit(duplicate_rows)))
     rows = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(c).alias("column_name"),
                                         e.cast("double").alias("value"))
                                for m, c, e in metrics]))
     out = df.agg(rows.alias("_r")).select("_r.*")
-    # Metrics that need their own grouping, each a one-row aggregate in long form. Without
-    # a unique column they all derive from one table of per-tuple row counts (each tuple
+    # Metrics that need their own grouping, each a one-row aggregate in long form. Unless
+    # the copies are already counted they all derive from one table of per-tuple row counts (each tuple
     # holds the order ID, customer ID and name), so the rows are shuffled once for all.
     extra = []
-    unique = any(u in has for u in unique_cols)
-    tc = None if unique else tuple_counts(df, cols)
+    tc = tuple_counts(df, cols) if duplicate_rows is None else None
     if tc is not None:
         extra.append(("exact_duplicate_rows",
                       tc.agg(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("v"))))
@@ -304,7 +298,3 @@ def mapping_cardinality(df: DataFrame, a: str, b: str,
         F.sum(F.when(F.col("side") == 0, F.col("n"))).cast("long").alias(names[0]),
         F.sum(F.when(F.col("side") == 1, F.col("n"))).cast("long").alias(names[1]))
     return both.withColumn("one_to_one", (F.col(names[0]) == 0) & (F.col(names[1]) == 0))
-
-
-def date_types(df: DataFrame) -> set[str]:
-    return {f.name for f in df.schema.fields if isinstance(f.dataType, (DateType, TimestampType))}

@@ -214,14 +214,3 @@ def outside(c: Column, lo: float | None, hi: float | None) -> Column:
     if lo is None:
         return F.lit(False)
     return F.coalesce((c < F.lit(lo)) | (c > F.lit(hi)), F.lit(False))
-
-
-def approx_quantiles(df: DataFrame, col: str, probs: Iterable[float],
-                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Values of the column whose ranks lie within ``n / accuracy`` of ``p * n``.
-
-    One pass, with memory bounded by ``accuracy`` whatever the table size.
-    """
-    v = _value(df, col)
-    probs = list(probs)
-    return df.agg(F.percentile_approx(v, probs, accuracy).alias("q"))

@@ -22,14 +22,6 @@ from tablecare.spec import SALES
 
 S = SALES
 O = SALES.out
-# Master tables up to this many rows are broadcast after their size is checked.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows; otherwise left to
-    the optimizer (a shuffle join)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def unknown_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,13 +43,13 @@ def register_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     The register is reduced to the customers present, with their row counts, and attached
     with the salted per-key join, so the walk-in account's rows spread over many tasks.
     """
-    cleaned = pipeline.cleaned_rows(order_rows(spark, folder)) \
-        .select(S.position, S.customer_id, S.customer_name)
+    raw = order_rows(spark, folder)
+    cleaned = pipeline.cleaned_rows(raw).select(S.position, S.customer_id, S.customer_name)
     reg = customer_register(spark, folder).select(
         S.customer_id, F.col(S.customer_name).alias("registered_name"))
     per_key = cleaned.where(F.col(S.customer_id).isNotNull()).groupBy(S.customer_id) \
         .agg(F.count(F.lit(1)).alias("_rows")).join(reg, S.customer_id)
-    joined = attach_key_stats(cleaned, per_key, [S.customer_id], "_rows")
+    joined = attach_key_stats(cleaned, per_key, [S.customer_id], "_rows", total_rows=raw.count())
     return joined.where(F.col("registered_name").isNotNull() & F.col(S.customer_name).isNotNull()
                         & (F.col(S.customer_name) != F.col("registered_name"))) \
         .select(S.position, S.customer_id, S.customer_name, "registered_name")
@@ -102,7 +94,7 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     cat = product_catalog(spark, folder).select(
         F.col(S.product).alias("catalog_product"), F.col(S.category).alias("catalog_category"),
         F.lower(S.product).alias("_pkey"))
-    return bounded_broadcast(cat)
+    return cat
 
 
 def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,11 +170,10 @@ def price_deviation_vs_catalog(spark: SparkSession, folder: str,
     """Kept rows whose unit price lies more than ``max_deviation`` from the catalog list
     price of their product (products matched ignoring case, after text cleaning).
 
-    The catalog is broadcast after its size is checked; the order rows stream past it.
+    Spark broadcasts a small catalog, so the order rows stream past it.
     """
     cleaned = pipeline.cleaned_rows(order_rows(spark, folder))
     cat = product_catalog(spark, folder).select(F.lower(S.product).alias("_pkey"), "list_price")
-    cat = bounded_broadcast(cat)
     price = present(S.unit_price)
     j = cleaned.join(cat, F.lower(cleaned[S.product]) == cat["_pkey"])
     dev = price / F.col("list_price") - 1
@@ -206,13 +197,13 @@ def register_gender_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     Attached like the name check: the register reduced to the customers present, joined
     with the salted per-key join.
     """
-    cleaned = pipeline.cleaned_rows(order_rows(spark, folder)) \
-        .select(S.position, S.customer_id, S.gender)
+    raw = order_rows(spark, folder)
+    cleaned = pipeline.cleaned_rows(raw).select(S.position, S.customer_id, S.gender)
     reg = customer_register(spark, folder).select(
         S.customer_id, title_case(S.gender).alias("registered_gender"))
     per_key = cleaned.where(F.col(S.customer_id).isNotNull()).groupBy(S.customer_id) \
         .agg(F.count(F.lit(1)).alias("_rows")).join(reg, S.customer_id)
-    joined = attach_key_stats(cleaned, per_key, [S.customer_id], "_rows")
+    joined = attach_key_stats(cleaned, per_key, [S.customer_id], "_rows", total_rows=raw.count())
     return joined.where(F.col("registered_gender").isNotNull() & F.col(S.gender).isNotNull()
                         & (F.col(S.gender) != F.col("registered_gender"))) \
         .select(S.position, S.customer_id, S.gender, "registered_gender")

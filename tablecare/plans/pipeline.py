@@ -50,9 +50,9 @@ class Prepared:
     stats: CleaningStats
     spec: SalesSpec
     kept_rows: int | None = None
-    span: tuple | None = None
     raw_rows: int | None = None
     raw_present: dict | None = None
+    extra: tuple[str, ...] = ()
 
 
 def check_input(raw: DataFrame, spec: SalesSpec = SALES) -> None:
@@ -60,6 +60,13 @@ def check_input(raw: DataFrame, spec: SalesSpec = SALES) -> None:
     require_columns(raw, list(spec.business) + [spec.position], "cleaning")
 
 
+def extra_columns(raw: DataFrame, spec: SalesSpec = SALES) -> tuple[str, ...]:
+    """Data columns that the job does not know. They count in the copy test and are carried
+    through unchanged; position, lineage and columns that the job itself derives are not."""
+    known = {spec.position, *spec.lineage, *spec.enriched_columns}
+    return tuple(c for c in raw.columns if c not in known)
+
+
 def row_cleaned(kept: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
     """The row-local cleaning steps over kept rows, with helper flags for the audit.
 
@@ -90,7 +97,8 @@ def cleaned_rows(raw: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
     """Kept rows after the row-local cleaning steps (lazy; no flags, keys or fills that need
     a statistic). Enough for checks that only look at cleaned values."""
     check_input(raw, spec)
-    return row_cleaned(drop_exact_duplicates(raw, spec.business, spec.position), spec)
+    data = [*spec.business, *extra_columns(raw, spec)]
+    return row_cleaned(drop_exact_duplicates(raw, data, spec.position), spec)
 
 
 def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
@@ -98,15 +106,19 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     check_input(raw, spec)
     from pyspark.sql import Observation
     raw_obs = Observation("raw-rows")
-    raw_exprs = [F.count(F.lit(1)).alias("n")] + \
-        [F.count(present(F.col(c).cast("double"))).alias(c) for c in spec.numeric_columns]
-    kept = drop_exact_duplicates(raw.observe(raw_obs, *raw_exprs), spec.business, spec.position)
-    # Counts and the position span are observed while the rows are written.
-    base, m = materialize(row_cleaned(kept, spec), "cleaned-rows", observe=[
+    extra = extra_columns(raw, spec)
+    kept = drop_exact_duplicates(raw, [*spec.business, *extra], spec.position, copies="_copies")
+    # Raw rows are counted by the copies of each kept row, in the stage that writes them: a map
+    # task that runs again after a lost executor then counts nothing twice.
+    copies = F.col("_copies")
+    raw_exprs = [F.coalesce(F.sum(copies), F.lit(0)).alias("n")] + \
+        [F.coalesce(F.sum(F.when(present(F.col(c).cast("double")).isNotNull(), copies)), F.lit(0))
+         .alias(c) for c in spec.numeric_columns]
+    cleaned = row_cleaned(kept.observe(raw_obs, *raw_exprs), spec).drop("_copies")
+    base, m = materialize(cleaned, "cleaned-rows", observe=[
         F.count(F.lit(1)).alias("rows"),
         F.count(F.col(spec.age)).alias("ages"),
-        F.count(present(spec.total_sales)).alias("totals"),
-        F.min(spec.position).alias("lo"), F.max(spec.position).alias("hi")])
+        F.count(present(spec.total_sales)).alias("totals")])
     q = exact_quantiles(base, [spec.age, spec.total_sales], [0.25, 0.5, 0.75],
                         present_counts={spec.age: m["ages"], spec.total_sales: m["totals"]})
     median_age = q[spec.age][1]
@@ -117,53 +129,65 @@ def prepare(raw: DataFrame, spec: SalesSpec = SALES) -> Prepared:
     if spec.high_value_quantile not in (0.25, 0.5, 0.75):
         stats.total_q3 = exact_quantiles(base, [spec.total_sales],
                                          [spec.high_value_quantile])[spec.total_sales][0]
-    seen = observed(raw_obs, raw, raw_exprs)
-    return Prepared(raw, base, stats, spec, m["rows"], (m["lo"], m["hi"]), seen["n"],
-                    {c: seen[c] for c in spec.numeric_columns})
+    seen = observed(raw_obs, kept, raw_exprs)
+    return Prepared(raw, base, stats, spec, m["rows"], seen["n"],
+                    {c: seen[c] for c in spec.numeric_columns}, extra)
+
+
+def with_row_features(t: DataFrame, p: Prepared, enrich: bool = True) -> DataFrame:
+    """Filled ages, gap and outlier flags and (with ``enrich``) calendar, age band and
+    high-value columns: all that needs only the row itself and the table's statistics."""
+    s, st, o = p.spec, p.stats, p.spec.out
+    total = present(s.total_sales)
+    # try_cast: an age beyond the range of a long becomes NULL instead of failing the job.
+    age = F.coalesce(F.col(s.age), F.lit(st.median_age).cast("double")).try_cast("long")
+    t = t.withColumns({
+        s.age: age,
+        o["age_missing"]: F.col("_age_missing"),
+        o["city_missing"]: F.col("_city_missing"),
+        o["outlier_flag"]: outside(total, st.lower_fence, st.upper_fence),
+    })
+    if not enrich:
+        return t
+    high = F.lit(False) if st.total_q3 is None else \
+        F.coalesce(total > F.lit(st.total_q3), F.lit(False))
+    t = t.withColumns(calendar_columns(F.col(s.order_date), o))
+    return t.withColumns({o["age_group"]: band(s.age, s.age_bands), o["high_value"]: high})
+
+
+def featured_rows(raw: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
+    """Kept rows with every feature except keys and per-key flags, so without any join."""
+    p = prepare(raw, spec)
+    return with_row_features(p.base, p)
 
 
 def assemble(p: Prepared, enrich: bool = True, keep_helpers: bool = False) -> DataFrame:
     """Attach keys, flags and (with ``enrich``) features to the prepared rows."""
-    s, st, o = p.spec, p.stats, p.spec.out
+    s, o = p.spec, p.spec.out
     # Keys, per-key flags and counts are computed on a narrow projection (position and the
     # two keys), so the wide rows are shuffled once, for the final join on position.
     # Statistics are counted from the materialized rows, not from the joined plan.
     k = p.base.select(s.position, s.order_id, s.customer_id)
-    k = add_surrogate_key(k, s.position, o["row_uid"], s.uid_prefix, s.uid_width, span=p.span)
+    k = add_surrogate_key(k, s.position, o["row_uid"], s.uid_prefix, s.uid_width)
     k = flag_duplicate_keys(k, [s.order_id], o["duplicate_key_flag"], source=p.base,
                             total_rows=p.kept_rows)
     k = attach_customer_stats(k, s.customer_id, s.customer_name, s.order_id,
                               o["identity_flag"], o["order_count"] if enrich else None,
                               source=p.base, total_rows=p.kept_rows)
     k = k.drop(s.order_id, s.customer_id)
-    t = p.base.join(k, s.position)
-    total = present(s.total_sales)
-    # try_cast: an age beyond the range of a long becomes NULL instead of failing the job.
-    age = F.coalesce(F.col(s.age), F.lit(st.median_age).cast("double")).try_cast("long")
-    t = t.withColumns({
-        s.age: age,
-        o["age_missing"]: F.col("_age_missing"),
-        o["city_missing"]: F.col("_city_missing"),
-        o["outlier_flag"]: outside(total, st.lower_fence, st.upper_fence),
-    })
-    cols = list(s.cleaned_columns)
-    if enrich:
-        high = F.lit(False) if st.total_q3 is None else \
-            F.coalesce(total > F.lit(st.total_q3), F.lit(False))
-        t = t.withColumns(calendar_columns(F.col(s.order_date), o))
-        t = t.withColumns({o["age_group"]: band(s.age, s.age_bands), o["high_value"]: high})
-        cols = list(s.enriched_columns)
+    t = with_row_features(p.base.join(k, s.position), p, enrich)
+    cols = s.enriched_columns if enrich else s.cleaned_columns
     helpers = ["_repaired"] if keep_helpers else []
-    return t.select(s.position, *cols, *helpers)
+    return t.select(s.position, *cols, *p.extra, *helpers)
 
 
 def clean_order_rows(raw: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
-    """Cleaned table: position plus the 18 cleaned columns, one row per kept row."""
+    """Cleaned table: position, the 18 cleaned columns and any extra ones, one row per kept row."""
     return assemble(prepare(raw, spec), enrich=False)
 
 
 def enrich_order_rows(raw: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
-    """Analysis-ready table: position plus the 27 cleaned and derived columns."""
+    """Analysis-ready table: position, the 27 cleaned and derived columns and any extra ones."""
     return assemble(prepare(raw, spec), enrich=True)
 
 

@@ -277,7 +277,7 @@ def compare_quality_profiles(spark: SparkSession, folder: str) -> DataFrame:
     # The profile reads the analysis table several times: compute it once.
     enriched = materialize(pipeline.enrich_order_rows(raw), "enriched-rows")
     cleaned = P.profile(enriched, S, data_cols=S.enriched_columns,
-                        unique_cols=(S.out["row_uid"],))
+                        duplicate_rows=0)
     return P.compare_profiles(P.profile(raw, S), cleaned)
 
 

@@ -37,7 +37,6 @@ HEADER_COLUMNS = {
 }
 DATE_HEADER = "Order_Date"
 # File offset tables up to this many files are broadcast; larger ones are shuffle-joined.
-MAX_BROADCAST_FILES = 1_000_000
 ROW_COLUMNS = [c for c, _ in HEADER_COLUMNS.values()]
 DECODED_SCHEMA = (
     "path string, status string, src_row long, "
@@ -170,8 +169,6 @@ def with_source_order(rows: DataFrame) -> DataFrame:
     # One row per file: the window runs over the file list, not over the rows.
     offsets = sizes.select("path", (F.sum("_n").over(Window.orderBy("path")) - F.col("_n"))
                            .alias("_offset"))
-    if sizes.count() <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return rows.join(offsets, "path") \
         .withColumn("row_pos", F.col("_offset") + F.col("src_row") - 1).drop("_offset")
 

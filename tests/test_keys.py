@@ -35,7 +35,7 @@ def test_salting_spreads_hot_keys_and_keeps_results(spark):
     df = skewed(spark)
     stats = df.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
     salted = keys.attach_key_stats(df, stats, ["order_id"], "_rows", null_safe=True,
-                                   hot_share=0.01, rows_per_salt=100, max_salts=16)
+                                   tasks=200)
     assert salted.count() == df.count()
     w = Window.partitionBy("order_id")
     want = df.withColumn("_rows", F.count(F.lit(1)).over(w))
@@ -77,18 +77,35 @@ def test_drop_exact_duplicates_keeps_least_position(spark):
     assert got == [1, 2, 4]
 
 
-def test_pipeline_same_with_salted_hot_keys(spark, data_dir, monkeypatch):
-    """Forcing the salted join path (tiny salts) leaves the analysis table unchanged."""
-    import os
+def test_rows_without_a_key_spread_over_tasks(spark):
+    """A quarter of the rows has no customer; the shuffle join deals them to many tasks."""
     from tablecare.operators import keys
+    df = spark.range(8000).select(
+        F.col("id").alias("row_pos"),
+        F.when(F.col("id") % 4 > 0, F.concat(F.lit("C"), F.col("id") % 500)).alias("customer_id"))
+    stats = df.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("_rows"))
+    names = ["spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"]
+    old = [spark.conf.get(n) for n in names]
+    try:
+        spark.conf.set(names[0], "false")
+        spark.conf.set(names[1], "-1")
+        joined = keys.attach_key_stats(df, stats, ["customer_id"], "_rows")
+        per_task = [r["count"] for r in joined.where("customer_id IS NULL")
+                    .groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for n, v in zip(names, old):
+            spark.conf.set(n, v)
+    assert sum(per_task) == 2000 and len(per_task) == 8 and max(per_task) < 400
+
+
+def test_extra_columns_are_carried_and_tell_rows_apart(spark, data_dir):
+    """Two made-up columns beside the known ones: rows that differ there are no copies."""
+    import os
     from tablecare.plans import pipeline
     from tablecare.sources.tables import order_rows
     raw = order_rows(spark, os.path.join(data_dir, "sf0.001"))
-    plain = pipeline.enrich_order_rows(raw)
-    monkeypatch.setattr(keys, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(keys, "MAX_SALTS", 7)
-    monkeypatch.setattr(keys, "HOT_SHARE", 0.005)
-    salted = pipeline.enrich_order_rows(raw)
-    assert "Generate" in salted._jdf.queryExecution().executedPlan().toString()
-    assert salted.count() == plain.count()
-    assert salted.exceptAll(plain).count() == 0
+    twice = raw.withColumn("discount", F.lit(0.1)).unionByName(
+        raw.withColumns({"discount": F.lit(0.2), "row_pos": F.col("row_pos") + 1_000_000}))
+    got = pipeline.enrich_order_rows(twice)
+    assert got.columns[-1] == "discount"
+    assert got.count() == 2 * pipeline.enrich_order_rows(raw).count()
