@@ -79,18 +79,31 @@ def daily_revenue(stream: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
 
 def daily_revenue_watermarked(stream: DataFrame, lateness_days: int = 30,
                               spec: SalesSpec = SALES) -> DataFrame:
-    """As :func:`daily_revenue`, but rows whose order date is more than ``lateness_days``
-    behind the latest order date already seen are dropped, and old dates leave the state."""
+    """As :func:`daily_revenue`, per load day, without the rows that were loaded more than
+    ``lateness_days`` after their order date.
+
+    The watermark follows the load time, so a mistyped future order date drops no other row,
+    and load days ``lateness_days`` behind leave the state. :func:`sum_load_days` adds the
+    load days up.
+    """
     s = spec
     d = parse_date(s.order_date, s.date_format)
     t = repaired_total(s.quantity, s.unit_price, s.total_sales, s.money_scale,
                        s.mismatch_tolerance)
-    events = (stream.select(d.cast("timestamp").alias("_event"), present(t).alias("_t"))
-              .where(F.col("_event").isNotNull())
-              .withWatermark("_event", f"{lateness_days} days"))
-    return (events.groupBy("_event")
+    rows = (stream.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("loaded_at", f"{lateness_days} days")
+            .select("loaded_at", d.alias(s.order_date), present(t).alias("_t"))
+            .where(F.datediff("loaded_at", s.order_date) <= lateness_days))
+    return (rows.groupBy(F.window("loaded_at", "1 day"), s.order_date)
             .agg(F.count(F.lit(1)).alias("order_rows"), F.sum("_t").alias("revenue"))
-            .select(F.to_date("_event").alias(s.order_date), "order_rows", "revenue"))
+            .select(F.col("window.start").alias("load_day"), s.order_date, "order_rows", "revenue"))
+
+
+def sum_load_days(rows: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
+    """Rows and revenue per order date over all load days."""
+    return rows.groupBy(spec.order_date).agg(
+        F.sum("order_rows").alias("order_rows"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
 
 
 def quality_by_load_day(stream: DataFrame, late_days: int = 30,
@@ -176,9 +189,8 @@ def stream_daily_revenue_watermarked(spark: SparkSession, folder: str,
                                      lateness_days: int = 30) -> DataFrame:
     out = _run_to_end(spark, "daily-revenue-watermarked",
                       lambda st: daily_revenue_watermarked(st, lateness_days),
-                      [S.order_date], table_path(folder, ORDER_ROWS))
-    return out.select(S.order_date, "order_rows",
-                      F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+                      ["load_day", S.order_date], table_path(folder, ORDER_ROWS))
+    return sum_load_days(out)
 
 
 def stream_quality_by_load_day(spark: SparkSession, folder: str) -> DataFrame:

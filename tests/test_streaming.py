@@ -74,10 +74,12 @@ def test_watermark_drops_rows_older_than_the_bound(spark, tmp_path):
     run = lambda: S.run_update_stream(
         S.daily_revenue_watermarked(S.order_stream(spark, src + "/*", schema=schema), 30),
         sink, ckpt).awaitTermination()
-    write(spark, src, "a", rows(0, 3, "2025-03-01", t))
+    write(spark, src, "a", rows(0, 3, "2025-03-01", t) + rows(5, 1, "2052-03-01", t))
     run()
     write(spark, src, "b", rows(10, 2, "2025-01-01", t) + rows(20, 2, "2025-02-20", t))
     run()
     got = {r["order_date"].isoformat(): r["order_rows"]
-           for r in S.latest_per_key(spark, sink, ["order_date"]).collect()}
-    assert got == {"2025-03-01": 3, "2025-02-20": 2}
+           for r in S.sum_load_days(S.latest_per_key(spark, sink, ["load_day", "order_date"]))
+           .collect()}
+    # A row dated far in the future makes no later row late.
+    assert got == {"2025-03-01": 3, "2052-03-01": 1, "2025-02-20": 2}
