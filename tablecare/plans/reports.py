@@ -1,8 +1,9 @@
 """Business reports over the analysis-ready order table.
 
-Every report starts from the enriched table (copies removed, totals repaired, flags and
-features attached) and is a grouped aggregate over it: partial aggregation runs before the
-shuffle, so a hot group such as the walk-in customer costs no more than any other. The
+Every report is a grouped aggregate over the kept, cleaned rows: partial aggregation runs
+before the shuffle, so a hot group such as the walk-in customer costs no more than any other.
+Each starts from the least it needs: cleaned rows with their dates, rows with the flags that
+follow from table statistics, or (only where per-key flags count) the whole enriched table. The
 ``*_SQL`` constants state each report in DuckDB SQL for the tests.
 """
 
@@ -11,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecare.functions.dates import calendar_columns
 from tablecare.functions.numeric import present
 from tablecare.plans import pipeline
 from tablecare.plans import sql_text as Q
+from tablecare.session import materialize
 from tablecare.sources.tables import order_rows
 from tablecare.spec import SALES
 
@@ -25,13 +28,24 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.enrich_order_rows(order_rows(spark, folder))
 
 
+def dated(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept, cleaned rows with their calendar columns; no statistics, keys or flags."""
+    rows = pipeline.cleaned_rows(order_rows(spark, folder))
+    return rows.withColumns(calendar_columns(F.col(S.order_date), O))
+
+
+def featured(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept rows with all features but keys and per-key flags."""
+    return pipeline.featured_rows(order_rows(spark, folder))
+
+
 def revenue(col: str = S.total_sales):
     """Sum of present totals; 0 when there are none."""
     return F.coalesce(F.sum(present(col)), F.lit(0.0))
 
 
 def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue_by_city_of(enriched(spark, folder))
+    return revenue_by_city_of(dated(spark, folder))
 
 
 def revenue_by_city_of(df: DataFrame) -> DataFrame:
@@ -48,7 +62,7 @@ SELECT city, count(*) AS order_rows, coalesce(sum(total_sales), 0) AS revenue,
 
 
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_revenue_by_category_of(enriched(spark, folder))
+    return monthly_revenue_by_category_of(dated(spark, folder))
 
 
 def monthly_revenue_by_category_of(df: DataFrame) -> DataFrame:
@@ -67,7 +81,7 @@ FROM enriched WHERE order_date IS NOT NULL GROUP BY order_year, order_month, cat
 
 
 def quarterly_revenue_review(spark: SparkSession, folder: str) -> DataFrame:
-    return quarterly_revenue_review_of(enriched(spark, folder))
+    return quarterly_revenue_review_of(featured(spark, folder))
 
 
 def quarterly_revenue_review_of(df: DataFrame) -> DataFrame:
@@ -89,7 +103,7 @@ FROM enriched WHERE order_date IS NOT NULL GROUP BY order_year, order_quarter"""
 
 
 def weekday_weekend_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return weekday_weekend_demand_of(enriched(spark, folder))
+    return weekday_weekend_demand_of(dated(spark, folder))
 
 
 def weekday_weekend_demand_of(df: DataFrame) -> DataFrame:
@@ -110,7 +124,7 @@ FROM enriched WHERE order_date IS NOT NULL GROUP BY order_weekday, is_weekend"""
 
 
 def age_gender_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return age_gender_segments_of(enriched(spark, folder))
+    return age_gender_segments_of(featured(spark, folder))
 
 
 def age_gender_segments_of(df: DataFrame) -> DataFrame:
@@ -128,7 +142,7 @@ FROM enriched GROUP BY age_group, gender"""
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_summary_of(enriched(spark, folder))
+    return customer_summary_of(dated(spark, folder))
 
 
 def customer_summary_of(df: DataFrame) -> DataFrame:
@@ -140,7 +154,8 @@ def customer_summary_of(df: DataFrame) -> DataFrame:
         revenue().alias("revenue"),
         F.min(S.order_date).alias("first_order"), F.max(S.order_date).alias("last_order"),
         (F.count(S.order_id) > 1).alias("is_repeat"),
-        F.bool_or(O["identity_flag"]).alias("identity_conflict"))
+        F.coalesce(F.min(S.customer_name) != F.max(S.customer_name), F.lit(False))
+        .alias("identity_conflict"))
 
 
 CUSTOMER_SUMMARY_SQL = Q.ENRICHED_CTE + """
@@ -152,7 +167,7 @@ FROM enriched WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
 def high_value_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return high_value_share_by_category_of(enriched(spark, folder))
+    return high_value_share_by_category_of(featured(spark, folder))
 
 
 def high_value_share_by_category_of(df: DataFrame) -> DataFrame:
@@ -185,7 +200,7 @@ def _top(df: DataFrame, order, n: int) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return top_customers_by_revenue_of(enriched(spark, folder), n=n)
+    return top_customers_by_revenue_of(dated(spark, folder), n=n)
 
 
 def top_customers_by_revenue_of(df: DataFrame, n: int = 10) -> DataFrame:
@@ -206,7 +221,7 @@ ORDER BY revenue DESC, customer_id LIMIT 10"""
 
 
 def top_products_by_units(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return top_products_by_units_of(enriched(spark, folder), n=n)
+    return top_products_by_units_of(dated(spark, folder), n=n)
 
 
 def top_products_by_units_of(df: DataFrame, n: int = 10) -> DataFrame:
@@ -228,16 +243,21 @@ ORDER BY units DESC, product LIMIT 10"""
 
 
 def year_over_year_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return year_over_year_revenue_of(enriched(spark, folder))
+    return year_over_year_revenue_of(dated(spark, folder))
 
 
 def year_over_year_revenue_of(df: DataFrame) -> DataFrame:
     """The report over an analysis-ready table (for example a published one)."""
     df = df.where(F.col(S.order_date).isNotNull())
     per = df.groupBy(O["year"]).agg(revenue().alias("revenue"))
-    prev = per.select((F.col(O["year"]) + 1).alias(O["year"]),
-                      F.col("revenue").alias("prev_revenue"))
-    j = per.join(prev, O["year"], "left")
+    # Each year's revenue is sent to its own year and to the next one.
+    year, rev, none = F.col(O["year"]), F.col("revenue"), F.lit(None).cast("double")
+    sent = per.select(F.inline(F.array(
+        F.struct(year.alias(O["year"]), rev.alias("revenue"), none.alias("prev_revenue")),
+        F.struct((year + 1).alias(O["year"]), none.alias("revenue"), rev.alias("prev_revenue")))))
+    j = sent.groupBy(O["year"]).agg(F.max("revenue").alias("revenue"),
+                                    F.max("prev_revenue").alias("prev_revenue")) \
+        .where(F.col("revenue").isNotNull())
     growth = F.when(F.col("prev_revenue") != 0, F.col("revenue") / F.col("prev_revenue") - 1)
     return j.select(O["year"], "revenue", "prev_revenue", growth.alias("growth"))
 
@@ -284,7 +304,10 @@ def review_sample_flagged_rows(spark: SparkSession, folder: str, n: int = 100) -
     Each flag's sample is a distributed top-k over the flagged rows, so no task gathers a
     flag's whole set of rows.
     """
-    df = pipeline.clean_order_rows(order_rows(spark, folder))
+    df = pipeline.clean_order_rows(order_rows(spark, folder)) \
+        .select(S.position, O["row_uid"], *S.flags)
+    # Stored once, so the joins behind the flags are not planned again for every flag.
+    df = materialize(df.where(F.greatest(*[F.col(f) for f in S.flags])), "flagged-rows")
     parts = [df.where(F.col(f)).orderBy(S.position).limit(n)
              .select(F.lit(f).alias("flag"), S.position, O["row_uid"]) for f in S.flags]
     out = parts[0]
@@ -294,7 +317,7 @@ def review_sample_flagged_rows(spark: SparkSession, folder: str, n: int = 100) -
 
 
 def daily_revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_revenue_by_city_of(enriched(spark, folder))
+    return daily_revenue_by_city_of(dated(spark, folder))
 
 
 def daily_revenue_by_city_of(df: DataFrame) -> DataFrame:
@@ -306,3 +329,73 @@ def daily_revenue_by_city_of(df: DataFrame) -> DataFrame:
 DAILY_REVENUE_BY_CITY_SQL = Q.ENRICHED_CTE + """
 SELECT order_date, city, count(*) AS order_rows, coalesce(sum(total_sales), 0) AS revenue
 FROM enriched WHERE order_date IS NOT NULL GROUP BY order_date, city"""
+
+
+def repeat_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return repeat_purchase_cohorts_of(dated(spark, folder))
+
+
+def repeat_purchase_cohorts_of(df: DataFrame) -> DataFrame:
+    """Customers that return, and their revenue, per month after their first order's month.
+
+    Rows are first reduced to one per customer and month, so the window that finds a
+    customer's first month holds at most one row for each month.
+    """
+    df = df.where(F.col(S.customer_id).isNotNull() & F.col(S.order_date).isNotNull())
+    month = F.trunc(S.order_date, "month")
+    per = df.groupBy(S.customer_id, month.alias("_month")).agg(revenue().alias("_revenue"))
+    first = F.min("_month").over(Window.partitionBy(S.customer_id))
+    per = per.withColumn("cohort_month", first)
+    since = (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
+    out = per.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_revenue").alias("revenue"))
+    # Every customer of a cohort has a row in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))) \
+        .over(Window.partitionBy("cohort_month"))
+    return out.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+REPEAT_PURCHASE_COHORTS_SQL = Q.ENRICHED_CTE + """, r AS (
+  SELECT customer_id, date_trunc('month', order_date) AS m, total_sales,
+    date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS c
+  FROM enriched WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+n AS (SELECT c, count(DISTINCT customer_id) AS size FROM r GROUP BY c)
+SELECT CAST(r.c AS DATE) AS cohort_month, CAST(datediff('month', r.c, m) AS INTEGER) AS months_since,
+  any_value(size) AS cohort_size, count(DISTINCT customer_id) AS customers,
+  count(DISTINCT customer_id) / any_value(size) AS retention, coalesce(sum(total_sales), 0) AS revenue
+FROM r JOIN n ON n.c = r.c GROUP BY r.c, m"""
+
+
+def seasonal_demand_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return seasonal_demand_by_category_of(dated(spark, folder))
+
+
+def seasonal_demand_by_category_of(df: DataFrame) -> DataFrame:
+    """Per category and calendar month: the month's units against an average month of the same
+    year, as the mean over all years in which the category sold anything (1: average)."""
+    df = df.where(F.col(S.order_date).isNotNull() & F.col(S.category).isNotNull()
+                  & F.col(S.quantity).isNotNull())
+    units = [F.sum(F.when(F.col(O["month"]) == m, F.col(S.quantity)).otherwise(0)).alias(f"_m{m}")
+             for m in range(1, 13)]
+    years = df.groupBy(S.category, O["year"]).agg(F.sum(S.quantity).alias("_units"), *units) \
+        .where(F.col("_units") > 0)
+    per = years.groupBy(S.category).agg(
+        F.count(F.lit(1)).alias("years"),
+        F.array(*[F.struct(F.lit(m).alias(O["month"]),
+                           F.avg(F.col(f"_m{m}") * 12 / F.col("_units")).alias("seasonal_index"))
+                  for m in range(1, 13)]).alias("_months"))
+    return per.select(S.category, "years", F.inline("_months")) \
+        .select(S.category, O["month"], "seasonal_index", "years")
+
+
+SEASONAL_DEMAND_BY_CATEGORY_SQL = Q.ENRICHED_CTE + """, e AS (
+  SELECT * FROM enriched WHERE order_date IS NOT NULL AND category IS NOT NULL AND quantity IS NOT NULL),
+y AS (SELECT category, order_year, sum(quantity) AS u FROM e GROUP BY ALL HAVING sum(quantity) > 0),
+m AS (SELECT category, order_year, order_month, sum(quantity) AS u FROM e GROUP BY ALL)
+SELECT y.category, CAST(k AS INTEGER) AS order_month, avg(coalesce(m.u, 0) * 12 / y.u) AS seasonal_index,
+  count(*) AS years
+FROM y CROSS JOIN range(1, 13) AS g(k)
+LEFT JOIN m ON m.category = y.category AND m.order_year = y.order_year AND m.order_month = k
+GROUP BY y.category, k"""
