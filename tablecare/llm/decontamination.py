@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units of measure turn into typed placeholders and
 punctuation around words is dropped. Windows of template words that a document shares with a
 benchmark item are joined by hash; windows on one alignment must then fill the placeholders
-consistently: equal values of the item stand for equal values of the document.
+consistently: equal values of the item stand for equal values of the document. A word put in or
+left out moves all that follows to another alignment, so nearby alignments count together.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ def _windows(size: int, literals: int, wanted: tasks.Members | None = None):
                 continue
             slots = [[int(words[j].view(np.int64)) for j in range(i, i + size) if kinds[j]] for i in at.tolist()]
             yield pd.DataFrame({"window": runs[at], "id": ids[lo:hi][doc[at]],
-                                "at": at - (ends - counts)[doc[at]], "slots": slots})
+                                "at": at - (ends - counts)[doc[at]], "slots": slots,
+                                "length": counts[doc[at]]})
     return work
 
 
@@ -88,16 +90,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                       size: int = WINDOW_WORDS, literals: int = LEAST_LITERALS,
                       share: float = LEAST_SHARE) -> DataFrame:
-    """Benchmark items found in documents: doc_id, item_id, matched (windows of the item found on
-    the best alignment), windows (of the item), consistent (each placeholder value of the item
+    """Benchmark items found in documents: doc_id, item_id, matched (windows of the item found in
+    the best place), windows (of the item), consistent (each placeholder value of the item
     stands for one value of the document) and leaked.
 
-    An item has leaked when at least ``share`` of its windows are found consistently. A window
+    An item has leaked when at least ``share`` of its windows are found consistently, on alignments
+    that differ by less than the item's length. A window
     needs ``literals`` words that are no placeholders. Items or documents with fewer than ``size``
     words, missing texts and rows without an id match nothing; rows that repeat an id are
     taken as parts of one text. Other columns are ignored; empty tables give no rows.
     """
-    schema = "window bigint, id bigint, at bigint, slots array<bigint>"
+    schema = "window bigint, id bigint, at bigint, slots array<bigint>, length bigint"
     items = (benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
              .where("id is not null"))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -105,14 +108,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     wanted = tasks.members(known.select("window"), known.count())
     found = tasks.map_batches(docs, _windows(size, literals, wanted), schema)
     sizes = known.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("windows"))
-    joined = (found.join(known.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"),
-                                      F.col("slots").alias("item_slots")), "window")
-              .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.countDistinct("item_at").alias("matched"),
-                   F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
+    aligned = (found.drop("length")
+               .join(known.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"),
+                                  F.col("slots").alias("item_slots"), "length"), "window")
+               .groupBy(F.col("id").alias("doc_id"), "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift"))
+               .agg(F.collect_set("item_at").alias("places"),
+                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
     one = F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs")
     back = F.size(F.array_distinct(F.col("pairs.slots"))) == F.size("pairs")
-    best = (joined.withColumn("consistent", one & back)
+    windows = aligned.select("doc_id", "item_id", "length", "shift", (one & back).alias("consistent"),
+                             F.explode("places").alias("place"))
+    # Regions overlap by half, so alignments less than an item's length apart share one.
+    region = F.floor(F.col("shift") / F.col("length"))
+    best = (windows.withColumn("region", F.explode(F.array(region, region + 1)))
+            .groupBy("doc_id", "item_id", "region", "consistent").agg(F.countDistinct("place").alias("matched"))
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("consistent", "matched")).alias("best")))
     return (best.join(sizes, "item_id")

@@ -224,6 +224,24 @@ def test_benchmark_leaks(spark):
     assert sorted(rows(decontamination.without_benchmark_leaks(docs, benchmark))) == [3, 4]
 
 
+def leaks(spark, item: str, copies: dict[int, str]) -> set[int]:
+    """The ids of copies, each put between other words, in which the item is found."""
+    data = [(i, f"{prose(i, 40)}\n{copy}\n{prose(i + 50, 40)}") for i, copy in copies.items()]
+    found = decontamination.benchmark_matches(spark.createDataFrame(data, "doc_id long, text string"),
+                                              spark.createDataFrame([(7, item)], "item_id long, text string"))
+    return {r["doc_id"] for r in found.where("leaked").collect()}
+
+
+def test_benchmark_leaks_with_words_put_in_or_left_out(spark):
+    words = [f"{w}{i}x" for i, w in enumerate(prose(20, 30).replace(".", "").split())]
+    longer, shorter = words[:15] + ["extra"] + words[15:], words[:14] + words[15:]
+    few = words[:12]
+    copies = {1: longer, 2: shorter, 3: few}
+    assert leaks(spark, " ".join(words), {i: " ".join(c) for i, c in copies.items()}) == {1, 2}
+    named = words[:15] + ["Anna"] + words[15:]
+    assert leaks(spark, " ".join(named), {1: " ".join(named).replace("Anna", "Mary Ann")}) == {1}
+
+
 def test_quality_selection(spark):
     good = [(i, prose(i, 80)) for i in range(300)]
     bad = [(i, " ".join(w.upper() + "!!" for w in prose(i, 80).split())) for i in range(300, 400)]
