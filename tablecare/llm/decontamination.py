@@ -2,13 +2,15 @@
 
 Texts become templates: numbers, names and units of measure turn into typed placeholders and
 punctuation around words is dropped. Windows of template words that a document shares with a
-benchmark item are joined by hash; windows on one alignment must then fill the placeholders
-consistently: equal values of the item stand for equal values of the document. A word put in or
+benchmark item are joined by hash; windows count when they fill the placeholders like most others
+on their alignment: equal values of the item stand for equal values of the document. A word put in or
 left out moves all that follows to another alignment, so nearby alignments count together.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -86,13 +88,26 @@ def _windows(size: int, literals: int, wanted: tasks.Members | None = None):
     return work
 
 
+def _agreement(batch: pd.DataFrame):
+    """For every window of an alignment, whether each item value in it stands for the document
+    value that it stands for in most windows."""
+    out = []
+    for row in batch.itertuples(index=False):
+        pairs = [set(zip(m["item_slots"], m["slots"])) for m in row.matches]
+        votes = Counter(pair for own in pairs for pair in own)
+        usual = dict(sorted(votes, key=lambda pair: (votes[pair], pair)))
+        out += [(row.doc_id, row.item_id, row.length, row.shift, m["item_at"],
+                 all(usual[value] == other for value, other in own)) for m, own in zip(row.matches, pairs)]
+    yield pd.DataFrame(out, columns=["doc_id", "item_id", "length", "shift", "place", "consistent"])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                       size: int = WINDOW_WORDS, literals: int = LEAST_LITERALS,
                       share: float = LEAST_SHARE) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, matched (windows of the item found in
-    the best place), windows (of the item), consistent (each placeholder value of the item
-    stands for one value of the document) and leaked.
+    the best place), windows (of the item), consistent (whether they are windows in which
+    each placeholder value of the item stands for its usual value of the document) and leaked.
 
     An item has leaked when at least ``share`` of its windows are found consistently, on alignments
     that differ by less than the item's length. A window
@@ -112,12 +127,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                .join(known.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"),
                                   F.col("slots").alias("item_slots"), "length"), "window")
                .groupBy(F.col("id").alias("doc_id"), "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift"))
-               .agg(F.collect_set("item_at").alias("places"),
-                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")))
-    one = F.size(F.array_distinct(F.col("pairs.item_slots"))) == F.size("pairs")
-    back = F.size(F.array_distinct(F.col("pairs.slots"))) == F.size("pairs")
-    windows = aligned.select("doc_id", "item_id", "length", "shift", (one & back).alias("consistent"),
-                             F.explode("places").alias("place"))
+               .agg(F.collect_list(F.struct("item_at", "item_slots", "slots")).alias("matches")))
+    windows = tasks.map_batches(aligned, _agreement, "doc_id bigint, item_id bigint, length bigint, shift bigint, "
+                                                     "place bigint, consistent boolean")
     # Regions overlap by half, so alignments less than an item's length apart share one.
     region = F.floor(F.col("shift") / F.col("length"))
     best = (windows.withColumn("region", F.explode(F.array(region, region + 1)))

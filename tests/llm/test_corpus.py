@@ -242,6 +242,13 @@ def test_benchmark_leaks_with_words_put_in_or_left_out(spark):
     assert leaks(spark, " ".join(named), {1: " ".join(named).replace("Anna", "Mary Ann")}) == {1}
 
 
+def test_benchmark_leaks_with_one_deviating_value(spark):
+    head, tail = prose(21, 14).replace(".", ""), prose(22, 14).replace(".", "")
+    item = f"{head} 3 lots and 5 more {tail} then 3 again"
+    copies = {1: item.replace("then 3", "then 8"), 2: item.replace("3", "4").replace("5", "4"), 3: item.replace("3", "6")}
+    assert leaks(spark, item, copies) == {1, 2, 3}
+
+
 def test_quality_selection(spark):
     good = [(i, prose(i, 80)) for i in range(300)]
     bad = [(i, " ".join(w.upper() + "!!" for w in prose(i, 80).split())) for i in range(300, 400)]
