@@ -31,9 +31,12 @@ def digest(text: Column) -> Column:
 
 
 def known_licences(spark, known: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    """Digests (digest, licence, kind) of known licence texts (identifier, kind, text)."""
-    rows = spark.createDataFrame(known or licence_texts.KNOWN, "licence string, kind string, text string")
-    return rows.select(digest(F.col("text")).alias("digest"), "licence", "kind").distinct()
+    """Digests (digest, licence, kind) of known licence texts (identifier, kind, text), with
+    their own copyright lines and without."""
+    rows = spark.createDataFrame(known or licence_texts.known(), "licence string, kind string, text string")
+    forms = F.array("text", F.regexp_replace("text", COPYRIGHT_LINE, ""))
+    return (rows.select("licence", "kind", F.explode(forms).alias("text"))
+            .select(digest(F.col("text")).alias("digest"), "licence", "kind").distinct())
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -1,4 +1,16 @@
-"""Public licence texts and notices, by SPDX identifier. Digests are made from these."""
+"""Public licence texts and notices, by SPDX identifier. Digests are made from these.
+
+The folder ``licences`` holds full texts, one file for each identifier. Covered in full are
+Apache-2.0, Artistic-1.0-Perl, BSD-2-Clause, BSD-3-Clause, BSL-1.0, CC-BY-SA-4.0, CC0-1.0,
+EPL-1.0, GFDL 1.2 and 1.3, GPL 1 to 3, ISC, LGPL 2 to 3, MIT, MPL 1.1 and 2.0, OFL-1.1,
+Unlicense and Zlib; a licence whose text names its owner is known in its usual wordings only.
+GNU texts are the same for "only" and "or later" and are reported as "only".
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -21,13 +33,28 @@ DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN AC
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+# What may stand above a text.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License",
+                     'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License", "BSD License"),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+    "Zlib": ("zlib License", "The zlib License", "The zlib/libpng License"),
+}
+# Instructions for authors, which copies often leave out.
+APPENDIX = re.compile(r"(?:(?<=END OF TERMS AND CONDITIONS)|\n[^\n]*(?=Exhibit A - Source Code Form License Notice)"
+                      r"|\n(?=For more information, please refer to)).*", re.DOTALL)
+# Wordings in use besides that of the file, as (pattern, other wording).
+WORDINGS = [(r"51 Franklin Street, Fifth Floor,\s+Boston,\s+MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),
+            (r"name of the copyright holder nor", "name of the author nor"),
+            (r"name of the copyright holder nor", "name of the copyright owner nor"),
+            (r"(?m)^[123]\. (?=Redistributions|Neither)", "* ")]
+
 # (identifier, kind, text)
-KNOWN = [
-    ("MIT", "text", MIT),
-    ("MIT", "text", "MIT License " + MIT),
-    ("MIT", "text", "The MIT License (MIT) " + MIT),
-    ("ISC", "text", ISC),
-    ("ISC", "text", "ISC License " + ISC),
+NOTICES = [
     ("MIT", "notice", "Released under the MIT License."),
     ("MIT", "notice", "Licensed under the MIT License."),
     ("MIT", "notice", "This project is licensed under the MIT License."),
@@ -45,3 +72,23 @@ KNOWN = [
     ("CC-BY-NC-4.0", "notice", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "notice", "Licensed under CC0 1.0."),
 ]
+
+
+def wordings(identifier: str, text: str) -> set[str]:
+    """A full text as it is in use: with other wordings, without its appendix, under a title."""
+    out = {text}
+    for pattern, other in WORDINGS:
+        out |= {re.sub(pattern, other, t) for t in out}
+    out |= {APPENDIX.sub("", t) for t in out}
+    if identifier in TITLES:
+        out |= {"All rights reserved.\n" + t for t in out}
+        out |= {f"{title}\n{t}" for title in TITLES[identifier] for t in out}
+    return out
+
+
+def known() -> list[tuple[str, str, str]]:
+    """All known licence texts and notices as (identifier, kind, text)."""
+    full = {"MIT": MIT, "ISC": ISC}
+    for file in resources.files(__package__).joinpath("licences").iterdir():
+        full[file.name.removesuffix(".txt")] = file.read_text("utf-8")
+    return NOTICES + [(name, "text", t) for name in sorted(full) for t in sorted(wordings(name, full[name]))]

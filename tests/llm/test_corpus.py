@@ -183,6 +183,23 @@ def test_licences(spark):
         (1, "MIT", "document"), (4, "MIT", "line")]
 
 
+def test_full_licence_texts(spark):
+    folder = os.path.join(os.path.dirname(licence_digests.__file__), "licences")
+    full = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            full[name.removesuffix(".txt")] = file.read()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0",
+            "Unlicense"} <= set(full)
+    names = sorted(full)
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2020, Some Author\nAll rights reserved.\n\n" + full["BSD-3-Clause"]
+    short = full["Apache-2.0"].split("APPENDIX")[0]
+    data = [*enumerate(full[n] for n in names), (100, bsd), (101, short), (102, " ".join(full["GPL-3.0-only"].split()))]
+    found = licence_digests.find_licences(spark.createDataFrame(data, "doc_id long, text string"))
+    assert {r["doc_id"]: r["licence"] for r in found.where("scope = 'document'").collect()} == {
+        **dict(enumerate(names)), 100: "BSD-3-Clause", 101: "Apache-2.0", 102: "GPL-3.0-only"}
+
+
 def test_language_model(docs):
     found = rows(maxent_lm.score_documents(docs, updates=5, group_bytes=3000))
     words = {i: (t or "").replace("\t", " ").replace("\n", " ").lower().split(" ") for i, t in texts().items()}
