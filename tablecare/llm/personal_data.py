@@ -29,10 +29,13 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TRIGGER = re.compile(r"[0-9]{3,}|@|[(\[](?:at|dot)[)\]]| dot ")
+# Longer numbers, short groups of digits in a row, and at-signs and dots in all their forms.
+TRIGGER = re.compile(r"[0-9]{3,}|[0-9]{1,2}(?:[ ./-][0-9]{1,2}){3}|@|[(\[](?:at|dot|\.)[)\]]| dot "
+                     r"| at [A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[a-z]{2}")
 WORD = re.compile(r"\S+")
 DIGITS = re.compile(r"[0-9]+")
 SPELLED = re.compile(r"\S+(?:@| at |[ ]?[(\[]at[)\]][ ]?)\S+(?:(?:\.| dot |[ ]?[(\[]dot[)\]][ ]?)\S+)+")
+OCTETS = re.compile(r"[0-9]{1,3}(?:[^0-9A-Za-z]*\.[^0-9A-Za-z]*[0-9]{1,3}){3}")
 REACH = 48
 
 
@@ -89,7 +92,7 @@ def regions(text: str, taken: list[tuple[int, int]]) -> list[list[tuple[int, int
             else:
                 run.append(word)
         out.append(run)
-    return [r for r in out if any(TRIGGER.search(text, a - (a > 0), b + 1) for a, b in r)]
+    return [r for r in out if r and TRIGGER.search(text, max(0, r[0][0] - 1), r[-1][1] + 1)]
 
 
 def features(text: str, words: list[tuple[int, int]], i: int, j: int) -> list[int] | None:
@@ -100,13 +103,14 @@ def features(text: str, words: list[tuple[int, int]], i: int, j: int) -> list[in
     runs = DIGITS.findall(span)
     count = sum(map(len, runs))
     spelled = SPELLED.fullmatch(span) is not None
-    if not spelled and (count < 7 or re.search("[A-Za-z]", span)):
+    if not spelled and (re.search("[A-Za-z]", span) or count < 7 and not OCTETS.fullmatch(span.strip("()[]"))):
         return None
     before = text[words[i - 1][0]:words[i - 1][1]].lower()[-12:] if i else ""
     marks = "".join(sorted(set(re.sub("[A-Za-z0-9]", "", span))))
     names = ["any", f"spelled {spelled}", f"marks {marks}", f"digits {min(count, 20)}", f"words {j - i + 1}",
              "runs " + " ".join(str(len(r)) for r in runs[:6]), f"before {before}",
              f"octets {len(runs) == 4 and all(len(r) < 4 and int(r) < 256 for r in runs)}",
+             f"name {spelled and span.split()[0].isalpha()} {marks}",
              f"luhn {13 <= count <= 19 and luhn(''.join(runs))}"]
     return [zlib.crc32(n.encode()) % FEATURES for n in names]
 
@@ -179,11 +183,16 @@ def rewritten(kind: str, value: str, turn: int) -> str:
     """Another way to write a value of a kind."""
     if kind == "email":
         name, host = value.split("@")
-        at, dot = ((" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"))[turn % 3]
+        at, dot = ((" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" at ", "."))[turn % 4]
         return name + at + host.replace(".", dot)
+    local = re.sub(r"^\+[0-9]+[ -]?", "", value)
+    if kind == "phone" and turn % 3:
+        return local if turn % 3 == 1 else re.sub("[ ()-]+", ".", value.lstrip("+"))
+    digits = re.sub("[^0-9]", "", local if kind == "phone" else value)
+    if kind == "phone" and len(digits) >= 7:
+        return " ".join(digits[i:i + 2] for i in range(0, len(digits), 2))
     if kind == "phone":
-        return re.sub(r"^\+[0-9]+[ -]?", "", value) if turn % 2 else re.sub("[ ()-]+", ".", value.lstrip("+"))
-    digits = re.sub("[^0-9]", "", value)
+        return value.lstrip("+")
     return value.replace(".", "[.]") if kind == "ip" else ".".join(digits[i:i + 4] for i in range(0, len(digits), 4))
 
 
@@ -200,6 +209,8 @@ def _examples(batch: pd.DataFrame):
                 continue
             value = rewritten(kind, text[a:b], zlib.crc32(text[a:b].encode()))
             out.append((head + value + tail, len(head), len(head) + len(value), kind))
+            if kind == "email":  # "more at example.com" names a site, not a person
+                out.append((f"{head}at {text[a:b].split('@')[1]}{tail}", 0, 0, ""))
         out += [(text[r[0][0]:r[-1][1]], 0, 0, "") for r in regions(text, [p[:2] for p in plain])]
     if out:
         yield pd.DataFrame(out, columns=["text", "lo", "hi", "kind"])

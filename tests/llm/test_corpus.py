@@ -174,6 +174,17 @@ def test_personal_data(spark, docs):
     assert "<PHONE>" in rows(masked)[1]["text"] and rows(masked)[2]["text"] is None
 
 
+def test_personal_data_in_other_forms(spark):
+    # Made-up addresses and numbers.
+    forms = ["ann{0}.lee@mail{0}.example.com", "+33 6 {1} {2} 56 78", "10.{0}.0.5"]
+    many = [(i, f"{prose(i, 12)} {forms[i % 3].format(i, 10 + i % 80, 90 - i % 70)} {prose(i + 500, 12)}") for i in range(240)]
+    weights = personal_data.fit(spark.createDataFrame(many, "doc_id long, text string"))
+    for kind, value in (("email", "john.doe at example.com"), ("phone", "06 12 34 56 78"), ("ip", "10[.]0[.]0[.]5")):
+        text = f"{prose(31, 9)} {value} {prose(32, 9)}"
+        assert [(k, text[a:b]) for k, a, b in personal_data.find(text, weights)[1]] == [(kind, value)]
+    assert personal_data.find(f"{prose(33, 9)} more at example.com {prose(34, 9)}", weights)[1] == []
+
+
 def test_licences(spark):
     mit = licence_digests.licence_texts.MIT
     data = [(1, "Copyright (c) 2020 Some Author\n\n" + mit.upper().replace("LICENSE", "LICENCE")), (2, None), (3, ""),
