@@ -21,6 +21,9 @@ PRIOR_COUNT = 2.0
 # A feature counts only if its count lies this many standard errors from the expected one.
 LEAST_ERRORS = 1.5
 SEED = 17
+# From so many good labels on, every fifth is kept from the model to find the cut: documents
+# that the model was fitted on weigh more than others like them.
+LEAST_TO_HOLD_OUT, FOLDS = 50, 5
 
 
 def buckets_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,18 +120,41 @@ def kth_largest(values: DataFrame, k: int, total: int) -> float:
     return inside.limit(k - above).agg(F.min(name)).first()[0]
 
 
+def count_like_good(scored: DataFrame, known: DataFrame) -> int:
+    """How many documents weigh more than the cut that best separates good from other labelled
+    ones (id, good). Both groups count alike, so it doesn't matter how many of each are labelled."""
+    level = 100 * F.asinh("log_weight")  # some thousand steps whatever the weights
+    rows = (scored.join(known, "id").groupBy(F.round(level).alias("level"))
+            .agg(F.sum(F.col("good").cast("long")).alias("good"), F.count("*").alias("n")).orderBy("level").collect())
+    levels, good, n = (np.array([row[c] for row in rows], float) for c in ("level", "good", "n"))
+    other = n - good
+    if not other.sum():
+        return scored.count()
+    if not good.sum():
+        return 0
+    gain = np.append(0, np.cumsum(other / other.sum() - good / good.sum()))
+    at = int(gain.argmax())
+    edges = np.concatenate([[-np.inf], (levels[1:] + levels[:-1]) / 2, [np.inf]])
+    return scored.where(level >= float(edges[at])).count()
+
+
 def _fit_and_score(docs: DataFrame, labels: DataFrame, keep_share: float | None, seed: int):
     """The feature ratios, all scores (id, log_weight, draw) and the smallest selected draw."""
     known = labels.select(F.col("doc_id").cast("long").alias("id"), "quality", "toxic").dropna()
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    if keep_share is None:
-        keep_share = known.agg(F.avg(good.cast("double"))).first()[0]
-        keep_share = 1.0 if keep_share is None else keep_share
-    ratio = fit(docs, known.where(good).select("id"))
+    known = known.select("id", good.alias("good"))
+    targets, judged = known.where("good"), known
+    if keep_share is None and targets.count() >= LEAST_TO_HOLD_OUT:
+        held_out = F.pmod(F.xxhash64("id"), F.lit(FOLDS)) == 0
+        targets, judged = targets.where(~held_out), known.where(~F.col("good") | held_out)
+    ratio = fit(docs, targets.select("id"))
     scored = tasks.stored(tasks.map_batches(docs, _score(ratio, seed), "id bigint, log_weight double, draw double"),
                           "log-weights")
     total = scored.count()
-    least = kth_largest(scored.select("draw"), max(1, round(keep_share * total)), total) if total else 0.0
+    if not total:
+        return ratio, scored, 0.0
+    k = count_like_good(scored, judged) if keep_share is None else round(keep_share * total)
+    least = kth_largest(scored.select("draw"), max(1, k), total)
     return ratio, scored, least
 
 
@@ -138,7 +164,7 @@ def select_documents(docs: DataFrame, labels: DataFrame, keep_share: float | Non
 
     The target text are documents labelled of good quality and not toxic. The k documents
     with the largest draws are selected, where k is ``keep_share`` of all rows, or by default
-    the share of target documents among the labelled ones. A missing or empty text has a weight
+    the number of documents that weigh more than the cut between good and other labelled ones. A missing or empty text has a weight
     of about one; ties at the last place are all selected; labels with missing values are left
     out. Without any label everything is selected. Other columns are ignored.
     """

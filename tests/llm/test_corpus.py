@@ -290,6 +290,16 @@ def test_quality_selection(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["selected"]}
 
 
+def test_quality_selection_keeps_clean_documents_whatever_is_labelled(spark):
+    data = [(i, prose(i, 80) if i < 360 else " ".join(w.upper() + "!!" for w in prose(i, 80).split())) for i in range(400)]
+    labels = [(i, 1, 0) for i in range(30)] + [(i, 0, 0) for i in range(360, 390)]
+    found = rows(importance_resampling.select_documents(
+        spark.createDataFrame(data, "doc_id long, text string"),
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int")))
+    assert np.mean([found[i]["selected"] for i in range(360)]) > 0.95
+    assert np.mean([found[i]["selected"] for i in range(360, 400)]) < 0.1
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
