@@ -1,6 +1,6 @@
 """Quality selection by importance resampling.
 
-Two generative models over hashed word n-grams are estimated, one of the target text (labelled
+Two generative models over hashed words and word pairs are estimated, one of the target text (labelled
 good) and one of all raw text. A document's weight is the ratio of its probabilities under
 both. Drawing documents without replacement in proportion to their weights equals adding
 Gumbel noise to the log weights and keeping the top k.
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tablecare.llm import hashing, tasks
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 18  # for words, and as many for pairs
 LEVELS = 16
+FEATURES = 2 * BUCKETS + LEVELS
 PRIOR_COUNT = 2.0
 # A feature counts only if its count lies this many standard errors from the expected one.
 LEAST_ERRORS = 1.5
@@ -29,38 +30,41 @@ LEAST_TO_HOLD_OUT, FOLDS = 50, 5
 def buckets_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of texts, and the text that each occurrence belongs to.
 
-    They are the words and runs of marks, and for each text one level that says how many of
+    They are the words and runs of marks, the pairs of neighbours, and for each text one level that says how many of
     its neighbouring pairs are repeats, which tells running text from lists and loops.
     """
     words, counts = hashing.piece_hashes(texts)
     doc = np.repeat(np.arange(len(texts)), counts)
-    pairs = doc[1:].astype(np.uint64) * np.uint64(hashing.BASE) + hashing.run_hashes(words, 2)
-    pairs, own = pairs[doc[1:] == doc[:-1]], doc[1:][doc[1:] == doc[:-1]]
-    distinct = np.bincount(own[np.unique(pairs, return_index=True)[1]], minlength=len(texts))
+    inside = doc[1:] == doc[:-1]
+    pairs, own = hashing.run_hashes(words, 2)[inside], doc[1:][inside]
+    by_text = own.astype(np.uint64) * np.uint64(hashing.BASE) + pairs
+    distinct = np.bincount(own[np.unique(by_text, return_index=True)[1]], minlength=len(texts))
     level = (LEVELS - 1) * (1 - distinct / np.maximum(np.bincount(own, minlength=len(texts)), 1))
     level[counts < 2] = 0
-    return (np.append((words % np.uint64(BUCKETS)).astype(np.int64), BUCKETS + level.astype(np.int64)),
-            np.append(doc, np.arange(len(texts))))
+    return (np.concatenate([(words % np.uint64(BUCKETS)).astype(np.int64),
+                            (pairs % np.uint64(BUCKETS)).astype(np.int64) + BUCKETS,
+                            level.astype(np.int64) + 2 * BUCKETS]),
+            np.concatenate([doc, own, np.arange(len(texts))]))
 
 
 def _count(batches):
     """Number of texts, all and good ones, that hold each feature. A text that repeats a word
     says no more about it than any other."""
-    totals = np.zeros((2, BUCKETS + LEVELS))
+    totals = np.zeros((2, FEATURES))
     for batch in batches:
         texts, good = [hashing.utf8(t) for t in batch["text"]], batch["target"].to_numpy().astype(float)
         for lo, hi in hashing.chunks(texts):
             gram, doc = buckets_of(texts[lo:hi])
-            each = np.unique(doc * (BUCKETS + LEVELS) + gram)
-            doc, gram = np.divmod(each, BUCKETS + LEVELS)
-            totals[0] += np.bincount(gram, minlength=BUCKETS + LEVELS)
-            totals[1] += np.bincount(gram, good[lo:hi][doc], BUCKETS + LEVELS)
+            each = np.unique(doc * FEATURES + gram)
+            doc, gram = np.divmod(each, FEATURES)
+            totals[0] += np.bincount(gram, minlength=FEATURES)
+            totals[1] += np.bincount(gram, good[lo:hi][doc], FEATURES)
     at = np.flatnonzero(totals[0])
     yield pd.DataFrame({"bucket": at, "raw": totals[0, at], "good": totals[1, at]})
 
 
 def fit(docs: DataFrame, targets: DataFrame) -> np.ndarray:
-    """Log ratio of target to raw probability for every n-gram bucket.
+    """Log ratio of target to raw probability for every bucket of words or pairs.
 
     ``docs`` (id, text) gives the raw model, those whose id is in ``targets`` (id) the target
     model. Each ratio is drawn towards one by ``PRIOR_COUNT`` expected occurrences, and is one
@@ -70,11 +74,11 @@ def fit(docs: DataFrame, targets: DataFrame) -> np.ndarray:
     counts = (tasks.map_stream(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")),
                                _count, "bucket int, raw double, good double")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
-    table = np.zeros((2, BUCKETS + LEVELS))
+    table = np.zeros((2, FEATURES))
     for row in counts.toLocalIterator():
         table[:, row["bucket"]] = row["raw"], row["good"]
-    ratio = np.zeros(BUCKETS + LEVELS)
-    for part in (slice(0, BUCKETS), slice(BUCKETS, None)):
+    ratio = np.zeros(FEATURES)
+    for part in (slice(0, BUCKETS), slice(BUCKETS, 2 * BUCKETS), slice(2 * BUCKETS, None)):
         raw, good = table[:, part]
         expected = raw * (good.sum() / max(raw.sum(), 1))
         log_ratio = np.log((good + PRIOR_COUNT) / (expected + PRIOR_COUNT))

@@ -300,6 +300,21 @@ def test_quality_selection_keeps_clean_documents_whatever_is_labelled(spark):
     assert np.mean([found[i]["selected"] for i in range(360, 400)]) < 0.1
 
 
+def test_quality_selection_knows_word_order(spark):
+    phrases = [" ".join(WORDS[i:i + 4]) for i in range(0, 48, 4)]
+    data = []
+    for i in range(300):
+        draw = random.Random(i)
+        words = " ".join(draw.choice(phrases) for _ in range(20)).split()
+        if i % 2:
+            draw.shuffle(words)
+        data.append((i, " ".join(words)))
+    found = rows(importance_resampling.select_documents(
+        spark.createDataFrame(data, "doc_id long, text string"),
+        spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(100)], "doc_id long, quality int, toxic int")))
+    assert np.mean([found[i]["selected"] == (i % 2 == 0) for i in range(100, 300)]) > 0.95
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
