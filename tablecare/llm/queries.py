@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecare import session
-from tablecare.llm import (decontamination, importance_resampling, licence_digests, maxent_lm,
-                           near_duplicates, phrase_fingerprints, piece_transducer,
+from tablecare.llm import (decontamination, exact_copies, importance_resampling, licence_digests,
+                           maxent_lm, near_duplicates, phrase_fingerprints, piece_transducer,
                            repeated_passages, token_files)
 from tablecare.llm import personal_data as personal_data_spans
 from tablecare.sources.tables import read_table
@@ -79,3 +79,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, with the outcome of decoding them again."""
     return piece_transducer.encode_documents(documents(spark, folder), piece_transducer.default_model())
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of equal texts and whether it is the one kept."""
+    return exact_copies.exact_copies(documents(spark, folder))

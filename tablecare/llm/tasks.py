@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablecare import session
 
@@ -71,3 +73,20 @@ def members(keys: DataFrame, count: int, most_bits: int = 1 << 28) -> Members:
         at = row["piece"] * (BITMAP_ROW_BITS // 8)
         bits[at:at + BITMAP_ROW_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
     return Members(bits, slots)
+
+
+def map_arrow(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply ``work`` to every Arrow batch of ``df``; it yields tuples of columns, as Arrow arrays
+    or lists. Values that pass through stay exact, also beside nulls."""
+    session.ship_package(df.sparkSession)
+    arrow = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                for columns in work(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)],
+                        schema=arrow)
+
+    return df.mapInArrow(run, schema)
