@@ -4,23 +4,27 @@ State lives in the query's checkpoint, so a stopped job restarts from its last c
 micro-batch. Aggregating streams run in update mode and append each micro-batch's changed
 groups, tagged with the batch id, to an append-only sink folder; the current result is
 the latest row per group. A micro-batch replayed after a stop writes the same rows under
-the same batch id, so reading the latest row per group never counts a row twice. The
-appending stream (:func:`incremental_clean`) uses Spark's exactly-once file sink.
+the same batch id, so reading the latest row per group never counts a row twice. Appending
+streams (:func:`incremental_clean`, :func:`identity_alerts`) use Spark's exactly-once file sink.
+Functions ending in ``_of`` run a stream to its end and return the result.
 """
 
 from __future__ import annotations
 
 import os
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablecare.functions.dates import calendar_columns, parse_date
 from tablecare.functions.numeric import float_columns, is_missing, present, repaired_total, \
     total_mismatch
 from tablecare.functions.text import clean_text
-from tablecare.session import new_run_folder
+from tablecare.session import new_run_folder, ship_package
 from tablecare.sources.tables import ORDER_ROWS, table_path
 from tablecare.spec import SALES, SalesSpec
 
@@ -58,6 +62,14 @@ def run_update_stream(aggregated: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
+def run_append_stream(rows: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Start a stream whose rows are appended to ``sink``, each exactly once."""
+    writer = (rows.writeStream.outputMode("append").format("parquet")
+              .option("path", sink).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if once else writer
+    return writer.start()
+
+
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Current result of an update stream: each group's row from its latest batch."""
     rows = spark.read.parquet(sink)
@@ -128,8 +140,93 @@ def quality_by_load_day(stream: DataFrame, late_days: int = 30,
 
 
 def first_arrivals(stream: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
-    """Per set of copies (equal in every business column), the least position seen."""
-    return stream.groupBy(*spec.business).agg(F.min(spec.position).alias(spec.position))
+    """Per set of copies (equal in every business column), the least position seen, and whether
+    the set arrived with this micro-batch.
+
+    The time of a micro-batch is the same for all its rows, also when it is replayed, so a set is
+    new exactly when the first and the last of its times agree.
+    """
+    return (stream.withColumn("_now", F.current_timestamp()).groupBy(*spec.business)
+            .agg(F.min(spec.position).alias(spec.position),
+                 (F.min("_now") == F.max("_now")).alias("_new")))
+
+
+def run_first_arrivals(stream: DataFrame, sink: str, checkpoint: str, once: bool = True,
+                       spec: SalesSpec = SALES) -> StreamingQuery:
+    """Append the position of each set of copies to ``sink`` once, when its first row arrives.
+
+    Each micro-batch fills a folder of its own; one that is replayed after a stop finds its rows
+    there and adds nothing.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        folder = os.path.join(sink, f"{BATCH}={batch_id}")
+        if not holds_rows(batch.sparkSession, folder):
+            batch.where("_new").select(spec.position).write.mode("append").parquet(folder)
+
+    writer = (first_arrivals(stream, spec).writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if once else writer
+    return writer.start()
+
+
+def holds_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and has Parquet rows."""
+    try:
+        return not spark.read.parquet(folder).isEmpty()
+    except AnalysisException:  # no such folder, or nothing in it
+        return False
+
+
+def earliest_names(rows: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
+    """Of the rows of each customer in one Arrow batch, the first and the first with another name.
+
+    No other row of the batch can start or raise an alert, so a customer with very many rows sends
+    two per batch to the task that holds its state.
+    """
+    order = ["loaded_at", spec.position]
+
+    def work(batches):
+        for batch in batches:
+            batch = batch.sort_values(order).drop_duplicates([spec.customer_id, spec.customer_name])
+            yield batch[batch.groupby(spec.customer_id).cumcount() < 2]
+
+    return rows.mapInPandas(work, rows.schema)
+
+
+def identity_alerts(stream: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
+    """One alert per customer, when the first row with a name other than the customer's first one
+    arrives. Rows count in the order of ``loaded_at`` and position.
+
+    Names are trimmed and placeholders count as missing; rows without customer or name are left out.
+    The state holds each customer's first name and whether its alert is out, so no alert is repeated
+    after a restart. A row that arrives in a later micro-batch than its load time calls for is
+    compared as it comes; an alert that is out is never taken back.
+    """
+    s, order = spec, ["loaded_at", spec.position]
+    ship_package(stream.sparkSession)
+    named = stream.select(s.customer_id, clean_text(s.customer_name, s.sentinels, False).alias(s.customer_name),
+                          s.position, "loaded_at").dropna(subset=[s.customer_id, s.customer_name])
+    time = dict(named.dtypes)["loaded_at"]
+
+    def alert(key, batches, state):
+        first, alerted = state.get if state.exists else (None, False)
+        rows = pd.concat(batches)
+        if alerted:
+            return
+        rows = rows.sort_values(order)
+        known = first is not None
+        first = first if known else rows[s.customer_name].iloc[0]
+        others = rows[rows[s.customer_name] != first]
+        if len(others) or not known:
+            state.update((first, len(others) > 0))
+        if len(others):
+            yield pd.DataFrame({s.customer_id: [key[0]], "first_name": [first],
+                                "new_name": [others[s.customer_name].iloc[0]],
+                                s.position: [others[s.position].iloc[0]], "loaded_at": [others["loaded_at"].iloc[0]]})
+
+    return earliest_names(named, s).groupBy(s.customer_id).applyInPandasWithState(
+        alert, f"{s.customer_id} string, first_name string, new_name string, {s.position} bigint, loaded_at {time}",
+        "first_name string, alerted boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def row_cleaned_stream(stream: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
@@ -163,65 +260,80 @@ def incremental_clean(stream: DataFrame, sink: str, checkpoint: str, once: bool
     deduped = stream.dropDuplicates(list(spec.business))
     cleaned = row_cleaned_stream(deduped, spec).drop(*[c for c in spec.lineage
                                                         if c != "loaded_at"])
-    writer = (cleaned.writeStream.outputMode("append").format("parquet")
-              .option("path", sink).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if once else writer
-    return writer.start()
+    return run_append_stream(cleaned, sink, checkpoint, once)
 
 
-def _run_to_end(spark: SparkSession, name: str, build, keys: list[str], source: str) -> DataFrame:
-    run = new_run_folder(spark, name)
-    q = run_update_stream(build(order_stream(spark, source)), os.path.join(run, "sink"),
-                          os.path.join(run, "checkpoint"))
-    q.awaitTermination()
-    return latest_per_key(spark, os.path.join(run, "sink"), keys)
+def _run_to_end(name: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
+    run = new_run_folder(aggregated.sparkSession, name)
+    sink = os.path.join(run, "sink")
+    run_update_stream(aggregated, sink, os.path.join(run, "checkpoint")).awaitTermination()
+    return latest_per_key(aggregated.sparkSession, sink, keys)
 
 
-def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue after streaming the stored order rows through to the end."""
-    out = _run_to_end(spark, "daily-revenue", daily_revenue, [S.order_date],
-                      table_path(folder, ORDER_ROWS))
-    return out.select(S.order_date, "order_rows",
-                      F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+def daily_revenue_of(stream: DataFrame) -> DataFrame:
+    """Daily revenue after a stream of order rows has run to its end."""
+    out = _run_to_end("daily-revenue", daily_revenue(stream), [S.order_date])
+    return out.select(S.order_date, "order_rows", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
-def stream_daily_revenue_watermarked(spark: SparkSession, folder: str,
-                                     lateness_days: int = 30) -> DataFrame:
-    out = _run_to_end(spark, "daily-revenue-watermarked",
-                      lambda st: daily_revenue_watermarked(st, lateness_days),
-                      ["load_day", S.order_date], table_path(folder, ORDER_ROWS))
-    return sum_load_days(out)
+def daily_revenue_watermarked_of(stream: DataFrame, lateness_days: int = 30) -> DataFrame:
+    """As :func:`daily_revenue_of`, without rows that were loaded too long after their order date."""
+    return sum_load_days(_run_to_end("daily-revenue-watermarked",
+                                     daily_revenue_watermarked(stream, lateness_days),
+                                     ["load_day", S.order_date]))
 
 
-def stream_quality_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
-    out = _run_to_end(spark, "quality-by-load-day", quality_by_load_day, ["load_day"],
-                      table_path(folder, ORDER_ROWS))
+def quality_by_load_day_of(stream: DataFrame) -> DataFrame:
+    """Quality counts per load day after a stream of order rows has run to its end."""
+    out = _run_to_end("quality-by-load-day", quality_by_load_day(stream), ["load_day"])
     return out.select("load_day", "rows", F.col("missing_cells").cast("long"),
                       F.col("invalid_dates").cast("long"),
                       F.col("total_mismatches").cast("long"), F.col("late_rows").cast("long"))
 
 
-def stream_drop_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
+def first_arrivals_of(stream: DataFrame) -> DataFrame:
     """Positions of the first arrival of each set of copies, after the whole stream."""
-    run = new_run_folder(spark, "first-arrivals")
-    source = table_path(folder, ORDER_ROWS)
-    q = run_update_stream(first_arrivals(order_stream(spark, source)),
-                          os.path.join(run, "sink"), os.path.join(run, "checkpoint"))
-    q.awaitTermination()
-    emitted = spark.read.parquet(os.path.join(run, "sink"))
-    # A group re-emitted by a later batch carries the same or a smaller position.
-    return emitted.groupBy(*S.business).agg(F.min(S.position).alias(S.position)) \
-        .select(S.position)
-
-
-def incremental_clean_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The appended, row-cleaned table after streaming the stored order rows through."""
-    run = new_run_folder(spark, "incremental-clean")
+    run = new_run_folder(stream.sparkSession, "first-arrivals")
+    sink = os.path.join(run, "sink")
+    run_first_arrivals(stream, sink, os.path.join(run, "checkpoint")).awaitTermination()
+    return stream.sparkSession.read.parquet(sink).select(S.position)
+
+
+def identity_alerts_of(stream: DataFrame) -> DataFrame:
+    """All alerts that a stream of order rows has raised when it ends."""
+    run = new_run_folder(stream.sparkSession, "identity-alerts")
+    sink = os.path.join(run, "sink")
+    run_append_stream(identity_alerts(stream), sink, os.path.join(run, "checkpoint")).awaitTermination()
+    return stream.sparkSession.read.parquet(sink)
+
+
+def incremental_clean_of(stream: DataFrame) -> DataFrame:
+    """The appended, row-cleaned table after a stream of order rows has run to its end."""
+    run = new_run_folder(stream.sparkSession, "incremental-clean")
     sink = os.path.join(run, "table")
-    q = incremental_clean(order_stream(spark, table_path(folder, ORDER_ROWS)), sink,
-                          os.path.join(run, "checkpoint"))
-    q.awaitTermination()
-    return spark.read.parquet(sink)
+    incremental_clean(stream, sink, os.path.join(run, "checkpoint")).awaitTermination()
+    return stream.sparkSession.read.parquet(sink)
+
+
+def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored order rows of a folder as a stream."""
+    return order_stream(spark, table_path(folder, ORDER_ROWS))
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_revenue_of(stored_rows(spark, folder))
+
+
+def stream_quality_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_by_load_day_of(stored_rows(spark, folder))
+
+
+def stream_drop_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return first_arrivals_of(stored_rows(spark, folder))
+
+
+def stream_identity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return identity_alerts_of(stored_rows(spark, folder))
 
 
 def _sql():
@@ -241,7 +353,15 @@ SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS rows, CAST(sum({miss}) A
   count(*) FILTER (WHERE CAST(loaded_at AS DATE) - {Q.parse_date('order_date')} > 30) AS late_rows
 FROM order_rows GROUP BY 1"""
     resent = f"SELECT min(row_pos) AS row_pos FROM order_rows GROUP BY {Q.BUSINESS}"
-    return daily, quality, resent
-
-
-STREAM_DAILY_REVENUE_SQL, STREAM_QUALITY_BY_LOAD_DAY_SQL, STREAM_DROP_RESENT_ROWS_SQL = _sql()
+    alerts = f"""
+WITH named AS (SELECT * FROM (SELECT customer_id, {Q.clean('customer_name', False)} AS name, row_pos, loaded_at
+    FROM order_rows) WHERE customer_id IS NOT NULL AND name IS NOT NULL
+), firsts AS (SELECT customer_id, arg_min(name, (loaded_at, row_pos)) AS first_name FROM named GROUP BY 1)
+SELECT customer_id, first_name, arg_min(name, (loaded_at, row_pos)) AS new_name,
+  arg_min(row_pos, (loaded_at, row_pos)) AS row_pos, min(loaded_at) AS loaded_at
+FROM named JOIN firsts USING (customer_id) WHERE name <> first_name GROUP BY 1, 2"""
+    return daily, quality, resent, alerts
+
+
+(STREAM_DAILY_REVENUE_SQL, STREAM_QUALITY_BY_LOAD_DAY_SQL, STREAM_DROP_RESENT_ROWS_SQL,
+ STREAM_IDENTITY_ALERTS_SQL) = _sql()

@@ -45,24 +45,48 @@ def test_daily_revenue_restarts_without_double_counting(spark, tmp_path):
     assert got == {"2025-01-01": (14, 280.0), "2025-01-02": (5, 100.0)}
 
 
-def test_first_arrivals_survive_restart(spark, tmp_path):
+def test_first_arrivals_are_emitted_once_across_a_restart(spark, tmp_path):
     import datetime as dt
     src, sink, ckpt = (str(tmp_path / x) for x in ("src", "sink", "ckpt"))
     os.makedirs(src)
     t = dt.datetime(2025, 1, 10)
     base = rows(0, 4, "2025-01-01", t)
-    write(spark, src, "a", base)
+    # Rows 0 to 2 get a copy in the same file, under a greater position.
+    write(spark, src, "a", [(r[0] + 500,) + r[1:] for r in base[:3]] + base)
     schema = spark.createDataFrame([], SCHEMA).schema
-    run = lambda: S.run_update_stream(S.first_arrivals(S.order_stream(spark, src + "/*", schema=schema)),
-                                      sink, ckpt).awaitTermination()
+    run = lambda: S.run_first_arrivals(S.order_stream(spark, src + "/*", schema=schema),
+                                       sink, ckpt).awaitTermination()
     run()
     resent = [(r[0] + 1000,) + r[1:] for r in base[:2]]
-    write(spark, src, "b", resent)
+    write(spark, src, "b", resent + [(2000,) + rows(0, 1, "2025-01-02", t)[0][1:]])
     run()
-    emitted = spark.read.parquet(sink)
-    kept = emitted.groupBy(*[c for c in emitted.columns if c not in ("row_pos", "_batch")]) \
-        .agg(F.min("row_pos").alias("row_pos"))
-    assert sorted(r["row_pos"] for r in kept.collect()) == [0, 1, 2, 3]
+    run()
+    assert sorted(r["row_pos"] for r in spark.read.parquet(sink).collect()) == [0, 1, 2, 3, 2000]
+
+
+def test_identity_alerts_are_raised_once_across_a_restart(spark, tmp_path):
+    import datetime as dt
+    src, sink, ckpt = (str(tmp_path / x) for x in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def arrive(name, *orders):
+        """Orders as (position, day of loading, customer, name); all made up."""
+        write(spark, src, name, [(p, "f", p, dt.datetime(2025, 1, day), f"O{p}", "2025-01-01", c, n, 30.0, "F",
+                                  "X", "P", "C", 2, 10.0, 20.0) for p, day, c, n in orders])
+        S.run_append_stream(S.identity_alerts(S.order_stream(spark, src + "/*", schema=schema)),
+                            sink, ckpt).awaitTermination()
+
+    # C1 has its second name in the first file, C2 only in the second, C3 never; C4's rows stand in
+    # another order than they were loaded.
+    arrive("a", (1, 1, "C1", "Ann"), (2, 2, "C1", " Ann "), (3, 3, "C1", "ann"), (4, 3, "C1", "Eve"), (5, 1, "C2", "Bo"),
+           (6, 1, "C3", "Cy"), (7, 1, "C3", None), (8, 1, "C3", "nan"), (9, 1, None, "Di"), (10, 1, None, "Ed"),
+           (11, 5, "C4", "Late"), (12, 4, "C4", "Soon"))
+    arrive("b", (20, 10, "C1", "Zoe"), (21, 10, "C2", "Bo"), (23, 11, "C2", "Joe"), (22, 11, "C2", "Jo"), (24, 11, "C3", "Cy "))
+    arrive("c", (30, 20, "C2", "Kim"), (31, 20, "C1", "Ann"), (32, 20, "C5", "Flo"))
+    got = sorted((r["customer_id"], r["first_name"], r["new_name"], r["row_pos"], r["loaded_at"].day)
+                 for r in spark.read.parquet(sink).collect())
+    assert got == [("C1", "Ann", "ann", 3, 3), ("C2", "Bo", "Jo", 22, 11), ("C4", "Soon", "Late", 11, 5)]
 
 
 def test_watermark_drops_rows_older_than_the_bound(spark, tmp_path):
