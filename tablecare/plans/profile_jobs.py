@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablecare.functions.dates import is_valid_date_text, parse_date
 from tablecare.functions.numeric import float_columns, is_missing, total_mismatch
 from tablecare.functions.text import clean_text
+from tablecare.operators import dependencies
 from tablecare.operators import profile as P
 from tablecare.plans import pipeline
 from tablecare.plans import sql_text as Q
@@ -349,3 +350,9 @@ SELECT coalesce(r.metric, c.metric) AS metric, coalesce(r.column_name, c.column_
   CASE WHEN coalesce(r.metric, c.metric) = 'missing' THEN coalesce(r.value, 0) ELSE r.value END AS raw,
   CASE WHEN coalesce(r.metric, c.metric) = 'missing' THEN coalesce(c.value, 0) ELSE c.value END AS cleaned
 FROM raw_p r FULL OUTER JOIN clean_p c ON r.metric = c.metric AND r.column_name = c.column_name"""
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How nearly each column of the cleaned table determines each other one."""
+    prepared = pipeline.prepare(order_rows(spark, folder))
+    return dependencies.column_dependencies(pipeline.with_row_features(prepared.base, prepared, enrich=False), BUSINESS)

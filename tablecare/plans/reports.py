@@ -399,3 +399,61 @@ SELECT y.category, CAST(k AS INTEGER) AS order_month, avg(coalesce(m.u, 0) * 12
 FROM y CROSS JOIN range(1, 13) AS g(k)
 LEFT JOIN m ON m.category = y.category AND m.order_year = y.order_year AND m.order_month = k
 GROUP BY y.category, k"""
+
+
+DIMENSIONS = {"by_period": (O["year"], O["quarter"]), "by_category": (S.category,), "by_city": (S.city,)}
+
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and revenue by quarter, category and city, with every subtotal and the grand total.
+
+    The rows are first added up per combination of all three, so only those sums are repeated for the
+    subtotals. A missing value is a group of its own: the ``by_`` columns tell it from a subtotal.
+    """
+    columns = [c for names in DIMENSIONS.values() for c in names]
+    cells = dated(spark, folder).groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("order_rows"), F.sum(present(S.total_sales)).alias("revenue"))
+    subsets = [[]]
+    for names in DIMENSIONS.values():
+        subsets += [[*subset, *names] for subset in subsets]
+    flags = [(F.grouping(names[0]) == 0).alias(flag) for flag, names in DIMENSIONS.items()]
+    sums = cells.groupingSets([[F.col(c) for c in subset] for subset in subsets], *columns).agg(
+        *flags, F.sum("order_rows").alias("order_rows"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    return sums.select(*DIMENSIONS, *columns, "order_rows", "revenue")
+
+
+WEEKS_BEFORE = 4
+
+
+def daily_alerts(rows: DataFrame, days: int = 7 * WEEKS_BEFORE, least: float = 0.01) -> DataFrame:
+    """Days on which a category's revenue lies outside the quartile fences of the ``days`` days before.
+
+    ``rows`` has category, order date and total. Days without sales count with a revenue of 0, from the
+    first to the last date of all categories. What is ordered in time is one row per category and day.
+    """
+    sales = materialize(rows.groupBy(S.category, S.order_date).agg(revenue().alias("revenue")), "daily-revenue")
+    first, last = sales.agg(F.min(S.order_date), F.max(S.order_date)).first()
+    calendar = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    every_day = sales.select(S.category).distinct().withColumn(S.order_date, calendar)
+    daily = every_day.join(sales, [S.category, S.order_date], "left").withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0.0)))
+    before = Window.partitionBy(S.category).orderBy(S.order_date).rowsBetween(-days, -1)
+    daily = daily.withColumn("past", F.array_sort(F.collect_list("revenue").over(before))).where(F.size("past") == days)
+
+    def quantile(p: float):
+        at = p * (days - 1)
+        low, high = (F.get("past", F.lit(i)) for i in (int(at), min(int(at) + 1, days - 1)))
+        return low + (high - low) * (at - int(at))
+
+    q1, q3 = quantile(0.25), quantile(0.75)
+    fenced = daily.withColumns({"lower_fence": q1 - S.iqr_k * (q3 - q1), "upper_fence": q3 + S.iqr_k * (q3 - q1)})
+    kind = F.when(F.col("revenue") < F.col("lower_fence") - least, "low").when(
+        F.col("revenue") > F.col("upper_fence") + least, "high")
+    return fenced.select(S.category, S.order_date, "revenue", "lower_fence", "upper_fence", kind.alias("kind")) \
+        .where("kind is not null")
+
+
+def rolling_revenue_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a category sold unusually much or little against its previous four weeks."""
+    rows = pipeline.cleaned_rows(order_rows(spark, folder)).dropna(subset=[S.category, S.order_date])
+    return daily_alerts(rows.select(S.category, S.order_date, S.total_sales))
