@@ -10,6 +10,7 @@ ORDER_ROWS = "order_rows"
 CUSTOMER_REGISTER = "customer_register"
 PRODUCT_CATALOG = "product_catalog"
 WORKBOOK_FILES = "workbook_files"
+PARTNER_WORKBOOKS = "partner_workbooks"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,3 +37,7 @@ def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, WORKBOOK_FILES)
+
+
+def partner_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, PARTNER_WORKBOOKS)

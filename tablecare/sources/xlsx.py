@@ -22,6 +22,10 @@ PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times.
 DATE_FORMAT_IDS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
 
+# Spellings of a number. Python's float also takes 1_000, inf and nan, which are none.
+PLAIN_NUMBER = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+NUMERIC = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
 TEXT, NUMBER, DATE, BOOL, ERROR, EMPTY = "text", "number", "date", "bool", "error", "empty"
 
 
@@ -156,10 +160,9 @@ class Workbook:
             return (DATE, v[:10]) if v else (EMPTY, None)
         if v is None or v == "":
             return EMPTY, None
-        try:
-            num = float(v)
-        except ValueError:
+        if not NUMERIC.fullmatch(v.strip()):
             return NUMBER, v  # a number cell holding something that is not a number
+        num = float(v)
         if int(c.get("s", "0")) in self.date_styles:
             try:
                 return DATE, serial_to_date(num, self.date1904).isoformat()

@@ -119,6 +119,50 @@ def test_ingest_rows_and_order(files):
     assert W.order_date_is_text(decoded).first()[0] is False
 
 
+@pytest.mark.parametrize("text, number", [("41", 41.0), (" -2.50 ", -2.5), ("1_000", None), ("inf", None), ("nan", None),
+                                          ("5 pcs", None), ("1e5", None), ("1,5", None), ("\u0663", None)])
+def test_only_plain_numbers_count_in_number_columns(text, number):
+    assert W._as_number(xlsx.TEXT, text, False) == number
+
+
+@pytest.mark.parametrize("cell, number", [("1E3", 1000.0), (" -2.50 ", -2.5), ("1_000", None), ("inf", None)])
+def test_number_cells(cell, number):
+    book = make_book({"Sales_Dataset": header_row() + f'<row r="2"><c r="E2"><v>{cell}</v></c></row>'})
+    assert [r.get("age") for r in W.decode_file("x", book)] == [None, number]
+
+
+def test_columns_that_differ_from_file_to_file(spark, tmp_path):
+    """Made-up partner files: other column order, further columns, an absent header, one unreadable."""
+    from tablecare.plans import job
+
+    def book(header, *rows):
+        cells = lambda n, row: f'<row r="{n}">' + "".join(
+            c if c.startswith("<c") else inline("ABCDEFGHIJKLMNOP"[i] + str(n), c) for i, c in enumerate(row) if c) + "</row>"
+        return make_book({"Sales_Dataset": cells(1, header) + "".join(cells(i + 2, r) for i, r in enumerate(rows))})
+
+    values = dict(zip(HEADER, ["ORD1", "2025-01-01", "C1", "Ann", "30", "Female", "Pune", "Rice", "Grocery", "1", "10", "10"]))
+    plain = list(values.values())
+    paid = book([*HEADER, "Till Note", "Discount", "Promised"],
+                [*plain, ' "x", ', "<c r=\"N2\"><v>2.50</v></c>", '<c r="O2" s="1"><v>45658</v></c>'],
+                [*plain, "N/A", "<c r=\"N3\"><v>0.00001</v></c>", '<c r="O3" t="e"><v>#N/A</v></c>'], plain)
+    back = [*HEADER[::-1], "Discount", "discount"]
+    turned = book(back, [*plain[::-1], "<c r=\"M2\"><v>1E-5</v></c>"], [*plain[::-1], "", "low"])
+    short = book([h for h in HEADER if h not in ("Age", "City")], plain[:10])
+    files = [("a.xlsx", paid), ("b.xlsx", turned), ("c.xlsx", short), ("d.xlsx", b"not a workbook")]
+    spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary").write.parquet(
+        str(tmp_path / "partner_workbooks.parquet"))
+    for _ in range(2):
+        table = job.workbooks_with_changing_columns(spark, str(tmp_path), str(tmp_path / "out"))
+    got = {r["row_pos"]: [tuple(e) for e in r["extra"]] for r in table.collect()}
+    # Row 4 of all, in the second file, repeats row 2: the same cells in another order.
+    assert got == {1: [("Discount", "2.5"), ("Promised", "2025-01-01"), ("Till Note", ' "x", ')],
+                   2: [("Discount", "0.00001")], 3: [], 5: [("discount", "low")]}
+    assert {(r["age"], r["city"], r["total_sales"]) for r in table.collect()} == {(30, "Pune", 10.0)}
+    from tablecare.sources import sinks
+    aside = spark.read.parquet(sinks.latest_run(spark, str(tmp_path / "out" / "set_aside")))
+    assert {tuple(r) for r in aside.collect()} == {("c.xlsx", "lacks Age, City"), ("d.xlsx", "unreadable")}
+
+
 def test_order_date_text_when_all_text(spark):
     book = make_book({"Sales_Dataset": header_row() + '<row r="2">' + inline("B2", "N/A")
                       + "</row>"})
