@@ -107,6 +107,32 @@ def _narrow(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
         t.lo, t.hi, t.below, t.size = lo, hi, below, upto - below
 
 
+def neighbours_at(values: DataFrame, rank: int, levels: int = 4096) -> tuple[float, float]:
+    """The values at ``rank`` (from 0, ascending) and after it in a one-column frame of doubles
+    without missing ones; at the last rank both are the greatest.
+
+    They are found by counting alone: each pass counts the values in ``levels`` steps between the
+    least and the greatest one left and goes on inside the step that holds the rank. A value that
+    is repeated very often is only counted, and no task sorts or gathers values.
+    """
+    v = F.col(values.columns[0])
+    low, high = values.agg(F.min(v), F.max(v)).first()
+    while low < high:
+        step = max(high / levels - low / levels, 5e-324)
+        level = F.least(F.floor((v - low) / step), F.lit(levels - 1))
+        rows = (values.where(v.between(low, high)).groupBy(level.alias("level"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("low"), F.max(v).alias("high"))
+                .orderBy("level").collect())
+        at = 0
+        while rank >= rows[at]["n"] and at + 1 < len(rows):
+            rank -= rows[at]["n"]
+            at += 1
+        low, high = rows[at]["low"], rows[at]["high"]
+        if rank >= rows[at]["n"] - 1:
+            return high, rows[at + 1]["low"] if at + 1 < len(rows) else high
+    return low, low
+
+
 def _read_ranks(df: DataFrame, targets: list[_Target]) -> list[tuple[float, float]]:
     """Values at ranks k and k+1 of each target, from the distinct values in its bracket.
 
@@ -176,15 +202,15 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         if n:
             targets += [_Target(c, float(p), n) for p in probs]
     if targets:
-        for _ in range(8):
-            wide = [t for t in targets if t.size > max_bracket_rows]
-            if not wide:
-                break
-            before = [t.size for t in wide]
+        wide = [t for t in targets if t.size > max_bracket_rows]
+        if wide:
             _narrow(df, wide, accuracy)
-            if [t.size for t in wide] == before:
-                break  # ties: the bracket holds few distinct values, read it exactly
-        ranks = _read_ranks(df, targets)
+        # What one approximate pass leaves wide, as a very common value does, is settled by counting.
+        counted = {id(t): neighbours_at(df.select(_value(df, t.col).alias("v")).where(
+            _in_bracket(F.col("v"), t.lo, t.hi)), t.k - t.below) for t in targets if t.size > max_bracket_rows}
+        read = [t for t in targets if id(t) not in counted]
+        found = iter(_read_ranks(df, read) if read else [])
+        ranks = [counted[id(t)] if id(t) in counted else next(found) for t in targets]
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
     j = 0
     for i, c in enumerate(cols):

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings, strategies as st
 
-from tablecare.operators.quantiles import exact_quantiles
+from tablecare.operators.quantiles import exact_quantiles, neighbours_at
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -45,3 +46,19 @@ def test_narrowing_all_equal(spark):
                 max_size=60))
 def test_random_lists(spark, values):
     check(spark, values, max_bracket_rows=8)
+
+
+def test_neighbours_by_counting(spark):
+    """Made-up values: one very common, some alike in all but the last digits, and the extremes of doubles."""
+    values = [0.0] * 500 + [1.0, 1.0000000000000002, 1.0000000000000004, -1e308, 1e308, 5e-324, -0.5] + [7.5 + i / 97 for i in range(300)]
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(values)
+    for rank in (0, 1, 2, 3, 400, 501, 502, 503, 504, 505, 506, 700, len(values) - 2, len(values) - 1):
+        assert neighbours_at(frame, rank, levels=7) == (ordered[rank], ordered[min(rank + 1, len(values) - 1)])
+
+
+def test_common_value_in_a_wide_bracket(spark):
+    values = [5.0] * 900 + [float(i) for i in range(100)]
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_quantiles(frame, ["v"], [0.02, 0.25, 0.5, 0.99], max_bracket_rows=10)["v"]
+    assert got == pytest.approx(list(np.quantile(values, [0.02, 0.25, 0.5, 0.99])))
