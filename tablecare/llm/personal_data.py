@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ TRIGGER = re.compile(r"[0-9]{3,}|[0-9]{1,2}(?:[ ./-][0-9]{1,2}){3}|@|[(\[](?:at|
                      r"| at [A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[a-z]{2}")
 WORD = re.compile(r"\S+")
 DIGITS = re.compile(r"[0-9]+")
-SPELLED = re.compile(r"\S+(?:@| at |[ ]?[(\[]at[)\]][ ]?)\S+(?:(?:\.| dot |[ ]?[(\[]dot[)\]][ ]?)\S+)+")
+# Parts hold neither dots nor brackets and give nothing back, so the time grows with the length only.
+SPELLED = re.compile(r"[^\s@()\[\]]++(?:@| at |[ ]?[(\[]at[)\]][ ]?)[^\s.@()\[\]]++"
+                     r"(?:(?:\.| dot |[ ]?[(\[]dot[)\]][ ]?)[^\s.@()\[\]]++)+")
 OCTETS = re.compile(r"[0-9]{1,3}(?:[^0-9A-Za-z]*\.[^0-9A-Za-z]*[0-9]{1,3}){3}")
 REACH = 48
 
@@ -273,8 +276,9 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
             end = max(end, b)
         return "".join(out) + text[end:]
 
-    def work(batch: pd.DataFrame):
-        batch[text_col] = [masked(t) for t in batch[text_col]]
-        yield batch
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at = batch.schema.get_field_index(text_col)
+        texts = pa.array([masked(t) for t in batch.column(at).to_pylist()], batch.schema.field(at).type)
+        return batch.set_column(at, batch.schema.field(at), texts)
 
-    return tasks.map_batches(docs, work, docs.schema)
+    return tasks.map_rows(docs, work)

@@ -86,7 +86,14 @@ def map_arrow(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[tuple]],
             if batch.num_rows:
                 for columns in work(batch):
                     yield pa.RecordBatch.from_arrays(
-                        [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)],
+                        [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)],
                         schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def map_rows(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """Apply ``work`` to every Arrow batch of whole rows; it drops rows or replaces columns, and all
+    other values stay exactly as they are."""
+    session.ship_package(df.sparkSession)
+    return df.mapInArrow(lambda batches: (work(batch) for batch in batches), df.schema)
