@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.llm import hashing, tasks
+from tablecare.operators.quantiles import neighbours_at
 
 BUCKETS = 1 << 18  # for words, and as many for pairs
 LEVELS = 16
@@ -25,6 +27,8 @@ SEED = 17
 # From so many good labels on, every fifth is kept from the model to find the cut: documents
 # that the model was fitted on weigh more than others like them.
 LEAST_TO_HOLD_OUT, FOLDS = 50, 5
+# The target model is fitted on at most so many labelled documents, those with the smallest hashes.
+MOST_TARGETS = 100_000
 
 
 def buckets_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,32 +51,38 @@ def buckets_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([doc, own, np.arange(len(texts))]))
 
 
-def _count(batches):
-    """Number of texts, all and good ones, that hold each feature. A text that repeats a word
-    says no more about it than any other."""
-    totals = np.zeros((2, FEATURES))
-    for batch in batches:
-        texts, good = [hashing.utf8(t) for t in batch["text"]], batch["target"].to_numpy().astype(float)
-        for lo, hi in hashing.chunks(texts):
-            gram, doc = buckets_of(texts[lo:hi])
-            each = np.unique(doc * FEATURES + gram)
-            doc, gram = np.divmod(each, FEATURES)
-            totals[0] += np.bincount(gram, minlength=FEATURES)
-            totals[1] += np.bincount(gram, good[lo:hi][doc], FEATURES)
-    at = np.flatnonzero(totals[0])
-    yield pd.DataFrame({"bucket": at, "raw": totals[0, at], "good": totals[1, at]})
+def _count(targets: np.ndarray):
+    """Number of texts, all and target ones, that hold each feature. A text that repeats a word
+    says no more about it than any other. ``targets`` are sorted ids."""
+    def work(batches):
+        totals = np.zeros((2, FEATURES))
+        for batch in batches:
+            texts, ids = [hashing.utf8(t) for t in batch["text"]], batch["id"].fillna(-1).to_numpy()
+            good = (targets[np.searchsorted(targets, ids).clip(max=len(targets) - 1)] == ids).astype(float) \
+                if len(targets) else np.zeros(len(ids))
+            for lo, hi in hashing.chunks(texts):
+                gram, doc = buckets_of(texts[lo:hi])
+                each = np.unique(doc * FEATURES + gram)
+                doc, gram = np.divmod(each, FEATURES)
+                totals[0] += np.bincount(gram, minlength=FEATURES)
+                totals[1] += np.bincount(gram, good[lo:hi][doc], FEATURES)
+        at = np.flatnonzero(totals[0])
+        yield pd.DataFrame({"bucket": at, "raw": totals[0, at], "good": totals[1, at]})
+    return work
 
 
-def fit(docs: DataFrame, targets: DataFrame) -> np.ndarray:
+def fit(docs: DataFrame, targets: DataFrame, most: int = MOST_TARGETS) -> np.ndarray:
     """Log ratio of target to raw probability for every bucket of words or pairs.
 
     ``docs`` (id, text) gives the raw model, those whose id is in ``targets`` (id) the target
-    model. Each ratio is drawn towards one by ``PRIOR_COUNT`` expected occurrences, and is one
-    where the two models don't differ clearly. What reaches the driver is one row per bucket.
+    model; of more than ``most`` ids, those with the smallest hashes count. The ids go to the tasks,
+    so texts stay where they are. Each ratio is drawn towards one by ``PRIOR_COUNT`` expected
+    occurrences, and is one where the two models don't differ clearly. What reaches the driver is one
+    row per bucket.
     """
-    marked = docs.join(targets.select("id", F.lit(True).alias("target")).distinct(), "id", "left")
-    counts = (tasks.map_stream(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")),
-                               _count, "bucket int, raw double, good double")
+    chosen = targets.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+    ids = np.sort(np.array([row["id"] for row in chosen.collect()], np.int64))
+    counts = (tasks.map_stream(docs.select("id", "text"), _count(ids), "bucket int, raw double, good double")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")))
     table = np.zeros((2, FEATURES))
     for row in counts.toLocalIterator():
@@ -110,20 +120,6 @@ def _score(ratio: np.ndarray, seed: int):
     return work
 
 
-def kth_largest(values: DataFrame, k: int, total: int) -> float:
-    """The exact k-th largest value of a one-column frame, sorting only a narrow bracket."""
-    name = values.columns[0]
-    if k >= total:
-        return float("-inf")
-    at, slack = 1 - k / total, 1e-3
-    low, high = values.approxQuantile(name, [max(0.0, at - 2 * slack), min(1.0, at + 2 * slack)], slack)
-    above = values.where(F.col(name) > high).count()
-    if above >= k:
-        low, high, above = high, float("inf"), 0
-    inside = values.where((F.col(name) >= low) & (F.col(name) <= high)).orderBy(F.desc(name))
-    return inside.limit(k - above).agg(F.min(name)).first()[0]
-
-
 def count_like_good(scored: DataFrame, known: DataFrame) -> int:
     """How many documents weigh more than the cut that best separates good from other labelled
     ones (id, good). Both groups count alike, so it doesn't matter how many of each are labelled."""
@@ -158,7 +154,7 @@ def _fit_and_score(docs: DataFrame, labels: DataFrame, keep_share: float | None,
     if not total:
         return ratio, scored, 0.0
     k = count_like_good(scored, judged) if keep_share is None else round(keep_share * total)
-    least = kth_largest(scored.select("draw"), max(1, k), total)
+    least = neighbours_at(scored.select("draw"), total - max(1, k))[0] if k < total else float("-inf")
     return ratio, scored, least
 
 
@@ -168,9 +164,11 @@ def select_documents(docs: DataFrame, labels: DataFrame, keep_share: float | Non
 
     The target text are documents labelled of good quality and not toxic. The k documents
     with the largest draws are selected, where k is ``keep_share`` of all rows, or by default
-    the number of documents that weigh more than the cut between good and other labelled ones. A missing or empty text has a weight
-    of about one; ties at the last place are all selected; labels with missing values are left
-    out. Without any label everything is selected. Other columns are ignored.
+    the number of documents that weigh more than the cut between good and other labelled ones. From
+    ``LEAST_TO_HOLD_OUT`` good labels on, a fifth of them is kept from the model to find the cut. A
+    missing or empty text has a weight of about one; ties at the last place are all selected; labels
+    with missing values are left out. Without any label everything is selected. Every row gives a row,
+    also with a repeated id; an empty table gives none. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     _, scored, least = _fit_and_score(docs, labels, keep_share, seed)
@@ -185,9 +183,9 @@ def selected_documents(docs: DataFrame, labels: DataFrame, keep_share: float | N
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ratio, _, least = _fit_and_score(plain, labels, keep_share, seed)
 
-    def work(batch: pd.DataFrame):
-        draw = (log_weights([hashing.utf8(t) for t in batch[text_col]], ratio)
-                + gumbel(batch[id_col].fillna(0).to_numpy(), seed))
-        yield batch[draw >= least]
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = batch.column(id_col).cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
+        weights = log_weights([hashing.utf8(t) for t in batch.column(text_col).to_pylist()], ratio)
+        return batch.filter(pa.array(weights + gumbel(ids, seed) >= least))
 
-    return tasks.map_batches(docs, work, docs.schema)
+    return tasks.map_rows(docs, work)
