@@ -13,7 +13,7 @@ import os
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +21,33 @@ from tablecare.llm import tasks
 
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_UNITS = 1_000_000
+# Remembered words or parts (twice as many at most), the longest of them, and remembered steps: some
+# 100 MB in a worker, whatever the texts.
+CACHED, LONGEST_KEY, STEPS = 100_000, 40, 300_000
 
 _compiled: dict[str, Transducer] = {}
 
 
+class Recent:
+    """Values of keys used lately: the last ``CACHED`` ones put in, and as many before them."""
+
+    def __init__(self):
+        self.new, self.old = {}, {}
+
+    def get(self, key):
+        value = self.new.get(key)
+        if value is None:
+            value = self.old.get(key)
+            if value is not None:
+                self.put(key, value)
+        return value
+
+    def put(self, key, value):
+        if len(self.new) >= CACHED:
+            self.new, self.old = {}, self.new
+        self.new[key] = value
+
+
 class Transducer:
     """Normaliser, pieces and byte fallback of a model file, compiled for composition."""
 
@@ -39,12 +61,19 @@ class Transducer:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.ids = {t: i for i, t in enumerate(self.texts) if not special[i]}
         self.rank = {t: -model.get_score(i) for t, i in self.ids.items()}
-        self.starts = {t[:n] for t in self.ids for n in range(1, len(t) + 1)}
+        self.states: dict = {}  # reading a character leads to the next state; "" has the piece read so far
+        for text in self.ids:
+            state = self.states
+            for char in text:
+                state = state.setdefault(char, {})
+            state[""] = text
         self.written = [bytes([self.byte_of[i]]) if i in self.byte_of else t.replace(SPACE, " ").encode()
                         for i, t in enumerate(self.texts)]
         self.unknown = model.unk_id()
-        self.apart: dict[tuple[str, str], int] = {}
-        self.known: dict[str, bytes] = {}
+        self.joined = {t[i:i + 2] for t in self.ids for i in range(len(t) - 1)}
+        self.steps: dict[str, dict[str, int]] = {}
+        self.known_steps = 0
+        self.parts, self.units = Recent(), Recent()
 
     @classmethod
     def of(cls, path: str) -> Transducer:
@@ -58,64 +87,91 @@ class Transducer:
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by repeated merging, best rank first."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.rank.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
-            at = min(range(len(ranks)), key=ranks.__getitem__)
-            if ranks[at] == np.inf:
-                break
+        parts, rank = list(text), self.rank.get
+        ranks = [rank(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < np.inf:
+            at = ranks.index(least)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in (at - 1, at):
+                if 0 <= i < len(ranks):
+                    ranks[i] = rank(parts[i] + parts[i + 1], np.inf)
         return parts
 
+    def steps_from(self, last: str) -> dict[str, int]:
+        if self.known_steps > STEPS:
+            self.steps, self.known_steps = {}, 0
+        return self.steps.setdefault(last, {})
+
     def step_cost(self, last: str, piece: str) -> int:
         """0 if merging keeps the two pieces as they are, else 1."""
-        cost = self.apart.get((last, piece))
-        if cost is None:
-            if len(self.apart) > CACHED_UNITS:
-                self.apart.clear()
-            cost = self.apart[last, piece] = int(self.merged(last + piece) != ([last, piece] if last else [piece]))
-        return cost
-
-    def shortest_path(self, unit: str) -> list[str]:
-        """Pieces of the cheapest path; among equal ones the longest last piece wins."""
-        size, ids, starts = len(unit), self.ids, self.starts
-        best: list[tuple[int, str] | None] = [(0, "")] + [None] * size
+        self.known_steps += 1
+        return int(self.merged(last + piece) != ([last, piece] if last else [piece]))
+
+    def shortest_path(self, part: str) -> list[str]:
+        """Pieces of the cheapest path. Every start of a text has a free path of its own, so the first
+        one found to a place is the cheapest, and others to it need no look."""
+        size = len(part)
+        best: list[str | None] = [""] + [None] * size
         for start in range(size):
-            cost, last = best[start]
-            for end in range(start + 1, size + 1):
-                piece = unit[start:end]
-                if end > start + 1 and piece not in starts:
+            last, state = best[start], self.states
+            costs = self.steps_from(last)
+            for end in range(start, size):
+                state = state.get(part[end])
+                if state is None and end > start:
+                    break
+                piece = state and state.get("")
+                if piece is None and end == start:
+                    piece = part[start]
+                if piece and best[end + 1] is None:
+                    cost = costs.get(piece)
+                    if cost is None:
+                        cost = costs[piece] = self.step_cost(last, piece)
+                    if not cost:
+                        best[end + 1] = piece
+                if state is None:
                     break
-                known = best[end]
-                if (known is None or known[0] > cost) and (piece in ids or end == start + 1):
-                    total = cost + self.step_cost(last, piece)
-                    if known is None or total < known[0]:
-                        best[end] = (total, piece)
         out, end = [], size
         while end:
-            out.append(best[end][1])
+            out.append(best[end])
             end -= len(out[-1])
         return out[::-1]
 
+    def part_ids(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            out = []
+            for piece in self.shortest_path(part):
+                if piece in self.ids:
+                    out.append(self.ids[piece])
+                else:
+                    out += [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "surrogatepass")]
+            ids = np.array(out, "<u4").tobytes()
+            if len(part) <= LONGEST_KEY:
+                self.parts.put(part, ids)
+        return ids
+
     def unit_ids(self, unit: str) -> bytes:
-        out = []
-        for piece in self.shortest_path(unit):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out += [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "surrogatepass")]
-        return np.array(out, "<u4").tobytes()
+        """Ids of a word. No path crosses two characters that no piece holds side by side, so the
+        parts between such places are independent."""
+        out, start, joined = [], 0, self.joined
+        for at in range(1, len(unit)):
+            if unit[at - 1:at + 1] not in joined:
+                out.append(self.part_ids(unit[start:at]))
+                start = at
+        out.append(self.part_ids(unit[start:]))
+        return b"".join(out)
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids. Pieces never hold a space mark after another character, so the path is
         found for each word with the marks before it, and kept for the next time."""
-        known, out = self.known, []
+        out = []
         for unit in UNIT.findall(self.normalised(text)):
-            ids = known.get(unit)
+            ids = self.units.new.get(unit) or self.units.get(unit)
             if ids is None:
-                if len(known) > CACHED_UNITS:
-                    known.clear()
-                ids = known[unit] = self.unit_ids(unit)
+                ids = self.unit_ids(unit)
+                if len(unit) <= LONGEST_KEY:
+                    self.units.put(unit, ids)
             out.append(ids)
         return np.frombuffer(b"".join(out), "<u4")
 
@@ -134,16 +190,18 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
-    def work(batch: pd.DataFrame):
+    def work(batch: pa.RecordBatch):
         transducer = Transducer.of(model)
-        for lo in range(0, len(batch), 500):
-            part = batch.iloc[lo:lo + 500]
-            ids = [transducer.encode(t) for t in part["text"]]
-            yield pd.DataFrame({"doc_id": part["id"], "pieces": [i.astype(np.int32) for i in ids],
-                                "n_pieces": list(map(len, ids)),
-                                "round_trip": [transducer.decode(i) == t for i, t in zip(ids, part["text"])]})
-
-    return tasks.map_batches(docs, work, "doc_id bigint, pieces array<int>, n_pieces bigint, round_trip boolean")
+        for lo in range(0, batch.num_rows, 500):
+            part = batch.slice(lo, 500)
+            texts = part.column("text").to_pylist()
+            ids = [transducer.encode(t) for t in texts]
+            sizes = list(map(len, ids))
+            pieces = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32),
+                                              np.concatenate(ids).astype(np.int32))
+            yield part.column("id"), pieces, sizes, [transducer.decode(i) == t for i, t in zip(ids, texts)]
+
+    return tasks.map_arrow(docs, work, "doc_id bigint, pieces array<int>, n_pieces bigint, round_trip boolean")
 
 
 def default_model() -> str:

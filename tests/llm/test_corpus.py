@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -185,6 +187,27 @@ def test_personal_data_in_other_forms(spark):
     assert personal_data.find(f"{prose(33, 9)} more at example.com {prose(34, 9)}", weights)[1] == []
 
 
+def test_long_rows_of_marks_take_no_time():
+    """Made-up tables of contents and the like; each must take a small part of a second."""
+    weights = np.ones((personal_data.FEATURES, len(personal_data.KINDS)))
+    start = time.process_time()
+    for text in ("Introduction at " + "." * 10_000 + " 123 Next chapter", "see you at 1.1.1" + "." * 10_000,
+                 "Introduction at " + "." * 44 + " 123 Next", "a at b" * 2000, "x@" * 5000 + " 1234567"):
+        personal_data.find(text, weights)
+    assert time.process_time() - start < 2
+
+
+def test_masking_leaves_other_columns_alone(spark):
+    """An id that no double holds beside a missing one, and a time far ahead; the number is made up."""
+    docs = spark.createDataFrame([(9007199254740993, "call +49 170 1234567 now", datetime.datetime(9999, 12, 31)), (None, None, None)],
+                                 "doc_id long, text string, seen timestamp_ntz")
+    got = {tuple(r) for r in personal_data.mask_personal_data(docs).collect()}
+    assert got == {(9007199254740993, "call <PHONE> now", datetime.datetime(9999, 12, 31)), (None, None, None)}
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    kept = importance_resampling.selected_documents(docs, labels)
+    assert {tuple(r) for r in kept.collect()} == {tuple(r) for r in docs.collect()}
+
+
 def test_licences(spark):
     mit = licence_digests.licence_texts.MIT
     data = [(1, "Copyright (c) 2020 Some Author\n\n" + mit.upper().replace("LICENSE", "LICENCE")), (2, None), (3, ""),
