@@ -155,13 +155,15 @@ def run_first_arrivals(stream: DataFrame, sink: str, checkpoint: str, once: bool
                        spec: SalesSpec = SALES) -> StreamingQuery:
     """Append the position of each set of copies to ``sink`` once, when its first row arrives.
 
-    Each micro-batch fills a folder of its own; one that is replayed after a stop finds its rows
-    there and adds nothing.
+    Each micro-batch fills a folder of its own; one that is replayed after a stop adds only the rows
+    that its first attempt has not left there.
     """
     def append(batch: DataFrame, batch_id: int) -> None:
         folder = os.path.join(sink, f"{BATCH}={batch_id}")
-        if not holds_rows(batch.sparkSession, folder):
-            batch.where("_new").select(spec.position).write.mode("append").parquet(folder)
+        rows, written = batch.where("_new").select(spec.position), stored(batch.sparkSession, folder)
+        if written is not None:
+            rows = rows.join(written, spec.position, "left_anti")
+        rows.write.mode("append").parquet(folder)
 
     writer = (first_arrivals(stream, spec).writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", checkpoint))
@@ -169,12 +171,12 @@ def run_first_arrivals(stream: DataFrame, sink: str, checkpoint: str, once: bool
     return writer.start()
 
 
-def holds_rows(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder exists and has Parquet rows."""
+def stored(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The Parquet rows of a folder, or None if it doesn't exist or has no file yet."""
     try:
-        return not spark.read.parquet(folder).isEmpty()
-    except AnalysisException:  # no such folder, or nothing in it
-        return False
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return None
 
 
 def earliest_names(rows: DataFrame, spec: SalesSpec = SALES) -> DataFrame:

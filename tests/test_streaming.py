@@ -56,6 +56,8 @@ def test_first_arrivals_are_emitted_once_across_a_restart(spark, tmp_path):
     schema = spark.createDataFrame([], SCHEMA).schema
     run = lambda: S.run_first_arrivals(S.order_stream(spark, src + "/*", schema=schema),
                                        sink, ckpt).awaitTermination()
+    # A first attempt that stopped half-way has left one of the rows.
+    spark.createDataFrame([(1,)], "row_pos long").write.parquet(os.path.join(sink, "_batch=0"))
     run()
     resent = [(r[0] + 1000,) + r[1:] for r in base[:2]]
     write(spark, src, "b", resent + [(2000,) + rows(0, 1, "2025-01-02", t)[0][1:]])
