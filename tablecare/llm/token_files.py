@@ -36,8 +36,8 @@ class Encoder:
     """Encodes texts with a byte-level tokenizer file, remembering the ids of words.
 
     The tokenizer never joins a space to what stands before it, so a text's ids are those of
-    its words, each with the space before it. Texts with runs of white space are encoded as a
-    whole.
+    its words, each with the space before it. Texts with runs of white space, or with the string of a
+    special token, are encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -45,7 +45,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.starts = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ")
                                 for i in range(size)])
@@ -84,10 +84,13 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text."""
-        split = [t.split(" ") for t in texts]
-        self.learn({w for words in split for w in words[1:]})
+        split = [None if any(s in t for s in self.special) else t.split(" ") for t in texts]
+        self.learn({w for words in split if words for w in words[1:]})
         known, out = self.known, []
         for text, words in zip(texts, split):
+            if words is None:
+                out.append(self.whole(text))
+                continue
             tail = [known[w] for w in words[1:]]
             try:
                 out.append((self.whole(words[0]) if words[0] else b"") + b"".join(tail))

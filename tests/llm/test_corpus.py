@@ -159,6 +159,16 @@ def test_token_files_round_trip(spark, docs):
     assert token_files.read_document(spark, folder, 7) == found[7]["ids"]
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    """Texts that hold the string of a special token included."""
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    samples = ["<|endoftext|>", "a <|endoftext|> b", "one two<|endoftext|>", "<|endoftext", "one  two", "", " x", prose(8, 50)]
+    encoder, plain = token_files.Encoder.of(path), Tokenizer.from_file(path)
+    assert [np.frombuffer(b, encoder.kind).tolist() for b in encoder.encode(samples)] \
+        == [plain.encode(t, add_special_tokens=False).ids for t in samples]
+
+
 def test_personal_data(spark, docs):
     # Made-up addresses and numbers.
     text = ("mail a.b@mail.example.com or call +1 (625) 555-0196 now, host 10.0.0.255 not 10.0.0.256, "
