@@ -1,10 +1,13 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-A token's probability is that of its class given the tokens before it, times its share of the
-class. Frequent words are classes of their own, others share one by their ending. The class is
-predicted by a softmax over hashed features: the classes before (an n-gram) and pairs that
-skip one. Since features only see classes, the training text reduces to counts of class runs;
-each update sums gradients over the partitions of that table.
+A token's probability has three factors: its class given the words before it, its leaf within
+the class given the same words, and its share of the leaf. Frequent words have leaves of their
+own, as many as the vocabulary holds up to ``OWN``; all others share leaves by their ending.
+Class and leaf are predicted by softmaxes over hashed features of the real words before: the last
+one (word pairs), the last two, and the last but one alone (a pair that skips a word).
+
+Each update reads a part of the training texts, and together the updates read every text once.
+Tasks send the rows of the weight table that they touched; Spark sums them by row.
 """
 
 from __future__ import annotations
@@ -14,16 +17,24 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.llm import hashing, tasks
 
-CLASSES, OWN = 32, 15  # class 0 is the end of a text, then words with a class of their own
-FEATURES = 1 << 12
-UPDATES, STEP = 25, 1.0
+WIDTH = 64  # classes, and leaves in each class
+ENDINGS = 512  # leaves shared by words with the same ending
+OWN = WIDTH * WIDTH - ENDINGS - 1  # leaf 0 is the end of a text, then words with a leaf of their own
+BIASES = WIDTH + 1  # first rows of the weight table: classes, then the leaves of each class
+LEAST_ROWS, MOST_ROWS = 1 << 10, 1 << 17  # hashed rows; the largest table takes 32 MB
+BYTES_PER_ROW = 1 << 15  # training text for each hashed row
+UPDATES, STEP, PRIOR = 4, 0.5, 2.0
 HELD_OUT_FOLDS, HELD_OUT = 5, 1
 GROUP_BYTES = 16 << 20
+BLOCK = 1 << 11  # tokens scored at once, few enough for the processor's cache
 
 
 def held_out(doc_id) -> bool:
@@ -32,7 +43,7 @@ def held_out(doc_id) -> bool:
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, class by ending (before frequent words get their own), words per text."""
+    """Word hashes, leaf by ending (before frequent words get their own), words per text."""
     data, starts, ends, counts = hashing.word_spans(texts)
     words = hashing.span_hashes(hashing.prefix_sums(data), starts, ends)
     size = len(data)
@@ -40,75 +51,95 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ends - starts > 1, data[(ends - 2) % size], 0) * np.uint32(7)
     beyond_ascii = np.append(0, np.cumsum(data > 127, dtype=np.int64))
     foreign = beyond_ascii[ends] > beyond_ascii[starts]
-    half = (CLASSES - OWN - 1) // 2
+    half = ENDINGS // 2
     return words, OWN + 1 + (tail % half + half * foreign).astype(np.int64), counts
 
 
-def class_runs(classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For every token, ends included, its class and the three before it as one number.
-    Before a text stand ends."""
+def sequences(words: np.ndarray, leaves: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every token, ends included, its leaf and the hashes of its three contexts: the word
+    before, the two words before, and the second word before alone. Before a text stand ends."""
     ends = np.cumsum(counts + 1) - 1
-    seq = np.zeros(int(ends[-1]) + 1 if len(ends) else 0, np.int64)
-    inside = np.ones(len(seq), bool)
+    size = int(ends[-1]) + 1 if len(ends) else 0
+    inside = np.ones(size, bool)
     inside[ends] = False
-    seq[inside] = classes
-    place = np.arange(len(seq)) - np.repeat(ends - counts, counts + 1)
-    code, scale = seq.copy(), 1
-    for back in (1, 2, 3):
-        scale *= CLASSES
-        before = np.zeros_like(seq)
-        before[back:] = seq[:-back] if len(seq) > back else 0
-        code += np.where(place >= back, before, 0) * scale
-    return code
-
-
-def hashed_features(context: np.ndarray) -> np.ndarray:
-    """Feature numbers of contexts (the three classes before a token): the last class, the
-    last two, the second and third last alone, and the last with the third last."""
-    a, b, c = context % CLASSES, context // CLASSES % CLASSES, context // CLASSES ** 2
-    raw = np.stack([a, a * CLASSES + b, b, c, a * CLASSES + c]) + np.arange(5)[:, None] * CLASSES ** 2
-    return (hashing.mix(raw.astype(np.uint64)) % np.uint64(FEATURES)).astype(np.int64)
-
-
-def log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    scores = weights[hashed_features(context)].sum(axis=0) + weights[FEATURES]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def _gradient(weights: np.ndarray):
-    def run(batches):
-        total, seen = np.zeros((FEATURES + 1, CLASSES)), 0.0
-        for batch in batches:
-            context, at = np.unique(batch["run"].to_numpy() // CLASSES, return_inverse=True)
-            counts = np.zeros((len(context), CLASSES))
-            np.add.at(counts, (at, batch["run"].to_numpy() % CLASSES), batch["n"].to_numpy())
-            miss = counts - counts.sum(axis=1, keepdims=True) * np.exp(log_softmax(weights, context))
-            for rows in hashed_features(context):
-                np.add.at(total, rows, miss)
-            total[FEATURES] += miss.sum(axis=0)
-            seen += counts.sum()
-        yield pd.DataFrame({"gradient": [total.tobytes()], "n": [seen]})
-    return run
-
-
-def train(runs: DataFrame, updates: int = UPDATES) -> np.ndarray:
-    """Class weights from counts of class runs (run, n). Every update scales each feature's
-    summed gradient by how often the feature occurs; only gradients reach the driver."""
-    weights = np.zeros((FEATURES + 1, CLASSES))
-    scale = None
-    moment = np.zeros_like(weights)
-    for turn in range(updates):
-        gradient, seen = np.zeros_like(weights), 0.0
-        for row in runs.mapInPandas(_gradient(weights), "gradient binary, n double").toLocalIterator():
-            gradient += np.frombuffer(bytes(row["gradient"])).reshape(weights.shape)
-            seen += row["n"]
-        if not seen:
-            break
-        scale = gradient ** 2 if scale is None else scale + gradient ** 2
-        moment = 0.5 * moment + gradient / (np.sqrt(scale) + 1e-3)
-        weights += STEP * 0.5 * moment
-    return weights
+    leaf, word = np.zeros(size, np.int64), np.zeros(size, np.uint64)
+    leaf[inside], word[inside] = leaves, words
+    last, second = np.zeros_like(word), np.zeros_like(word)
+    last[1:], second[2:] = word[:-1], word[:-2]
+    starts = ends - counts
+    second[starts] = 0
+    second[starts[counts > 0] + 1] = 0
+    salt = np.uint64(hashing.BASE)
+    return leaf, np.stack([last + salt, hashing.mix(last * salt + second), second * salt])
+
+
+def table_rows(contexts: np.ndarray, classes: np.ndarray | int, size: int) -> np.ndarray:
+    """Rows of the weight table for each token: its bias, then its hashed features. ``classes`` is 0
+    for predicting a class, and the class plus one for predicting a leaf within it."""
+    kind = np.broadcast_to(np.asarray(classes, np.uint64), contexts.shape[1:])
+    hashed = hashing.mix(contexts + kind * np.uint64(0xD6E8FEB86659FD93)) % np.uint64(size - BIASES)
+    return np.concatenate([kind[None], hashed + np.uint64(BIASES)]).astype(np.int64)
+
+
+def softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probability of each of the ``WIDTH`` outcomes for every token."""
+    scores = weights.take(rows[0], axis=0)
+    for row in rows[1:]:
+        scores += weights.take(row, axis=0)
+    np.minimum(scores, np.float32(60), out=scores)  # keeps the sum within the range of its type
+    np.exp(scores, out=scores)
+    scores /= (scores @ np.ones(WIDTH, np.float32))[:, None]
+    return scores
+
+
+def log_probabilities(weights: np.ndarray, leaf: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Log10 probability of every token's leaf."""
+    out = np.empty(len(leaf))
+    for lo in range(0, len(leaf), BLOCK):
+        own, context = leaf[lo:lo + BLOCK], contexts[:, lo:lo + BLOCK]
+        at = np.arange(len(own))
+        of_class = softmax(weights, table_rows(context, 0, len(weights)))[at, own // WIDTH]
+        of_leaf = softmax(weights, table_rows(context, own // WIDTH + 1, len(weights)))[at, own % WIDTH]
+        out[lo:lo + BLOCK] = np.log10(np.maximum(of_class, 1e-30)) + np.log10(np.maximum(of_leaf, 1e-30))
+    return out
+
+
+def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows and the sums of their values. ``rows`` may run through ``values`` several
+    times. Neighbours of the same row are added pair by pair until each row stands once."""
+    order = np.argsort(rows)
+    rows, values = rows[order], values.take(order % len(values), axis=0)
+    while True:
+        new = np.append(True, rows[1:] != rows[:-1])
+        if new.all():
+            return rows, values
+        first = np.flatnonzero(new)
+        place = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
+        odd = place % 2 == 1
+        kept = np.flatnonzero(~odd)
+        paired = np.flatnonzero(np.append(odd[1:], False)[kept])
+        total = values.take(kept, axis=0)
+        total[paired] += values.take(kept[paired] + 1, axis=0)
+        rows, values = rows[kept], total
+
+
+def add_counts(seen: np.ndarray, expected: np.ndarray, weights: np.ndarray, leaf: np.ndarray,
+               contexts: np.ndarray) -> None:
+    """Add up, for every weight, how often its outcome occurred with its feature and how often the
+    model expects that. Their difference is the gradient. The biases stay as they are."""
+    for lo in range(0, len(leaf), BLOCK):
+        own, context = leaf[lo:lo + BLOCK], contexts[:, lo:lo + BLOCK]
+        for kind, outcome in ((0, own // WIDTH), (own // WIDTH + 1, own % WIDTH)):
+            rows = table_rows(context, kind, len(weights))
+            np.add.at(seen.reshape(-1), (rows[1:] * WIDTH + outcome).ravel(), np.float32(1))
+            row, total = sums_by_row(rows[1:].ravel(), softmax(weights, rows))
+            expected[row] += total
+
+
+def step(weights: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> None:
+    """Move every weight along its gradient, scaled by what the model expected: the logarithm of
+    occurred to expected, both raised by a prior, which holds rare features back."""
+    weights += np.float32(STEP) * np.log((seen + np.float32(PRIOR)) / (expected + np.float32(PRIOR)))
 
 
 def _partition_words(batches):
@@ -126,28 +157,87 @@ def _partition_words(batches):
         yield pd.concat(held).groupby("word", as_index=False).agg({"kind": "first", "n": "sum"})
 
 
-def _own_classes(words: np.ndarray, kinds: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """``kinds`` with the classes of frequent words (sorted hashes) put in."""
+def own_leaves(words: np.ndarray, leaves: np.ndarray, frequent: pd.Series) -> np.ndarray:
+    """``leaves`` with those of frequent words put in (leaves by sorted word hash)."""
     if not len(frequent):
-        return kinds
-    at = np.minimum(np.searchsorted(frequent, words.view(np.int64)), len(frequent) - 1)
-    return np.where(frequent[at] == words.view(np.int64), at + 1, kinds)
+        return leaves
+    value, own = frequent.index.to_numpy(), frequent.to_numpy()
+    at = np.minimum(np.searchsorted(value, words.view(np.int64)), len(value) - 1)
+    return np.where(value[at] == words.view(np.int64), own[at], leaves)
+
+
+def first_weights(totals: np.ndarray, rows: int) -> np.ndarray:
+    """A weight table whose biases give every leaf its share of the training tokens."""
+    shares = totals + 0.5 * (np.arange(WIDTH * WIDTH) > OWN)  # unseen words fall on the leaves by ending
+    shares = np.maximum(shares, 1e-9).reshape(WIDTH, WIDTH)
+    weights = np.zeros((BIASES + rows, WIDTH), np.float32)
+    weights[0] = np.log(shares.sum(axis=1) / shares.sum())
+    weights[1:BIASES] = np.log(shares / shares.sum(axis=1, keepdims=True))
+    return weights
 
 
-def _partition_runs(frequent: np.ndarray):
+def _partition_counts(weights: np.ndarray, frequent: pd.Series):
+    """What :func:`add_counts` finds in a partition, for the rows of the table that it touched."""
     def run(batches):
-        held = []
+        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
         for batch in batches:
-            texts = [hashing.utf8(t) for t, i in zip(batch["text"], batch["id"]) if not held_out(i)]
+            texts = [hashing.utf8(t) for t in batch["text"]]
             for lo, hi in hashing.chunks(texts):
-                words, kinds, counts = tokens(texts[lo:hi])
-                held.append(np.unique(class_runs(_own_classes(words, kinds, frequent), counts), return_counts=True))
-            if held:
-                value = np.concatenate([v for v, _ in held])
-                value, at = np.unique(value, return_inverse=True)
-                held = [(value, np.bincount(at, np.concatenate([n for _, n in held])))]
-        if held:
-            yield pd.DataFrame({"run": held[0][0], "n": held[0][1].astype(np.int64)})
+                words, leaves, counts = tokens(texts[lo:hi])
+                add_counts(seen, expected, weights, *sequences(words, own_leaves(words, leaves, frequent), counts))
+        touched = np.flatnonzero(expected.any(axis=1))
+        for lo in range(0, len(touched), BLOCK):
+            rows = touched[lo:lo + BLOCK]
+            yield pd.DataFrame({"row": rows, "counts": [c.tobytes() for c in np.hstack([seen[rows], expected[rows]])]})
+    return run
+
+
+def _summed_rows(batches):
+    """The sum of the counts of each row, all rows of a partition packed into one."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row, counts in zip(batch["row"], batch["counts"]):
+            counts = np.frombuffer(counts, np.float32)
+            if row in sums:
+                sums[row] += counts
+            else:
+                sums[row] = counts.astype(np.float64)
+    if sums:
+        yield pd.DataFrame({"rows": [np.array(list(sums), np.int64).tobytes()],
+                            "counts": [np.array(list(sums.values()), np.float32).tobytes()]})
+
+
+def train(docs: DataFrame, size: int, frequent: pd.Series, totals: np.ndarray, updates: int = UPDATES) -> np.ndarray:
+    """The weight table learned from training texts (id, text) of ``size`` bytes in all.
+
+    Each update reads its own share of the texts. The table grows with the texts up to
+    ``MOST_ROWS``; only sums for its rows reach the driver. Tasks read at least four times as much
+    text as their table takes, as long as every core has one.
+    """
+    rows = min(MOST_ROWS, max(LEAST_ROWS, 1 << math.ceil(math.log2(max(1, size / BYTES_PER_ROW)))))
+    weights = first_weights(totals, rows)
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, size // updates // (8 * weights.nbytes))
+    for turn in range(updates):
+        share = docs.where(F.pmod(F.xxhash64("id", "text"), F.lit(updates)) == turn).select("text").coalesce(parts)
+        counts = tasks.map_stream(share, _partition_counts(weights, frequent), "row int, counts binary")
+        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
+        for part in tasks.map_stream(counts.repartition("row"), _summed_rows, "rows binary, counts binary").collect():
+            at = np.frombuffer(part["rows"], np.int64)
+            both = np.frombuffer(part["counts"], np.float32).reshape(len(at), 2 * WIDTH)
+            seen[at], expected[at] = both[:, :WIDTH], both[:, WIDTH:]
+        step(weights, seen, expected)
+    return weights
+
+
+def _in_groups(group_bytes: int):
+    """Consecutive texts of a partition in groups of about ``group_bytes``."""
+    def run(batches):
+        task, used = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = used + np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+            used = int(ends[-1]) if len(ends) else used
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((task << 32) + ends // group_bytes)],
+                                             names=["id", "text", "part"])
     return run
 
 
@@ -175,28 +265,22 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     counted = tasks.stored(tasks.map_stream(docs, _partition_words, "word bigint, kind int, n bigint")
                            .groupBy("word").agg(F.min("kind").alias("kind"), F.sum("n").alias("n")), "word-counts")
-    top = counted.orderBy(F.desc("n"), "word").limit(OWN).collect()
-    frequent = np.sort(np.array([r["word"] for r in top], np.int64))
-    totals, types = np.zeros(CLASSES), np.zeros(CLASSES)
+    top = counted.orderBy(F.desc("n"), "word").limit(OWN).toPandas()
+    frequent = pd.Series(np.arange(1, len(top) + 1), top["word"].to_numpy(np.int64)).sort_index()
+    totals, types = np.zeros(WIDTH * WIDTH), np.zeros(WIDTH * WIDTH)
     for row in counted.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
         totals[row["kind"]], types[row["kind"]] = row["n"], row["types"]
-    for row in top:
-        totals[row["kind"]] -= row["n"]
-        types[row["kind"]] -= 1
-        own = int(np.searchsorted(frequent, row["word"])) + 1
-        totals[own], types[own] = row["n"], 1
-    sizes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    np.subtract.at(totals, top["kind"].to_numpy(np.int64), top["n"])
+    np.subtract.at(types, top["kind"].to_numpy(np.int64), 1)
+    totals[1:len(top) + 1], types[1:len(top) + 1] = top["n"], 1
     is_train = F.pmod(F.crc32(F.coalesce(F.col("id").cast("string"), F.lit(""))), F.lit(HELD_OUT_FOLDS)) != HELD_OUT
-    texts = docs.where(is_train).count()
-    train_tokens, known_types = int(totals.sum()) + texts, int(types.sum()) + (texts > 0)
-    runs = tasks.stored(tasks.map_stream(docs, _partition_runs(frequent), "run bigint, n bigint")
-                        .groupBy("run").agg(F.sum("n").alias("n")), "class-runs")
-    weights = train(runs, updates)
-
-    groups = max(1, math.ceil((sizes[1] or 0) / group_bytes))
-    placed = docs.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(groups)).cast("int"))
-    dealt = tasks.stored(placed.repartition(groups, "part"), "text-groups")
-    needed = dealt.mapInPandas(_group_words, "part int, word bigint").distinct()
+    texts, size = docs.where(is_train).agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    totals[0], types[0] = texts, texts > 0
+    train_tokens, known_types = int(totals.sum()), int(types.sum())
+    weights = train(docs.where(is_train), size, frequent, totals, updates)
+
+    dealt = tasks.stored(docs.mapInArrow(_in_groups(group_bytes), "id bigint, text string, part bigint"), "text-groups")
+    needed = dealt.select("text", "part").mapInPandas(_group_words, "part bigint, word bigint").distinct()
     known = (needed.join(counted.select("word", "n"), "word")
              .groupBy("part").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("ns")))
 
@@ -211,20 +295,20 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             value, n = np.zeros(1, np.int64), np.zeros(1, np.int64)
         out = []
         data = [hashing.utf8(t) for t in part["text"]]
-        table = log_softmax(weights, np.arange(CLASSES ** 3)) / math.log(10)
         for lo, hi in hashing.chunks(data):
-            words, kinds, counts = tokens(data[lo:hi])
+            words, leaves, counts = tokens(data[lo:hi])
             at = np.minimum(np.searchsorted(value, words.view(np.int64)), len(value) - 1)
             count = np.where(value[at] == words.view(np.int64), n[at], 0)
-            kinds = _own_classes(words, kinds, frequent)
-            inside = np.log10((count + 0.5) / (totals[kinds] + 0.5 * (types[kinds] + 1)))
+            leaves = own_leaves(words, leaves, frequent)
+            inside = np.log10((count + 0.5) / (totals[leaves] + 0.5 * (types[leaves] + 1)))
+            inside[leaves <= OWN] = 0  # the word is alone on its leaf
             doc = np.repeat(np.arange(hi - lo), counts)
-            code = class_runs(kinds, counts)
+            found = log_probabilities(weights, *sequences(words, leaves, counts))
             out.append(pd.DataFrame({
                 "n_tokens": counts + 1, "n_known": np.bincount(doc, count > 0, hi - lo).astype(np.int64) + (texts > 0),
                 "base_score": np.bincount(doc, base(count), hi - lo) + base(texts),
-                "score": np.bincount(doc, inside, hi - lo) + np.bincount(
-                    np.repeat(np.arange(hi - lo), counts + 1), table[code // CLASSES, code % CLASSES], hi - lo)}))
+                "score": np.bincount(doc, inside, hi - lo)
+                + np.bincount(np.repeat(np.arange(hi - lo), counts + 1), found, hi - lo)}))
         result = pd.concat(out, ignore_index=True)
         result["doc_id"] = pd.array(part["id"], "Int64")
         result["held_out"] = [held_out(i) for i in part["id"]]
