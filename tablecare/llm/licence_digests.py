@@ -16,6 +16,7 @@ COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|all rig
 # Spellings that mean the same in a licence, as (pattern, replacement).
 SPELLINGS = [("licenc", "licens"), (r"\b(fav|hon|lab)our", "$1or"), ("isation", "ization"),
              ("dgement", "dgment"), ("https", "http")]
+MOST_SENT = 100_000
 
 
 def canonical(text: Column) -> Column:
@@ -43,15 +44,23 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   known: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Licences found: doc_id, licence, scope ("document" or "line"), n_found.
 
-    Documents without a known licence, missing and empty texts give no row. Rows without an id
-    are reported with a missing id; rows that repeat an id are counted together. Other columns
-    are ignored.
+    Documents without a known licence, missing and empty texts and lines of marks alone give no row.
+    Rows without an id are reported with a missing id; rows that repeat an id are counted together.
+    Other columns are ignored; an empty table gives no rows.
+
+    The known licences are a list on the driver, so their digests, two at most for each, are sent to
+    every task up to ``MOST_SENT`` licences. Lines are then looked up where they are read, however
+    often one occurs.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("text != ''")
+    known = known or licence_texts.known()
     licences = known_licences(docs.sparkSession, known)
+    if len(known) <= MOST_SENT:
+        licences = F.broadcast(licences)
     whole = docs.select("doc_id", F.lit("document").alias("scope"),
                         F.regexp_replace("text", COPYRIGHT_LINE, "").alias("part"))
     lines = (docs.where(F.contains("text", F.lit("\n")))
              .select("doc_id", F.lit("line").alias("scope"), F.explode(F.split("text", "\n")).alias("part")))
-    return (whole.union(lines).where("part != ''").select("doc_id", "scope", digest(F.col("part")).alias("digest"))
+    return (whole.union(lines).where(F.col("part").rlike(r"[\p{L}\p{N}]"))
+            .select("doc_id", "scope", digest(F.col("part")).alias("digest"))
             .join(licences, "digest").groupBy("doc_id", "licence", "scope").agg(F.count("*").alias("n_found")))
