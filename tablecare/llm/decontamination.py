@@ -62,29 +62,57 @@ def templates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return np.where(kinds > 0, kinds.astype(np.uint64), words), words, kinds, counts
 
 
-def _windows(size: int, literals: int, wanted: tasks.Members | None = None):
-    """Windows of template words with enough literal ones, and what fills their placeholders."""
+def _verbatim(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of runs of ``size`` words as they stand, apart from case and marks around them."""
+    return hashing.mix(hashing.run_hashes(words, size) + np.uint64(size)).view(np.int64)
+
+
+def _windows(size: int, literals: int, wanted: tasks.Members | None = None, spans: tuple[int, ...] = ()):
+    """Windows of template words with enough literal ones, and what fills their placeholders.
+
+    An item (``wanted`` is None) without such a window gives verbatim windows instead, which are as
+    long as the item, up to ``size``; ``span`` is that length and 0 for templates. Documents are
+    searched for the lengths ``spans``. A window of fewer than ``literals`` words says too little
+    inside a text, so it only counts as the whole of a document.
+    """
     def work(batch: pd.DataFrame):
         texts, ids = [hashing.utf8(t) for t in batch["text"]], batch["id"].to_numpy()
         for lo, hi in hashing.chunks(texts):
             template, words, kinds, counts = templates(texts[lo:hi])
-            runs = hashing.run_hashes(template, size).view(np.int64)
-            if not len(runs):
-                continue
             ends = np.cumsum(counts)
-            doc = np.repeat(np.arange(hi - lo), counts)[:len(runs)]
+            owner = np.repeat(np.arange(hi - lo), counts)
+
+            def frame(runs, at, slots, span):
+                doc = owner[at]
+                return pd.DataFrame({"window": runs[at], "id": ids[lo:hi][doc], "at": at - (ends - counts)[doc],
+                                     "slots": slots, "length": counts[doc], "span": span})
+
+            runs = hashing.run_hashes(template, size).view(np.int64)
             held = np.append(0, np.cumsum(kinds > 0))
-            good = ((np.arange(len(runs)) + size <= ends[doc])
-                    & (size - (held[size:] - held[:-size]) >= literals))
-            if wanted is not None:
-                good &= wanted.test(runs)
+            good = np.zeros(0, bool)
+            if len(runs):
+                good = ((np.arange(len(runs)) + size <= ends[owner[:len(runs)]])
+                        & (size - (held[size:] - held[:-size]) >= literals))
+                if wanted is not None:
+                    good &= wanted.test(runs)
             at = np.flatnonzero(good)
-            if not len(at):
-                continue
-            slots = [[int(words[j].view(np.int64)) for j in range(i, i + size) if kinds[j]] for i in at.tolist()]
-            yield pd.DataFrame({"window": runs[at], "id": ids[lo:hi][doc[at]],
-                                "at": at - (ends - counts)[doc[at]], "slots": slots,
-                                "length": counts[doc[at]]})
+            if len(at):
+                slots = [[int(words[j].view(np.int64)) for j in range(i, i + size) if kinds[j]] for i in at.tolist()]
+                yield frame(runs, at, slots, 0)
+            bare = np.bincount(owner[at], minlength=hi - lo) == 0
+            for span in spans if wanted is not None else np.unique(np.minimum(counts[bare & (counts > 0)], size)).tolist():
+                runs = _verbatim(words, span)
+                doc = owner[:len(runs)]
+                good = np.arange(len(runs)) + span <= ends[doc]
+                if wanted is None:
+                    good &= bare[doc] & (np.minimum(counts[doc], size) == span)
+                else:
+                    good &= wanted.test(runs)
+                    if span < literals:
+                        good &= counts[doc] == span
+                at = np.flatnonzero(good)
+                if len(at):
+                    yield frame(runs, at, [[]] * len(at), span)
     return work
 
 
@@ -111,19 +139,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     An item has leaked when at least ``share`` of its windows are found consistently, on alignments
     that differ by less than the item's length. A window
-    needs ``literals`` words that are no placeholders. Items or documents with fewer than ``size``
-    words, missing texts and rows without an id match nothing; rows that repeat an id are
-    taken as parts of one text. Other columns are ignored; empty tables give no rows.
+    needs ``literals`` words that are no placeholders. Items without such a window, short ones among
+    them, are only found word for word; those of fewer than ``literals`` words only where they are
+    all that a document says. Missing texts, texts without words and rows without an id match
+    nothing; rows that repeat an id are taken as parts of one text. Other columns are ignored; empty
+    tables give no rows.
     """
-    schema = "window bigint, id bigint, at bigint, slots array<bigint>, length bigint"
+    schema = "window bigint, id bigint, at bigint, slots array<bigint>, length bigint, span int"
     items = (benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
              .where("id is not null"))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     known = tasks.stored(tasks.map_batches(items, _windows(size, literals), schema), "item-windows")
     wanted = tasks.members(known.select("window"), known.count())
-    found = tasks.map_batches(docs, _windows(size, literals, wanted), schema)
+    spans = tuple(r["span"] for r in known.where("span > 0").select("span").distinct().collect())  # size at most
+    found = tasks.map_batches(docs, _windows(size, literals, wanted, spans), schema)
     sizes = known.groupBy(F.col("id").alias("item_id")).agg(F.count("*").alias("windows"))
-    aligned = (found.drop("length")
+    aligned = (found.drop("length", "span")
                .join(known.select("window", F.col("id").alias("item_id"), F.col("at").alias("item_at"),
                                   F.col("slots").alias("item_slots"), "length"), "window")
                .groupBy(F.col("id").alias("doc_id"), "item_id", "length", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -227,6 +227,18 @@ def test_licences(spark):
         (1, "MIT", "document"), (4, "MIT", "line")]
 
 
+def test_licence_lines_of_marks_are_not_looked_up(spark, capsys):
+    data = [(i, "---\n}\n***\n" * 50) for i in range(20)] + [(99, "---\nreleased under the MIT license\n---\nmore")]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    marks = [("odd", "notice", "--- ***"), *licence_digests.licence_texts.known()]
+    found = licence_digests.find_licences(docs, known=marks)
+    assert [(r["doc_id"], r["licence"], r["n_found"]) for r in found.collect()] == [(99, "MIT", 1)]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_full_licence_texts(spark):
     folder = os.path.join(os.path.dirname(licence_digests.__file__), "licences")
     full = {}
@@ -258,9 +270,49 @@ def test_language_model(docs):
         assert found[i]["score"] < 0
 
 
-def test_class_model_is_a_distribution():
-    weights = np.random.default_rng(1).normal(size=(maxent_lm.FEATURES + 1, maxent_lm.CLASSES))
-    assert np.allclose(np.exp(maxent_lm.log_softmax(weights, np.arange(500))).sum(axis=1), 1)
+def test_language_model_is_a_distribution():
+    weights = np.random.default_rng(1).normal(size=(maxent_lm.BIASES + 100, maxent_lm.WIDTH)).astype(np.float32)
+    leaves = np.arange(maxent_lm.WIDTH ** 2)
+    for word in (0, 12345):
+        contexts = np.full((3, len(leaves)), word, np.uint64)
+        assert (10 ** maxent_lm.log_probabilities(weights, leaves, contexts)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_gradient_counts_match_brute_force():
+    draw = np.random.default_rng(2)
+    weights = draw.normal(size=(maxent_lm.BIASES + 30, maxent_lm.WIDTH)).astype(np.float32)
+    leaves, contexts = draw.integers(0, 4096, 500), draw.integers(0, 9, (3, 500)).astype(np.uint64)
+    seen, expected = np.zeros_like(weights), np.zeros_like(weights)
+    maxent_lm.add_counts(seen, expected, weights, leaves, contexts)
+    slow_seen, slow_expected = np.zeros(weights.shape), np.zeros(weights.shape)
+    for i, leaf in enumerate(leaves):
+        for kind, outcome in ((0, leaf // 64), (leaf // 64 + 1, leaf % 64)):
+            rows = maxent_lm.table_rows(contexts[:, i:i + 1], kind, len(weights))[:, 0]
+            chance = np.exp(weights[rows].sum(axis=0))
+            for row in rows[1:]:
+                slow_seen[row, outcome] += 1
+                slow_expected[row] += chance / chance.sum()
+    assert np.array_equal(seen, slow_seen)
+    assert np.allclose(expected, slow_expected, atol=1e-3)
+
+
+def test_language_model_learns_word_pairs(spark):
+    """Every second word follows from the word before it."""
+    follows = {w: WORDS[(i * 7 + 3) % len(WORDS)] for i, w in enumerate(WORDS)}
+    data = []
+    for i in range(400):
+        draw = random.Random(i)
+        words = []
+        for _ in range(60):
+            first = draw.choice(WORDS)
+            words += [first, follows[first]]
+        data.append((i, " ".join(words)))
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    held = [r for r in maxent_lm.score_documents(docs).collect() if r["held_out"]]
+    tokens = sum(r["n_tokens"] for r in held)
+    base, score = (sum(r[c] for r in held) / tokens for c in ("base_score", "score"))
+    assert base < -1.6  # 48 words, all equally frequent
+    assert score > -1.2  # every other word is certain: -0.84 at best
 
 
 def test_pieces_equal_the_merges(docs):
@@ -310,6 +362,23 @@ def test_benchmark_leaks_with_one_deviating_value(spark):
     assert leaks(spark, item, copies) == {1, 2, 3}
 
 
+def test_short_benchmark_items_match_brute_force(spark):
+    items = {1: "What is the capital of France?", 2: "Yes", 3: "3 4 5 6 7 8 9 10 11 12", 4: "Name two rivers", 5: "?", 6: ""}
+    texts = {1: "what is the capital of France", 2: prose(1, 30) + " What is the capital of France? Yes", 3: "yes!",
+             4: "Yes and no", 5: "What is the capital of Peru?", 6: prose(2, 9) + " 3 4 5 6 7 8 9 10 11 12 13", 7: None,
+             8: "name two rivers", 9: "3 4 5 6", 10: "the capital of France? What is", 11: "Please name two rivers"}
+    found = decontamination.benchmark_matches(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                              spark.createDataFrame(list(items.items()), "item_id long, text string"))
+
+    def words(text):
+        return [w.strip("?!.") or w for w in (text or "").lower().split()]
+
+    expected = {(d, i) for d, text in texts.items() for i, item in items.items() if (own := words(item))
+                and (words(text) == own if len(own) < 4 else f" {' '.join(own)} " in f" {' '.join(words(text))} ")}
+    assert {(r["doc_id"], r["item_id"]) for r in found.where("leaked").collect()} == expected
+    assert {(1, 1), (2, 1), (3, 2), (6, 3), (8, 4)} == expected
+
+
 def test_quality_selection(spark):
     good = [(i, prose(i, 80)) for i in range(300)]
     bad = [(i, " ".join(w.upper() + "!!" for w in prose(i, 80).split())) for i in range(300, 400)]
