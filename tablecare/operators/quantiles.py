@@ -35,9 +35,8 @@ def _lerp(a: float, b: float, t: float) -> float:
 
 
 class _Target:
-    def __init__(self, col: str, p: float, n: int):
-        self.col, self.p, self.n = col, p, n
-        pos = p * (n - 1)
+    def __init__(self, col: str, pos: float, n: int):
+        self.col, self.n = col, n
         self.k = int(math.floor(pos))
         self.frac = pos - self.k
         self.k_hi = min(self.k + 1, n - 1)
@@ -177,6 +176,28 @@ def _read_ranks(df: DataFrame, targets: list[_Target]) -> list[tuple[float, floa
     return result
 
 
+def _neighbours(df: DataFrame, targets: list[_Target], accuracy: int,
+                max_bracket_rows: int) -> list[tuple[float, float]]:
+    """Values at ranks k and k+1 of each target."""
+    wide = [t for t in targets if t.size > max_bracket_rows]
+    if wide:
+        _narrow(df, wide, accuracy)
+    # What one approximate pass leaves wide, as a very common value does, is settled by counting.
+    counted = {id(t): neighbours_at(df.select(_value(df, t.col).alias("v")).where(
+        _in_bracket(F.col("v"), t.lo, t.hi)), t.k - t.below) for t in targets if t.size > max_bracket_rows}
+    read = [t for t in targets if id(t) not in counted]
+    found = iter(_read_ranks(df, read) if read else [])
+    return [counted[id(t)] if id(t) in counted else next(found) for t in targets]
+
+
+def values_at_ranks(df: DataFrame, cols: Sequence[str], ranks: Sequence[int], n: int,
+                    max_bracket_rows: int = MAX_BRACKET_ROWS) -> dict[str, list[float]]:
+    """The value at each rank (from 0, ascending) of each column, all ``n`` values being present."""
+    targets = [_Target(c, rank, n) for c in cols for rank in ranks]
+    found = iter(_neighbours(df, targets, DEFAULT_ACCURACY, max_bracket_rows))
+    return {c: [next(found)[0] for _ in ranks] for c in cols}
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     accuracy: int = DEFAULT_ACCURACY,
                     max_bracket_rows: int = MAX_BRACKET_ROWS,
@@ -200,17 +221,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     for i, c in enumerate(cols):
         n = counts[f"n{i}"]
         if n:
-            targets += [_Target(c, float(p), n) for p in probs]
-    if targets:
-        wide = [t for t in targets if t.size > max_bracket_rows]
-        if wide:
-            _narrow(df, wide, accuracy)
-        # What one approximate pass leaves wide, as a very common value does, is settled by counting.
-        counted = {id(t): neighbours_at(df.select(_value(df, t.col).alias("v")).where(
-            _in_bracket(F.col("v"), t.lo, t.hi)), t.k - t.below) for t in targets if t.size > max_bracket_rows}
-        read = [t for t in targets if id(t) not in counted]
-        found = iter(_read_ranks(df, read) if read else [])
-        ranks = [counted[id(t)] if id(t) in counted else next(found) for t in targets]
+            targets += [_Target(c, float(p) * (n - 1), n) for p in probs]
+    ranks = _neighbours(df, targets, accuracy, max_bracket_rows)
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
     j = 0
     for i, c in enumerate(cols):

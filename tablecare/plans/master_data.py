@@ -17,6 +17,7 @@ from tablecare.functions.text import title_case
 from tablecare.operators.keys import attach_key_stats
 from tablecare.plans import pipeline
 from tablecare.plans import sql_text as Q
+from tablecare.session import materialize
 from tablecare.sources.tables import customer_register, order_rows, product_catalog
 from tablecare.spec import SALES
 
@@ -90,6 +91,39 @@ FROM cl c LEFT JOIN customer_register r ON r.customer_id = c.customer_id
 WHERE c.customer_identity_flag GROUP BY c.customer_id"""
 
 
+def identity_conflict_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each name of a customer ID that has several, with its orders and how it compares
+    with the registered name.
+
+    The rows are first added up per customer and name. An account that many people share has very
+    many names, so what belongs to the customer is attached to them by the salted join.
+    """
+    rows = pipeline.cleaned_rows(order_rows(spark, folder)).dropna(subset=[S.customer_id, S.customer_name])
+    names = materialize(rows.groupBy(S.customer_id, S.customer_name).agg(
+        F.count(F.lit(1)).alias("order_rows"),
+        F.coalesce(F.sum(present(S.total_sales)), F.lit(0.0)).alias("revenue"),
+        F.min(S.order_date).alias("first_order"), F.max(S.order_date).alias("last_order")), "customer-names")
+    register = customer_register(spark, folder).select(S.customer_id, F.col(S.customer_name).alias("registered_name"))
+    several = names.groupBy(S.customer_id).agg(F.count(F.lit(1)).alias("_names")).where("_names > 1") \
+        .join(register, S.customer_id, "left")
+    name, registered = F.col(S.customer_name), F.col("registered_name")
+    match = F.when(registered.isNull(), "unlisted").when(name == registered, "same") \
+        .when(F.lower(name) == F.lower(registered), "spelling").otherwise("other")
+    return attach_key_stats(names, several, [S.customer_id], "_names").where("_names is not null") \
+        .select(*names.columns, "registered_name", match.alias("name_match"))
+
+
+IDENTITY_CONFLICT_NAMES_SQL = Q.ENRICHED_CTE + """
+SELECT e.customer_id, e.customer_name, count(*) AS order_rows,
+  coalesce(sum(total_sales) FILTER (WHERE NOT isnan(total_sales)), 0) AS revenue,
+  min(order_date) AS first_order, max(order_date) AS last_order, any_value(r.customer_name) AS registered_name,
+  CASE WHEN any_value(r.customer_name) IS NULL THEN 'unlisted'
+    WHEN any_value(r.customer_name) = e.customer_name THEN 'same'
+    WHEN lower(any_value(r.customer_name)) = lower(e.customer_name) THEN 'spelling' ELSE 'other' END AS name_match
+FROM enriched e LEFT JOIN customer_register r ON r.customer_id = e.customer_id
+WHERE customer_identity_flag AND e.customer_name IS NOT NULL GROUP BY e.customer_id, e.customer_name"""
+
+
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     cat = product_catalog(spark, folder).select(
         F.col(S.product).alias("catalog_product"), F.col(S.category).alias("catalog_category"),
