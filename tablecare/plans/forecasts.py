@@ -17,9 +17,10 @@ from tablecare.spec import SALES, SalesSpec
 
 MONTHS_AHEAD = 3
 # What a month counts for the recent level against the month after it.
-DECAY = 0.9
-# How many years of the same calendar month weigh as much as the recent level.
-LEVEL_YEARS = 4
+DECAY = 0.97
+# How many years of the same calendar month weigh as much as the recent level. A few years say little
+# about a season, since single months vary much.
+LEVEL_YEARS = 12
 
 
 def monthly_forecast(rows: DataFrame, ahead: int = MONTHS_AHEAD, spec: SalesSpec = SALES) -> DataFrame:
