@@ -1,10 +1,11 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-A token's probability has three factors: its class given the words before it, its leaf within
-the class given the same words, and its share of the leaf. Frequent words have leaves of their
-own, as many as the vocabulary holds up to ``OWN``; all others share leaves by their ending.
-Class and leaf are predicted by softmaxes over hashed features of the real words before: the last
-one (word pairs), the last two, and the last but one alone (a pair that skips a word).
+A token's probability has four factors: its class given the words before it, its subclass within
+the class and its leaf within the subclass given the same words, and its share of the leaf. Frequent
+words have leaves of their own, as many as the vocabulary holds up to ``OWN``; all others share
+leaves by their ending. Each choice is predicted by a softmax over hashed features of the real words
+before: the last one (word pairs), the last two, and the last but one alone (a pair that skips a
+word).
 
 Each update reads a part of the training texts, and together the updates read every text once.
 Tasks send the rows of the weight table that they touched; Spark sums them by row.
@@ -25,16 +26,17 @@ from pyspark.sql import functions as F
 
 from tablecare.llm import hashing, tasks
 
-WIDTH = 64  # classes, and leaves in each class
+WIDTH = 16  # classes, subclasses in each class, and leaves in each subclass
+LEAVES = WIDTH ** 3
 ENDINGS = 512  # leaves shared by words with the same ending
-OWN = WIDTH * WIDTH - ENDINGS - 1  # leaf 0 is the end of a text, then words with a leaf of their own
-BIASES = WIDTH + 1  # first rows of the weight table: classes, then the leaves of each class
-LEAST_ROWS, MOST_ROWS = 1 << 10, 1 << 17  # hashed rows; the largest table takes 32 MB
-BYTES_PER_ROW = 1 << 15  # training text for each hashed row
+OWN = LEAVES - ENDINGS - 1  # leaf 0 is the end of a text, then words with a leaf of their own
+BIASES = 1 + WIDTH + WIDTH ** 2  # first rows of the weight table, one for each choice
+LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 19  # hashed rows; the largest table takes 32 MB
+BYTES_PER_ROW = 1 << 13  # training text for each hashed row
 UPDATES, STEP, PRIOR = 4, 0.5, 2.0
 HELD_OUT_FOLDS, HELD_OUT = 5, 1
 GROUP_BYTES = 16 << 20
-BLOCK = 1 << 11  # tokens scored at once, few enough for the processor's cache
+BLOCK = 1 << 13  # tokens scored at once, few enough for the processor's cache
 
 
 def held_out(doc_id) -> bool:
@@ -73,10 +75,16 @@ def sequences(words: np.ndarray, leaves: np.ndarray, counts: np.ndarray) -> tupl
     return leaf, np.stack([last + salt, hashing.mix(last * salt + second), second * salt])
 
 
-def table_rows(contexts: np.ndarray, classes: np.ndarray | int, size: int) -> np.ndarray:
-    """Rows of the weight table for each token: its bias, then its hashed features. ``classes`` is 0
-    for predicting a class, and the class plus one for predicting a leaf within it."""
-    kind = np.broadcast_to(np.asarray(classes, np.uint64), contexts.shape[1:])
+def choices(leaf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The three choices that lead to each leaf: the number of the choice and its outcome."""
+    subclass = leaf // WIDTH
+    group = subclass // WIDTH
+    return [(np.zeros_like(leaf), group), (1 + group, subclass % WIDTH), (1 + WIDTH + subclass, leaf % WIDTH)]
+
+
+def table_rows(contexts: np.ndarray, choice: np.ndarray, size: int) -> np.ndarray:
+    """Rows of the weight table for each token's choice: its bias, then its hashed features."""
+    kind = choice.astype(np.uint64)
     hashed = hashing.mix(contexts + kind * np.uint64(0xD6E8FEB86659FD93)) % np.uint64(size - BIASES)
     return np.concatenate([kind[None], hashed + np.uint64(BIASES)]).astype(np.int64)
 
@@ -94,46 +102,25 @@ def softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def log_probabilities(weights: np.ndarray, leaf: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """Log10 probability of every token's leaf."""
-    out = np.empty(len(leaf))
+    out = np.zeros(len(leaf))
     for lo in range(0, len(leaf), BLOCK):
-        own, context = leaf[lo:lo + BLOCK], contexts[:, lo:lo + BLOCK]
-        at = np.arange(len(own))
-        of_class = softmax(weights, table_rows(context, 0, len(weights)))[at, own // WIDTH]
-        of_leaf = softmax(weights, table_rows(context, own // WIDTH + 1, len(weights)))[at, own % WIDTH]
-        out[lo:lo + BLOCK] = np.log10(np.maximum(of_class, 1e-30)) + np.log10(np.maximum(of_leaf, 1e-30))
+        for choice, outcome in choices(leaf[lo:lo + BLOCK]):
+            found = softmax(weights, table_rows(contexts[:, lo:lo + BLOCK], choice, len(weights)))
+            out[lo:lo + BLOCK] += np.log10(np.maximum(found[np.arange(len(outcome)), outcome], 1e-30))
     return out
 
 
-def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows and the sums of their values. ``rows`` may run through ``values`` several
-    times. Neighbours of the same row are added pair by pair until each row stands once."""
-    order = np.argsort(rows)
-    rows, values = rows[order], values.take(order % len(values), axis=0)
-    while True:
-        new = np.append(True, rows[1:] != rows[:-1])
-        if new.all():
-            return rows, values
-        first = np.flatnonzero(new)
-        place = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
-        odd = place % 2 == 1
-        kept = np.flatnonzero(~odd)
-        paired = np.flatnonzero(np.append(odd[1:], False)[kept])
-        total = values.take(kept, axis=0)
-        total[paired] += values.take(kept[paired] + 1, axis=0)
-        rows, values = rows[kept], total
-
-
 def add_counts(seen: np.ndarray, expected: np.ndarray, weights: np.ndarray, leaf: np.ndarray,
                contexts: np.ndarray) -> None:
     """Add up, for every weight, how often its outcome occurred with its feature and how often the
     model expects that. Their difference is the gradient. The biases stay as they are."""
     for lo in range(0, len(leaf), BLOCK):
-        own, context = leaf[lo:lo + BLOCK], contexts[:, lo:lo + BLOCK]
-        for kind, outcome in ((0, own // WIDTH), (own // WIDTH + 1, own % WIDTH)):
-            rows = table_rows(context, kind, len(weights))
+        for choice, outcome in choices(leaf[lo:lo + BLOCK]):
+            rows = table_rows(contexts[:, lo:lo + BLOCK], choice, len(weights))
             np.add.at(seen.reshape(-1), (rows[1:] * WIDTH + outcome).ravel(), np.float32(1))
-            row, total = sums_by_row(rows[1:].ravel(), softmax(weights, rows))
-            expected[row] += total
+            found = softmax(weights, rows).ravel()
+            for row in rows[1:]:
+                np.add.at(expected.reshape(-1), (row[:, None] * WIDTH + np.arange(WIDTH)).ravel(), found)
 
 
 def step(weights: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> None:
@@ -168,11 +155,12 @@ def own_leaves(words: np.ndarray, leaves: np.ndarray, frequent: pd.Series) -> np
 
 def first_weights(totals: np.ndarray, rows: int) -> np.ndarray:
     """A weight table whose biases give every leaf its share of the training tokens."""
-    shares = totals + 0.5 * (np.arange(WIDTH * WIDTH) > OWN)  # unseen words fall on the leaves by ending
-    shares = np.maximum(shares, 1e-9).reshape(WIDTH, WIDTH)
+    shares = totals + 0.5 * (np.arange(LEAVES) > OWN)  # unseen words fall on the leaves by ending
+    leaves = np.maximum(shares, 1e-9).reshape(-1, WIDTH)
+    subclasses = leaves.sum(axis=1).reshape(-1, WIDTH)
+    outcomes = np.concatenate([subclasses.sum(axis=1)[None], subclasses, leaves])
     weights = np.zeros((BIASES + rows, WIDTH), np.float32)
-    weights[0] = np.log(shares.sum(axis=1) / shares.sum())
-    weights[1:BIASES] = np.log(shares / shares.sum(axis=1, keepdims=True))
+    weights[:BIASES] = np.log(outcomes / outcomes.sum(axis=1, keepdims=True))
     return weights
 
 
@@ -267,7 +255,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            .groupBy("word").agg(F.min("kind").alias("kind"), F.sum("n").alias("n")), "word-counts")
     top = counted.orderBy(F.desc("n"), "word").limit(OWN).toPandas()
     frequent = pd.Series(np.arange(1, len(top) + 1), top["word"].to_numpy(np.int64)).sort_index()
-    totals, types = np.zeros(WIDTH * WIDTH), np.zeros(WIDTH * WIDTH)
+    totals, types = np.zeros(LEAVES), np.zeros(LEAVES)
     for row in counted.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
         totals[row["kind"]], types[row["kind"]] = row["n"], row["types"]
     np.subtract.at(totals, top["kind"].to_numpy(np.int64), top["n"])

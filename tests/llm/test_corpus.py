@@ -272,7 +272,7 @@ def test_language_model(docs):
 
 def test_language_model_is_a_distribution():
     weights = np.random.default_rng(1).normal(size=(maxent_lm.BIASES + 100, maxent_lm.WIDTH)).astype(np.float32)
-    leaves = np.arange(maxent_lm.WIDTH ** 2)
+    leaves = np.arange(maxent_lm.LEAVES)
     for word in (0, 12345):
         contexts = np.full((3, len(leaves)), word, np.uint64)
         assert (10 ** maxent_lm.log_probabilities(weights, leaves, contexts)).sum() == pytest.approx(1, abs=1e-4)
@@ -286,8 +286,8 @@ def test_gradient_counts_match_brute_force():
     maxent_lm.add_counts(seen, expected, weights, leaves, contexts)
     slow_seen, slow_expected = np.zeros(weights.shape), np.zeros(weights.shape)
     for i, leaf in enumerate(leaves):
-        for kind, outcome in ((0, leaf // 64), (leaf // 64 + 1, leaf % 64)):
-            rows = maxent_lm.table_rows(contexts[:, i:i + 1], kind, len(weights))[:, 0]
+        for kind, outcome in ((0, leaf // 256), (1 + leaf // 256, leaf // 16 % 16), (17 + leaf // 16, leaf % 16)):
+            rows = maxent_lm.table_rows(contexts[:, i:i + 1], np.array([kind]), len(weights))[:, 0]
             chance = np.exp(weights[rows].sum(axis=0))
             for row in rows[1:]:
                 slow_seen[row, outcome] += 1
