@@ -67,7 +67,7 @@ def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     return {
         "email": _emails(text),
         "ip": [m.span() for m in ADDRESS.finditer(text)
-               if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))],
+               if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))],
         "card": [m.span() for m in CARD.finditer(text)
                  if m.end() - m.start() >= 13 and 13 <= len(d := digits(m)) <= 19 and luhn(d)],
         "phone": [m.span() for m in PHONE.finditer(text) if 9 <= len(digits(m)) <= 15] if "+" in text else [],

@@ -56,9 +56,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document: counts per kind, a digest of the plain spans and
     all spans as text."""
     found = personal_data_spans.find_personal_data(documents(spark, folder))
-    plain = F.array_join(F.flatten(F.array(*[
-        F.transform(kind, lambda s, k=kind: F.concat_ws(":", F.lit(k), s["start"], s["end"]))
-        for kind in personal_data_spans.KINDS])), ",")
+
+    def places(kind):
+        # A second parameter of the lambda would receive the position in the array.
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    plain = F.array_join(F.flatten(F.array(*[places(kind) for kind in personal_data_spans.KINDS])), ",")
     return found.select(
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in personal_data_spans.KINDS],
         F.sha2(plain, 256).alias("base_sha256"),
