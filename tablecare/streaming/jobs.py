@@ -30,6 +30,7 @@ from tablecare.spec import SALES, SalesSpec
 
 S = SALES
 BATCH = "_batch"
+ALERT_GROUPS = 1024
 
 
 def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -200,8 +201,9 @@ def identity_alerts(stream: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
     arrives. Rows count in the order of ``loaded_at`` and position.
 
     Names are trimmed and placeholders count as missing; rows without customer or name are left out.
-    The state holds each customer's first name and whether its alert is out, so no alert is repeated
-    after a restart. A row that arrives in a later micro-batch than its load time calls for is
+    The state holds each customer's first name until its alert is out, so no alert is repeated after a
+    restart. Customers share ``ALERT_GROUPS`` groups of state, each handled at once: a call per customer
+    would cost far more than the comparison. A row that arrives in a later micro-batch than its load time calls for is
     compared as it comes; an alert that is out is never taken back.
     """
     s, order = spec, ["loaded_at", spec.position]
@@ -211,24 +213,22 @@ def identity_alerts(stream: DataFrame, spec: SalesSpec = SALES) -> DataFrame:
     time = dict(named.dtypes)["loaded_at"]
 
     def alert(key, batches, state):
-        first, alerted = state.get if state.exists else (None, False)
-        rows = pd.concat(batches)
-        if alerted:
-            return
-        rows = rows.sort_values(order)
-        known = first is not None
-        first = first if known else rows[s.customer_name].iloc[0]
-        others = rows[rows[s.customer_name] != first]
-        if len(others) or not known:
-            state.update((first, len(others) > 0))
+        known = dict(state.get[0]) if state.exists else {}  # first names, None once the alert is out
+        rows = pd.concat(batches).sort_values(order)
+        firsts = rows.drop_duplicates(s.customer_id)
+        known = dict(zip(firsts[s.customer_id], firsts[s.customer_name])) | known
+        rows["first_name"] = [known[c] for c in rows[s.customer_id]]
+        others = rows[rows["first_name"].notna() & (rows["first_name"] != rows[s.customer_name])]
+        others = others.drop_duplicates(s.customer_id)
+        state.update((known | dict.fromkeys(others[s.customer_id]),))
         if len(others):
-            yield pd.DataFrame({s.customer_id: [key[0]], "first_name": [first],
-                                "new_name": [others[s.customer_name].iloc[0]],
-                                s.position: [others[s.position].iloc[0]], "loaded_at": [others["loaded_at"].iloc[0]]})
+            yield others.rename(columns={s.customer_name: "new_name"})[
+                [s.customer_id, "first_name", "new_name", s.position, "loaded_at"]]
 
-    return earliest_names(named, s).groupBy(s.customer_id).applyInPandasWithState(
+    group = F.pmod(F.xxhash64(s.customer_id), F.lit(ALERT_GROUPS))
+    return earliest_names(named, s).withColumn("_group", group).groupBy("_group").applyInPandasWithState(
         alert, f"{s.customer_id} string, first_name string, new_name string, {s.position} bigint, loaded_at {time}",
-        "first_name string, alerted boolean", "append", GroupStateTimeout.NoTimeout)
+        "first_names map<string, string>", "append", GroupStateTimeout.NoTimeout)
 
 
 def row_cleaned_stream(stream: DataFrame, spec: SalesSpec = SALES) -> DataFrame:

@@ -91,6 +91,21 @@ def test_identity_alerts_are_raised_once_across_a_restart(spark, tmp_path):
     assert got == [("C1", "Ann", "ann", 3, 3), ("C2", "Bo", "Jo", 22, 11), ("C4", "Soon", "Late", 11, 5)]
 
 
+def test_identity_alerts_keep_customers_in_shared_groups(spark, tmp_path):
+    """A call and a state row per customer would take hours for millions of customers."""
+    import datetime as dt
+    src, sink, ckpt = (str(tmp_path / x) for x in ("src", "sink", "ckpt"))
+    os.makedirs(src)
+    base = rows(0, 3000, "2025-01-01", dt.datetime(2025, 1, 10))
+    write(spark, src, "a", [r[:6] + (f"C{i % 1500}", "Eve" if i == 2999 else "Ann") + r[8:] for i, r in enumerate(base)])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    query = S.run_append_stream(S.identity_alerts(S.order_stream(spark, src + "/*", schema=schema)), sink, ckpt)
+    query.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert states and max(states) <= S.ALERT_GROUPS
+    assert [tuple(r)[:4] for r in spark.read.parquet(sink).collect()] == [("C1499", "Ann", "Eve", 2999)]
+
+
 def test_watermark_drops_rows_older_than_the_bound(spark, tmp_path):
     import datetime as dt
     src, sink, ckpt = (str(tmp_path / x) for x in ("src", "sink", "ckpt"))
