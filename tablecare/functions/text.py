@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Outer characters removed by trimming: Unicode White_Space plus the separators U+001C-U+001F.
-OUTER_SPACE_PATTERN = r"\A[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\x1f]+\z"
+OUTER_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + \
+    "\u2028\u2029\u202f\u205f\u3000"
 
 # Maximal runs of cased letters, or of anything else; a title-cased word is one letter run.
 CASED_RUN_PATTERN = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
@@ -26,10 +27,11 @@ def _col(c: str | Column) -> Column:
 def trim_outer(c: str | Column) -> Column:
     """Strip leading and trailing white space (Unicode White_Space and U+001C-U+001F).
 
-    ``F.trim`` only strips the ASCII space, so a regular expression does the work.
-    Inner characters, including U+200B, are kept. NULL stays NULL.
+    ``F.trim`` alone only strips the ASCII space, so the characters are listed. A regular
+    expression would search the whole text instead of its ends. Inner characters, including
+    U+200B, are kept. NULL stays NULL.
     """
-    return F.regexp_replace(_col(c).cast("string"), OUTER_SPACE_PATTERN, "")
+    return F.btrim(_col(c).cast("string"), F.lit(OUTER_SPACE))
 
 
 def nullify(c: str | Column, tokens: Iterable[str]) -> Column:

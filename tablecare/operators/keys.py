@@ -104,7 +104,8 @@ def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], out: str,
     passing a materialized one keeps the count from recomputing ``df``'s plan.
     """
     require_columns(df, keys)
-    stats = (df if source is None else source).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # Only shared keys meet the rows: most keys have one row, which then matches nothing.
+    stats = (df if source is None else source).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     joined = attach_key_stats(df, stats, keys, "_rows", null_safe=True, total_rows=total_rows)
     return joined.withColumn(out, F.coalesce(F.col("_rows") > 1, F.lit(False))).drop("_rows")
 

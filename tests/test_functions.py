@@ -97,3 +97,14 @@ def test_flag_missing_and_truncate(spark):
 def test_title_case_leaves_symbols_alone(spark):
     df = spark.createDataFrame([("5 ⅷ",), ("2Ⅳ",), ("ⓐbc",)], "t string")
     assert [r[0] for r in df.select(title_case("t")).collect()] == ["5 ⅷ", "2Ⅳ", "ⓐBc"]
+
+
+def test_trimming_strips_every_white_space_character_without_a_pattern(spark):
+    """Every character at both ends, against Java's White_Space property."""
+    from tablecare.functions.text import trim_outer
+    pattern = r"\A[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\x1f]+\z"
+    texts = [f"{chr(i)}{chr(i)}a{chr(i)}b{chr(i)}" for i in range(0x10000) if not 0xd800 <= i < 0xe000] + [" \u3000", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    trimmed = df.select("t", trim_outer("t").alias("got"))
+    assert trimmed.where(~F.col("got").eqNullSafe(F.regexp_replace("t", pattern, ""))).count() == 0
+    assert "regexp" not in trimmed._jdf.queryExecution().executedPlan().toString()
