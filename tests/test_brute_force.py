@@ -190,3 +190,17 @@ def test_dependencies_of_few_rows(spark):
     assert got["category", "product"] == (4, 2, 0.0)
     assert got["product", "price"] == (4, 1, 0.0)
     assert got["product", "nothing"] == got["nothing", "price"] == (0, 0, None)
+
+
+def test_values_in_one_row_are_counted_together(spark):
+    """Made-up orders: of 100 order IDs only one is shared, so each city has two combinations with them at most."""
+    frame = spark.createDataFrame([(f"O{max(i, 1)}", "AB"[i % 2], None if i == 9 else i % 5) for i in range(101)],
+                                  "order_id string, city string, units int")
+    pairs = {(r["pair"], r["a"], r["b"]): r["count"] for r in dependencies.value_pairs(frame, frame.columns).collect()}
+    assert {k: n for k, n in pairs.items() if k[0] == 0} == {
+        (0, None, "A"): 50, (0, None, "B"): 49, (0, "O1", "A"): 1, (0, "O1", "B"): 1}
+    got = {(r[0], r[1]): tuple(r)[2:] for r in dependencies.column_dependencies(frame, frame.columns).collect()}
+    assert got["order_id", "city"] == (101, 100, pytest.approx(1 / 101))
+    assert got["city", "order_id"] == (101, 2, pytest.approx(99 / 101))
+    assert got["order_id", "units"] == (100, 99, pytest.approx(1 / 100))
+    assert got["units", "order_id"] == (100, 5, pytest.approx(95 / 100))
