@@ -60,6 +60,7 @@ class Transducer:
         self.bytes = {int(t[3:5], 16): i for i, t in enumerate(self.texts) if model.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.ids = {t: i for i, t in enumerate(self.texts) if not special[i]}
+        self.coded = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
         self.rank = {t: -model.get_score(i) for t, i in self.ids.items()}
         self.states: dict = {}  # reading a character leads to the next state; "" has the piece read so far
         for text in self.ids:
@@ -110,43 +111,46 @@ class Transducer:
 
     def shortest_path(self, part: str) -> list[str]:
         """Pieces of the cheapest path. Every start of a text has a free path of its own, so the first
-        one found to a place is the cheapest, and others to it need no look."""
+        one found to a place is the cheapest, and others to it need no look. Once the end is reached,
+        no later start can lie on its path."""
         size = len(part)
         best: list[str | None] = [""] + [None] * size
         for start in range(size):
-            last, state = best[start], self.states
+            last, state, end = best[start], self.states, start
             costs = self.steps_from(last)
-            for end in range(start, size):
-                state = state.get(part[end])
-                if state is None and end > start:
+            for char in part[start:]:
+                state, end = state.get(char), end + 1
+                if state is None and end > start + 1:
                     break
-                piece = state and state.get("")
-                if piece is None and end == start:
-                    piece = part[start]
-                if piece and best[end + 1] is None:
-                    cost = costs.get(piece)
-                    if cost is None:
-                        cost = costs[piece] = self.step_cost(last, piece)
-                    if not cost:
-                        best[end + 1] = piece
+                if best[end] is None:
+                    piece = state and state.get("")
+                    if piece is None and end == start + 1:
+                        piece = char
+                    if piece:
+                        cost = costs.get(piece)
+                        if cost is None:
+                            cost = costs[piece] = self.step_cost(last, piece)
+                        if not cost:
+                            best[end] = piece
                 if state is None:
                     break
+            if best[size] is not None:
+                break
         out, end = [], size
         while end:
             out.append(best[end])
             end -= len(out[-1])
         return out[::-1]
 
+    def byte_ids(self, piece: str) -> bytes:
+        """Ids of the bytes of a character without a piece."""
+        return b"".join([self.bytes.get(b, self.unknown).to_bytes(4, "little")
+                         for b in piece.encode("utf-8", "surrogatepass")])
+
     def part_ids(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            out = []
-            for piece in self.shortest_path(part):
-                if piece in self.ids:
-                    out.append(self.ids[piece])
-                else:
-                    out += [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "surrogatepass")]
-            ids = np.array(out, "<u4").tobytes()
+            ids = b"".join([self.coded.get(piece) or self.byte_ids(piece) for piece in self.shortest_path(part)])
             if len(part) <= LONGEST_KEY:
                 self.parts.put(part, ids)
         return ids

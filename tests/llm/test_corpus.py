@@ -429,3 +429,10 @@ def test_empty_tables_give_no_rows(spark, empty):
                decontamination.benchmark_matches(empty, items), importance_resampling.select_documents(empty, labels),
                token_files.read_token_files(spark, folder)):
         assert df.collect() == []
+
+
+def test_path_search_ends_with_the_text():
+    transducer = piece_transducer.Transducer(piece_transducer.default_model())
+    word = max((t for t in transducer.ids if t.isalpha()), key=len)
+    assert transducer.shortest_path(word) == [word]
+    assert set(transducer.steps) == {""}  # no start within the word was looked at
