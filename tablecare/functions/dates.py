@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The whole text must be a four-digit year, a month and a day of one or two digits each.
-STRICT_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+STRICT_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -17,12 +17,13 @@ def parse_date(c: str | Column, fmt: str = "yyyy-M-d") -> Column:
     """Parse year-month-day text to a date; anything else becomes NULL.
 
     The shape test rejects spaces, times and short or long years, which the formatter
-    alone would accept. ``try_to_date`` rejects impossible days such as 30 February.
-    A value that is already a date passes through.
+    alone would accept. Impossible days such as 30 February are rejected. A value that is
+    already a date passes through. The default format is what a cast reads, which is faster
+    than a formatter.
     """
-    col = _col(c)
-    return F.when(col.cast("string").rlike(STRICT_DATE_SHAPE),
-                  F.try_to_date(col.cast("string"), fmt))
+    text = _col(c).cast("string")
+    date = text.try_cast("date") if fmt == "yyyy-M-d" else F.try_to_date(text, fmt)
+    return F.when(text.rlike(STRICT_DATE_SHAPE), date)
 
 
 def is_valid_date_text(c: str | Column, fmt: str = "yyyy-M-d") -> Column:

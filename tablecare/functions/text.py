@@ -18,6 +18,10 @@ OUTER_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr,
 CASED_RUN_PATTERN = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
 STARTS_WITH_LETTER = r"\A[\p{Lu}\p{Ll}\p{Lt}]"
 LETTERS_AND_SPACES = r"^[\p{Lu}\p{Ll}\p{Lt} ]*$"
+# Texts that a step leaves as they are, told by a short test: a visible ASCII character at both ends, and up
+# to eight title-cased ASCII words (longer texts take the general way).
+VISIBLE_ENDS = r"\A[!-~](?s:.*[!-~])?\z"
+TITLE_CASED = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+){0,7}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,9 +33,11 @@ def trim_outer(c: str | Column) -> Column:
 
     ``F.trim`` alone only strips the ASCII space, so the characters are listed. A regular
     expression would search the whole text instead of its ends. Inner characters, including
-    U+200B, are kept. NULL stays NULL.
+    U+200B, are kept. NULL stays NULL. Comparing with the list is slow, so texts without outer white
+    space are let through first.
     """
-    return F.btrim(_col(c).cast("string"), F.lit(OUTER_SPACE))
+    col = _col(c).cast("string")
+    return F.when(col.rlike(VISIBLE_ENDS), col).otherwise(F.btrim(col, F.lit(OUTER_SPACE)))
 
 
 def nullify(c: str | Column, tokens: Iterable[str]) -> Column:
@@ -58,6 +64,14 @@ def title_case(c: str | Column) -> Column:
 
 
 def clean_text(c: str | Column, tokens: Iterable[str], recase: bool) -> Column:
-    """One cleaning pass: trim, turn placeholder texts into NULL, optionally title-case."""
+    """One cleaning pass: trim, turn placeholder texts into NULL, optionally title-case.
+
+    A text that is title-cased already and no placeholder is let through first, since seeing that costs
+    far less than the steps.
+    """
+    tokens = list(tokens)
     v = nullify(trim_outer(c), tokens)
-    return title_case(v) if recase else v
+    if not recase:
+        return v
+    col = _col(c).cast("string")
+    return F.when(col.rlike(TITLE_CASED) & ~col.isin(tokens), col).otherwise(title_case(v))

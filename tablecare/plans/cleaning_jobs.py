@@ -18,6 +18,7 @@ from tablecare.operators.keys import (add_surrogate_key, attach_customer_stats,
                                       drop_exact_duplicates as dedup, flag_duplicate_keys)
 from tablecare.plans import pipeline
 from tablecare.plans import sql_text as Q
+from tablecare.session import materialize
 from tablecare.sources.tables import order_rows
 from tablecare.spec import SALES
 
@@ -246,7 +247,8 @@ def clean_until_stable(spark: SparkSession, folder: str, max_passes: int = 10) -
 
     One pass is not idempotent ('NONE' becomes 'None', which the next pass nulls), so
     passes repeat while any value of the table changed; ``passes`` counts, per row, the
-    passes that changed one of its five values.
+    passes that changed one of its five values. Each pass is stored, so the next one does not
+    repeat those before it.
     """
     df = order_rows(spark, folder).select(S.position, *TEXT)
     df = df.withColumn("passes", F.lit(0))
@@ -259,9 +261,10 @@ def clean_until_stable(spark: SparkSession, folder: str, max_passes: int = 10) -
         stepped = df.select(S.position, *[nxt[c].alias(c) for c in TEXT],
                             (F.col("passes") + changed.cast("int")).alias("passes"),
                             changed.alias("_changed"))
-        if not stepped.agg(F.bool_or("_changed")).first()[0]:
-            return df
+        stepped, seen = materialize(stepped, "cleaning-pass", observe=[F.bool_or("_changed").alias("changed")])
         df = stepped.drop("_changed")
+        if not seen["changed"]:
+            return df
     raise RuntimeError(f"text cleaning did not settle within {max_passes} passes")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecare.functions.dates import calendar_columns, parse_date
 from tablecare.functions.numeric import band, plain_decimal_text, round_half_even, total_mismatch
-from tablecare.functions.text import nullify, title_case, trim_outer
+from tablecare.functions.text import clean_text, nullify, title_case, trim_outer
 from tablecare.spec import AGE_BANDS, SALES, SENTINEL_TEXTS
 
 
@@ -40,11 +40,20 @@ def test_title_case_starts_words_after_any_non_letter(spark):
     assert got == ["T-Shirt", "O'Neil", "Men'S", "4K Tv", "A_B", "École", None, ""]
 
 
+def test_texts_let_through_equal_the_full_steps(spark):
+    """Made-up texts at the edge of what cleaning lets through without its full steps."""
+    texts = ["Ann", "Ann Lee", "Ann  Lee", "Ann lee", "AnN", "A B C D E F G H I", "a b c d e f g h i", "None", "Nan", "nan",
+             " None", "Ann\n", "\nAnn", "Ann\u3000", "\u00c9cole", "T-Shirt", "x", "", " ", "a\nb", None]
+    got = one_col(spark, texts, "string", lambda c: clean_text(c, SENTINEL_TEXTS, True))
+    assert got == ["Ann", "Ann Lee", "Ann  Lee", "Ann Lee", "Ann", "A B C D E F G H I", "A B C D E F G H I", None, "Nan", None,
+                   None, "Ann", "Ann", "Ann", "\u00c9cole", "T-Shirt", "X", None, None, "A\nB", None]
+
+
 def test_parse_date_is_strict(spark):
     got = one_col(spark, ["2025-2-5", "2025-02-30", "25/02/2025", "2025", "2025-02-25 10:00:00",
-                          "", " 2025-02-05", "2024-02-29", None], "string", parse_date)
+                          "", " 2025-02-05", "2024-02-29", None, "2025-02-05\n"], "string", parse_date)
     assert got == [dt.date(2025, 2, 5), None, None, None, None, None, None,
-                   dt.date(2024, 2, 29), None]
+                   dt.date(2024, 2, 29), None, None]
 
 
 def test_calendar_names_and_weekend(spark):

@@ -30,6 +30,12 @@ def test_master_data_join_pushes_filter(spark, data_dir):
     assert "PushedFilters: [IsNotNull(customer_id)]" in text
 
 
+def test_stable_cleaning_repeats_no_pass(spark, data_dir):
+    """The result is read from the last stored pass, not computed again from the order rows."""
+    files = cleaning_jobs.clean_until_stable(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    assert files and not any("order_rows" in f for f in files)
+
+
 def test_no_single_partition_window_over_rows(spark, data_dir):
     """Every exchange to one partition in the pipeline gathers an aggregate (the table of
     bucket sizes), never the order rows themselves."""
