@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from tablecare.plans import cleaning_jobs, profile_jobs, reports
+from tablecare.plans import cleaning_jobs, deliveries, profile_jobs, reports
 
 
 def plan(df) -> str:
@@ -36,6 +36,13 @@ def test_stable_cleaning_repeats_no_pass(spark, data_dir):
     assert files and not any("order_rows" in f for f in files)
 
 
+def test_restated_flags_join_one_row_per_order(spark, data_dir):
+    """Flags become rows of their own after the join of both runs, not before it."""
+    df = deliveries.restated_flags_after_last_load(spark, os.path.join(data_dir, "sf0.001"))
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Generate inline") < text.index("Join Inner")
+
+
 def test_no_single_partition_window_over_rows(spark, data_dir):
     """Every exchange to one partition in the pipeline gathers an aggregate (the table of
     bucket sizes), never the order rows themselves."""
