@@ -37,6 +37,7 @@ UPDATES, STEP, PRIOR = 4, 0.5, 2.0
 HELD_OUT_FOLDS, HELD_OUT = 5, 1
 GROUP_BYTES = 16 << 20
 BLOCK = 1 << 13  # tokens scored at once, few enough for the processor's cache
+NEIGHBOURS = 16  # rows of the weight table whose counts travel in one record
 
 
 def held_out(doc_id) -> bool:
@@ -113,14 +114,17 @@ def log_probabilities(weights: np.ndarray, leaf: np.ndarray, contexts: np.ndarra
 def add_counts(seen: np.ndarray, expected: np.ndarray, weights: np.ndarray, leaf: np.ndarray,
                contexts: np.ndarray) -> None:
     """Add up, for every weight, how often its outcome occurred with its feature and how often the
-    model expects that. Their difference is the gradient. The biases stay as they are."""
+    model expects that. Their difference is the gradient. The biases stay as they are.
+
+    Expected numbers are added in pairs, as the two parts of complex numbers: half as many additions."""
+    pairs, half = expected.reshape(-1).view(np.complex64), np.arange(WIDTH // 2)
     for lo in range(0, len(leaf), BLOCK):
         for choice, outcome in choices(leaf[lo:lo + BLOCK]):
             rows = table_rows(contexts[:, lo:lo + BLOCK], choice, len(weights))
             np.add.at(seen.reshape(-1), (rows[1:] * WIDTH + outcome).ravel(), np.float32(1))
-            found = softmax(weights, rows).ravel()
+            found = softmax(weights, rows).view(np.complex64).ravel()
             for row in rows[1:]:
-                np.add.at(expected.reshape(-1), (row[:, None] * WIDTH + np.arange(WIDTH)).ravel(), found)
+                np.add.at(pairs, (row[:, None] * (WIDTH // 2) + half).ravel(), found)
 
 
 def step(weights: np.ndarray, seen: np.ndarray, expected: np.ndarray) -> None:
@@ -164,8 +168,24 @@ def first_weights(totals: np.ndarray, rows: int) -> np.ndarray:
     return weights
 
 
+def packed(seen: np.ndarray, expected: np.ndarray) -> list[bytes]:
+    """One record for each line of two tables of counts. First bytes stand together, then second ones and
+    so on: numbers of occurrences are small, so most of their bytes are zeros in a row, which compress well."""
+    both = np.hstack([seen.astype("<u4"), expected.astype("<f4").view("<u4")])
+    return [line.tobytes() for line in both.view(np.uint8).reshape(len(both), -1, 4).transpose(0, 2, 1)]
+
+
+def unpacked(records: list[bytes]) -> np.ndarray:
+    """What :func:`packed` was given, the two lines of each record side by side."""
+    planes = np.frombuffer(b"".join(records), np.uint8).reshape(len(records), 4, -1)
+    both = np.ascontiguousarray(planes.transpose(0, 2, 1)).reshape(len(records), -1)
+    seen, expected = np.hsplit(both, 2)
+    return np.hstack([np.ascontiguousarray(seen).view("<u4").astype(float), np.ascontiguousarray(expected).view("<f4")])
+
+
 def _partition_counts(weights: np.ndarray, frequent: pd.Series):
-    """What :func:`add_counts` finds in a partition, for the rows of the table that it touched."""
+    """What :func:`add_counts` finds in a partition, for the rows of the table that it touched and
+    their neighbours."""
     def run(batches):
         seen, expected = np.zeros_like(weights), np.zeros_like(weights)
         for batch in batches:
@@ -173,26 +193,25 @@ def _partition_counts(weights: np.ndarray, frequent: pd.Series):
             for lo, hi in hashing.chunks(texts):
                 words, leaves, counts = tokens(texts[lo:hi])
                 add_counts(seen, expected, weights, *sequences(words, own_leaves(words, leaves, frequent), counts))
+        seen, expected = (table[BIASES:].reshape(-1, NEIGHBOURS * WIDTH) for table in (seen, expected))
         touched = np.flatnonzero(expected.any(axis=1))
-        for lo in range(0, len(touched), BLOCK):
-            rows = touched[lo:lo + BLOCK]
-            yield pd.DataFrame({"row": rows, "counts": [c.tobytes() for c in np.hstack([seen[rows], expected[rows]])]})
+        for lo in range(0, len(touched), BLOCK // NEIGHBOURS):
+            at = touched[lo:lo + BLOCK // NEIGHBOURS]
+            yield pd.DataFrame({"place": at, "counts": packed(seen[at], expected[at])})
     return run
 
 
-def _summed_rows(batches):
-    """The sum of the counts of each row, all rows of a partition packed into one."""
-    sums: dict[int, np.ndarray] = {}
+def _summed_counts(batches):
+    """The sums of the counts of each place in the table, all places of a partition packed into one row."""
+    places, sums = np.zeros(0, np.int64), np.zeros((0, 2 * NEIGHBOURS * WIDTH))
     for batch in batches:
-        for row, counts in zip(batch["row"], batch["counts"]):
-            counts = np.frombuffer(counts, np.float32)
-            if row in sums:
-                sums[row] += counts
-            else:
-                sums[row] = counts.astype(np.float64)
-    if sums:
-        yield pd.DataFrame({"rows": [np.array(list(sums), np.int64).tobytes()],
-                            "counts": [np.array(list(sums.values()), np.float32).tobytes()]})
+        if len(batch):
+            every = np.append(places, batch["place"])
+            order = np.argsort(every, kind="stable")
+            places, first = np.unique(every[order], return_index=True)
+            sums = np.add.reduceat(np.concatenate([sums, unpacked(batch["counts"])])[order], first, axis=0)
+    if len(places):
+        yield pd.DataFrame({"places": [places.tobytes()], "counts": [sums.astype(np.float32).tobytes()]})
 
 
 def train(docs: DataFrame, size: int, frequent: pd.Series, totals: np.ndarray, updates: int = UPDATES) -> np.ndarray:
@@ -207,12 +226,13 @@ def train(docs: DataFrame, size: int, frequent: pd.Series, totals: np.ndarray, u
     parts = max(docs.sparkSession.sparkContext.defaultParallelism, size // updates // (8 * weights.nbytes))
     for turn in range(updates):
         share = docs.where(F.pmod(F.xxhash64("id", "text"), F.lit(updates)) == turn).select("text").coalesce(parts)
-        counts = tasks.map_stream(share, _partition_counts(weights, frequent), "row int, counts binary")
+        counts = tasks.map_stream(share, _partition_counts(weights, frequent), "place int, counts binary")
         seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-        for part in tasks.map_stream(counts.repartition("row"), _summed_rows, "rows binary, counts binary").collect():
-            at = np.frombuffer(part["rows"], np.int64)
-            both = np.frombuffer(part["counts"], np.float32).reshape(len(at), 2 * WIDTH)
-            seen[at], expected[at] = both[:, :WIDTH], both[:, WIDTH:]
+        by_place = [table[BIASES:].reshape(-1, NEIGHBOURS * WIDTH) for table in (seen, expected)]
+        for part in tasks.map_stream(counts.repartition("place"), _summed_counts, "places binary, counts binary").collect():
+            at = np.frombuffer(part["places"], np.int64)
+            for table, sums in zip(by_place, np.hsplit(np.frombuffer(part["counts"], np.float32).reshape(len(at), -1), 2)):
+                table[at] = sums
         step(weights, seen, expected)
     return weights
 
@@ -230,12 +250,19 @@ def _in_groups(group_bytes: int):
 
 
 def _group_words(batches):
-    """Distinct words of the texts of each group."""
+    """Distinct words of the texts of each group. A group's texts stand together, so its words are
+    held until the next group begins."""
+    group, held = None, []
     for batch in batches:
-        for group, part in batch.groupby("part"):
-            texts = [hashing.utf8(t) for t in part["text"]]
+        for own, part in batch.groupby("part"):
+            if own != group and held:
+                yield pd.DataFrame({"part": group, "word": held[0]})
+                held = []
+            group, texts = own, [hashing.utf8(t) for t in part["text"]]
             words = [np.unique(tokens(texts[lo:hi])[0].view(np.int64)) for lo, hi in hashing.chunks(texts)]
-            yield pd.DataFrame({"part": group, "word": np.unique(np.concatenate(words))})
+            held = [np.unique(np.concatenate(held + words))]
+    if held:
+        yield pd.DataFrame({"part": group, "word": held[0]})
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -268,7 +295,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weights = train(docs.where(is_train), size, frequent, totals, updates)
 
     dealt = tasks.stored(docs.mapInArrow(_in_groups(group_bytes), "id bigint, text string, part bigint"), "text-groups")
-    needed = dealt.select("text", "part").mapInPandas(_group_words, "part bigint, word bigint").distinct()
+    # Two tasks may each read a part of a group, so a few words come twice; the search for counts allows it.
+    needed = dealt.select("text", "part").mapInPandas(_group_words, "part bigint, word bigint")
     known = (needed.join(counted.select("word", "n"), "word")
              .groupBy("part").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("ns")))
 

@@ -7,10 +7,12 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablecare import session
@@ -296,6 +298,22 @@ def test_gradient_counts_match_brute_force():
     assert np.allclose(expected, slow_expected, atol=1e-3)
 
 
+def test_counts_travel_exactly_and_small():
+    draw = np.random.default_rng(3)
+    seen = draw.integers(0, 200, (5, 256)).astype(np.float32)
+    seen[0, 0] = 1 << 20
+    expected = draw.random((5, 256), np.float32)
+    records = maxent_lm.packed(seen, expected)
+    assert (maxent_lm.unpacked(records) == np.hstack([seen, expected])).all()
+    assert len(zlib.compress(records[1], 1)) < 0.75 * len(zlib.compress(np.hstack([seen, expected])[1].tobytes(), 0))
+
+
+def test_words_of_a_group_come_once():
+    parts = [pd.DataFrame({"part": p, "text": ["one two", "two three"]}) for p in ([1, 1], [1, 2], [2, 2])]
+    found = pd.concat(maxent_lm._group_words(parts))
+    assert found.groupby("part").size().to_dict() == {1: 3, 2: 3} and not found.duplicated().any()
+
+
 def test_language_model_learns_word_pairs(spark):
     """Every second word follows from the word before it."""
     follows = {w: WORDS[(i * 7 + 3) % len(WORDS)] for i, w in enumerate(WORDS)}
@@ -392,6 +410,18 @@ def test_quality_selection(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["selected"]}
 
 
+def test_counting_features_takes_little_memory():
+    batch = pd.DataFrame({"id": range(60), "text": [" ".join(f"word{i % 977}" for i in range(6000))] * 60})
+    count = importance_resampling._count(np.arange(3))
+    list(count([batch]))  # fills the tables that all later calls share
+    tracemalloc.start()
+    try:
+        list(count([batch]))
+        assert tracemalloc.get_traced_memory()[1] < 25 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_selection_keeps_clean_documents_whatever_is_labelled(spark):
     data = [(i, prose(i, 80) if i < 360 else " ".join(w.upper() + "!!" for w in prose(i, 80).split())) for i in range(400)]
     labels = [(i, 1, 0) for i in range(30)] + [(i, 0, 0) for i in range(360, 390)]
