@@ -19,7 +19,7 @@ FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in ran
 # 0: white space, 1: letters, digits and everything beyond ASCII, 2: marks.
 PIECE_KINDS = np.array([0 if b == 32 or 9 <= b <= 13 else 1 if b > 127 or chr(b).isalnum() else 2
                         for b in range(256)], np.uint8)
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18  # a worker holds arrays of over fifty times this size
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 

@@ -64,8 +64,8 @@ def _count(targets: np.ndarray):
                 gram, doc = buckets_of(texts[lo:hi])
                 each = np.unique(doc * FEATURES + gram)
                 doc, gram = np.divmod(each, FEATURES)
-                totals[0] += np.bincount(gram, minlength=FEATURES)
-                totals[1] += np.bincount(gram, good[lo:hi][doc], FEATURES)
+                np.add.at(totals[0], gram, 1.0)
+                np.add.at(totals[1], gram, good[lo:hi][doc])
         at = np.flatnonzero(totals[0])
         yield pd.DataFrame({"bucket": at, "raw": totals[0, at], "good": totals[1, at]})
     return work
