@@ -36,6 +36,7 @@ BYTES_PER_ROW = 1 << 13  # training text for each hashed row
 UPDATES, STEP, PRIOR = 4, 0.5, 2.0
 HELD_OUT_FOLDS, HELD_OUT = 5, 1
 GROUP_BYTES = 16 << 20
+PIECE_BYTES = 1 << 20  # texts handled at once; counts add up in this order, so it touches their last digits
 BLOCK = 1 << 13  # tokens scored at once, few enough for the processor's cache
 NEIGHBOURS = 16  # rows of the weight table whose counts travel in one record
 
@@ -138,7 +139,7 @@ def _partition_words(batches):
     held: list[pd.DataFrame] = []
     for batch in batches:
         texts = [hashing.utf8(t) for t, i in zip(batch["text"], batch["id"]) if not held_out(i)]
-        for lo, hi in hashing.chunks(texts):
+        for lo, hi in hashing.chunks(texts, PIECE_BYTES):
             words, kinds, _ = tokens(texts[lo:hi])
             value, first, n = np.unique(words.view(np.int64), return_index=True, return_counts=True)
             held.append(pd.DataFrame({"word": value, "kind": kinds[first], "n": n}))
@@ -190,7 +191,7 @@ def _partition_counts(weights: np.ndarray, frequent: pd.Series):
         seen, expected = np.zeros_like(weights), np.zeros_like(weights)
         for batch in batches:
             texts = [hashing.utf8(t) for t in batch["text"]]
-            for lo, hi in hashing.chunks(texts):
+            for lo, hi in hashing.chunks(texts, PIECE_BYTES):
                 words, leaves, counts = tokens(texts[lo:hi])
                 add_counts(seen, expected, weights, *sequences(words, own_leaves(words, leaves, frequent), counts))
         seen, expected = (table[BIASES:].reshape(-1, NEIGHBOURS * WIDTH) for table in (seen, expected))
@@ -259,7 +260,7 @@ def _group_words(batches):
                 yield pd.DataFrame({"part": group, "word": held[0]})
                 held = []
             group, texts = own, [hashing.utf8(t) for t in part["text"]]
-            words = [np.unique(tokens(texts[lo:hi])[0].view(np.int64)) for lo, hi in hashing.chunks(texts)]
+            words = [np.unique(tokens(texts[lo:hi])[0].view(np.int64)) for lo, hi in hashing.chunks(texts, PIECE_BYTES)]
             held = [np.unique(np.concatenate(held + words))]
     if held:
         yield pd.DataFrame({"part": group, "word": held[0]})
@@ -311,7 +312,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             value, n = np.zeros(1, np.int64), np.zeros(1, np.int64)
         out = []
         data = [hashing.utf8(t) for t in part["text"]]
-        for lo, hi in hashing.chunks(data):
+        for lo, hi in hashing.chunks(data, PIECE_BYTES):
             words, leaves, counts = tokens(data[lo:hi])
             at = np.minimum(np.searchsorted(value, words.view(np.int64)), len(value) - 1)
             count = np.where(value[at] == words.view(np.int64), n[at], 0)
